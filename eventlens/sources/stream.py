@@ -35,9 +35,9 @@ def broker_stream(spark: SparkSession, servers: str, topic: str = "app-events",
 
 
 def archive_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Stream archived message files from a folder, oldest file first."""
+    """Stream archived message files from a folder and its subfolders, oldest file first."""
     use_utc(spark)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false").option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     if glob:
