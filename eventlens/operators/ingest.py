@@ -107,6 +107,18 @@ def decode_events(messages: DataFrame, columns: Sequence[str] | None = None) ->
     return valid_rows(messages).select(*keep).distinct()
 
 
+def classified_messages(messages: DataFrame) -> DataFrame:
+    """Every distinct message, decoded, with its reject reason; raw bytes kept for rejects only.
+
+    Lets one job write both the events table and the dead letters from a
+    single parse and a single copy-removing shuffle.
+    """
+    rows = classify_messages(messages).withColumn("payload_region", F.col("region"))
+    rows = rows.withColumn("region", derived_region(F.col("event_type"), F.col("region"), F.col("service")))
+    raw = F.when(F.col("reject_reason").isNotNull(), F.col("raw_value")).alias("raw_value")
+    return rows.select(*_EVENT_COLUMNS, "reject_reason", raw).distinct()
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages that fail decoding or validation, with their reason and raw bytes."""
     rejected = classify_messages(messages).filter(F.col("reject_reason").isNotNull())

@@ -133,20 +133,22 @@ def segment_report(revisions: DataFrame, as_of: Instant, retention: dt.timedelta
 def late_revisions(revisions: DataFrame, delay: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Keys whose last revision came more than ``delay`` after their window closed.
 
-    One shuffle: the revision count and the winning revision come from the
-    same key partitioning.
+    Revision counts come from a partial (map-side) aggregate and the winning
+    revision from the compaction's per-key top-1, which Spark also limits
+    before the shuffle; the two one-row-per-key results are joined, so a key
+    with very many revisions never lands whole in one task.
     """
-    ranked = revisions.withColumn("_rank", F.row_number().over(_latest_first(F.col("doc_id").asc())))
-    ranked = ranked.withColumn("revisions", F.count(F.lit(1)).over(_key_window()))
-    top = ranked.filter(F.col("_rank") == 1)
-    lateness = (F.unix_micros("updated_at") - F.unix_micros("window_end")) / F.lit(1e6)
-    late = top.filter(F.col("updated_at") > F.col("window_end") + interval_lit(delay))
-    return late.select(
-        *METRIC_KEY,
+    counts = revisions.groupBy(*METRIC_KEY).agg(F.count(F.lit(1)).alias("revisions"))
+    latest = compact_metrics(revisions)
+    late = latest.filter(F.col("updated_at") > F.col("window_end") + interval_lit(delay))
+    joined = late.join(counts, on=[late[c].eqNullSafe(counts[c]) for c in METRIC_KEY])
+    lateness = (F.unix_micros(late["updated_at"]) - F.unix_micros(late["window_end"])) / F.lit(1e6)
+    return joined.select(
+        *[late[c] for c in METRIC_KEY],
         F.col("revisions").cast("long").alias("revisions"),
-        F.col("updated_at").alias("last_update"),
+        late["updated_at"].alias("last_update"),
         lateness.alias("lateness_s"),
-        F.col("event_count").alias("final_count"),
+        late["event_count"].alias("final_count"),
     )
 
 

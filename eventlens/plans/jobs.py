@@ -48,8 +48,15 @@ def decode_events_job(spark: SparkSession, root: str) -> DataFrame:
     messages = read_messages(spark, root)
     events = store.new_table(spark, "events", "event_date", EVENT_SCHEMA)
     dead = store.new_table(spark, "dead_letters", "arrival_date", DEAD_LETTER_SCHEMA)
-    store.write_partitioned(ingest.decode_events(messages), events, "event_ts")
-    store.write_partitioned(ingest.dead_letters(messages), dead, "kafka_ts")
+    # One parse and one copy-removing shuffle feed both tables.
+    classified = ingest.classified_messages(messages).persist()
+    try:
+        valid = classified.filter(F.col("reject_reason").isNull()).select(*[f.name for f in EVENT_SCHEMA.fields])
+        rejected = classified.filter(F.col("reject_reason").isNotNull()).select(*[f.name for f in DEAD_LETTER_SCHEMA.fields])
+        store.write_partitioned(valid, events, "event_ts")
+        store.write_partitioned(rejected, dead, "kafka_ts")
+    finally:
+        classified.unpersist()
     return store.read_table(spark, events)
 
 
@@ -445,7 +452,7 @@ def batch_audit_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame
     stream, work, tables_cls = _replay(spark, root, "batch_audit", files)
     tables = tables_cls(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
-    return spark.read.parquet(tables.audit).select("sink", "batch_id", "rows", "written_at")
+    return spark.read.parquet(tables.audit).select("query", "sink", "batch_id", "rows", "written_at")
 
 
 def stream_user_sessions_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
