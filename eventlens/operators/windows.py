@@ -73,3 +73,37 @@ def metrics_rows(events: DataFrame, width_minutes: int, updated_at: Column | Non
     rows = window_metrics(events, (width_minutes,)).drop("width_minutes")
     stamp = updated_at if updated_at is not None else F.current_timestamp()
     return rows.withColumn("updated_at", stamp)
+
+
+def _typed_metrics(events: DataFrame, event_type: str, width_minutes: int) -> DataFrame:
+    rows = events.filter(F.col("event_type") == event_type)
+    return window_metrics(rows, (width_minutes,)).drop("width_minutes")
+
+
+def pageview_metrics(events: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """Page-view count and mean duration per window and region."""
+    return _typed_metrics(events, "pageview", width_minutes)
+
+
+def purchase_metrics(events: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """Purchase count, revenue and mean amount per window and region."""
+    return _typed_metrics(events, "purchase", width_minutes)
+
+
+def error_metrics(events: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """Error count and the four severity counts per window and service."""
+    return _typed_metrics(events, "system_error", width_minutes)
+
+
+def combined_metrics(events: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """The three per-type aggregates stacked by column name.
+
+    Returns the same rows as the fused :func:`window_metrics`, which computes
+    them in one aggregate from one scan; this form exists for callers that
+    need one type at a time.
+    """
+    return (
+        pageview_metrics(events, width_minutes)
+        .unionByName(purchase_metrics(events, width_minutes))
+        .unionByName(error_metrics(events, width_minutes))
+    )

@@ -356,6 +356,11 @@ def metrics_lookup_job(
     return query.metrics_lookup(_current(spark, root), event_type, region, None, None)
 
 
+def current_stats_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-27T18:40:00Z") -> DataFrame:
+    """Per event type, total count and latest rows over the 10 minutes before ``as_of``."""
+    return snapshot.current_stats(_current(spark, root), as_of)
+
+
 def live_snapshot_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-28T18:40:00Z") -> DataFrame:
     return snapshot.live_snapshot(snapshot.current_stats(_current(spark, root), as_of), as_of)
 

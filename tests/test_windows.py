@@ -76,3 +76,13 @@ def test_fifteen_equals_sum_of_fives_and_partitioning_does_not_matter(spark, dat
 
     shuffled = windows.window_metrics(events.repartition(3, "user_id"), (5, 15))
     assert rounded(shuffled).exceptAll(rounded(both)).count() == 0
+
+
+def test_per_type_union_equals_fused(spark, data_dir):
+    from eventlens.sources.tables import read_messages
+
+    events = ingest.decode_events(read_messages(spark, f"{data_dir}/sf0.001"))
+    fused = windows.window_metrics(events, (5,)).drop("width_minutes")
+    stacked = windows.combined_metrics(events, 5)
+    assert fused.exceptAll(stacked).count() == 0 and stacked.exceptAll(fused).count() == 0
+    assert windows.pageview_metrics(events).filter("event_type <> 'pageview'").count() == 0
