@@ -21,7 +21,21 @@ def table_path(root: str, name: str) -> str:
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """Broker messages as archived: key, value, topic, partition, offset, timestamp."""
     use_utc(spark)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, "event_messages"))
+    return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, "event_messages")))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that the scan cannot split across the cluster's cores.
+
+    Decoding JSON is CPU-bound, and a small file with one row group is read by
+    one task. When the scan yields fewer partitions than the default
+    parallelism, the rows are dealt round-robin before any parsing. A large
+    input already has far more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_revisions(spark: SparkSession, root: str) -> DataFrame:
