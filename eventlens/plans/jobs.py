@@ -23,7 +23,7 @@ from eventlens.session import new_work_dir
 from eventlens.sources import store
 from eventlens.sources.tables import read_messages, read_probes, read_revisions, read_snapshots
 
-# The dashboard's reference moment for the archived metric revisions.
+# The moment the dashboard reports are run for, on the archived metric revisions.
 DASHBOARD_AS_OF = "2026-04-28T19:00:00Z"
 
 _BACKFILL_SCHEMA_FIELDS = ["width_minutes"] + [f.name for f in METRICS_SCHEMA.fields if f.name != "updated_at"]

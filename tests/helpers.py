@@ -1,4 +1,7 @@
-"""Builders for small test inputs."""
+"""Builders for small test inputs.
+
+Every message, user id, session id and amount built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
