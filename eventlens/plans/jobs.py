@@ -21,7 +21,9 @@ from eventlens.model import DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRICS_SCHEMA, RE
 from eventlens.operators import behaviour, ingest, monitoring, query, revisions, snapshot, windows
 from eventlens.session import new_work_dir
 from eventlens.sources import store
+from eventlens.sources.stream import archive_stream, stage_replay
 from eventlens.sources.tables import read_messages, read_probes, read_revisions, read_snapshots
+from eventlens.streaming.ingest import IngestTables, await_all, read_current, read_sessions, start_ingest, start_sessions
 
 # The moment the dashboard reports are run for, on the archived metric revisions.
 DASHBOARD_AS_OF = "2026-04-28T19:00:00Z"
@@ -128,7 +130,6 @@ def duplicate_messages_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- behaviour
 
 
-_EVENT_REPORT_COLUMNS = ["event_type", "event_ts", "kafka_ts", "user_id", "session_id", "page", "duration_ms", "item_id", "amount_usd", "region", "severity", "error_code", "message"]
 
 
 def user_sessions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -399,42 +400,33 @@ def live_push_gaps_job(spark: SparkSession, root: str, limit_s: float = 1.5) ->
 # ---------------------------------------------------------------- streaming replays
 
 
-def _replay(spark: SparkSession, root: str, name: str, files: int):
+def _replay(spark: SparkSession, root: str, name: str, files: int) -> tuple[DataFrame, str]:
     """Stage the archived messages in arrival order and open them as a paced stream."""
-    from eventlens.sources.stream import archive_stream, stage_replay
-    from eventlens.streaming.ingest import IngestTables
-
     work = new_work_dir(spark, name)
     stage_replay(read_messages(spark, root), f"{work}/replay", files)
-    return archive_stream(spark, f"{work}/replay", files_per_trigger=1), work, IngestTables
+    return archive_stream(spark, f"{work}/replay", files_per_trigger=1), work
 
 
 def stream_event_metrics_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Replay the archive through the streaming ingest job; return the 5-minute table."""
-    from eventlens.streaming.ingest import await_all, read_current, start_ingest
-
-    stream, work, tables_cls = _replay(spark, root, "stream_metrics", files)
-    tables = tables_cls(f"{work}/out")
+    stream, work = _replay(spark, root, "stream_metrics", files)
+    tables = IngestTables(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
     return read_current(spark, tables, 5)
 
 
 def stream_metrics_watermark_job(spark: SparkSession, root: str, files: int = 4, watermark: str = "10 minutes") -> DataFrame:
     """The streaming metrics with an event-time watermark: late events dropped, state evicted."""
-    from eventlens.streaming.ingest import await_all, read_current, start_ingest
-
-    stream, work, tables_cls = _replay(spark, root, "stream_watermark", files)
-    tables = tables_cls(f"{work}/out", widths=(5,))
+    stream, work = _replay(spark, root, "stream_watermark", files)
+    tables = IngestTables(f"{work}/out", widths=(5,))
     await_all(start_ingest(stream, tables, available_now=True, watermark=watermark))
     return read_current(spark, tables, 5)
 
 
 def dead_letter_stream_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Replay the archive through the dead-letter stream; return the dead-letter table."""
-    from eventlens.streaming.ingest import await_all, start_ingest
-
-    stream, work, tables_cls = _replay(spark, root, "dead_letters", files)
-    tables = tables_cls(f"{work}/out", widths=())
+    stream, work = _replay(spark, root, "dead_letters", files)
+    tables = IngestTables(f"{work}/out", widths=())
     await_all(start_ingest(stream, tables, available_now=True))
     dead = spark.read.parquet(tables.dead_letters)
     return dead.select(*[F.col(f.name).cast(f.dataType) for f in DEAD_LETTER_SCHEMA.fields])
@@ -442,29 +434,23 @@ def dead_letter_stream_job(spark: SparkSession, root: str, files: int = 4) -> Da
 
 def stream_snapshots_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Replay with a KPI snapshot appended after each micro-batch (clocked by event time)."""
-    from eventlens.streaming.ingest import await_all, start_ingest
-
-    stream, work, tables_cls = _replay(spark, root, "stream_snapshots", files)
-    tables = tables_cls(f"{work}/out", widths=(5,))
+    stream, work = _replay(spark, root, "stream_snapshots", files)
+    tables = IngestTables(f"{work}/out", widths=(5,))
     await_all(start_ingest(stream, tables, available_now=True, kpi_snapshots=True, snapshot_clock="event"))
     return spark.read.parquet(tables.snapshots)
 
 
 def batch_audit_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Rows written per sink and micro-batch by a replay of the ingest job (empty batches skipped)."""
-    from eventlens.streaming.ingest import await_all, start_ingest
-
-    stream, work, tables_cls = _replay(spark, root, "batch_audit", files)
-    tables = tables_cls(f"{work}/out")
+    stream, work = _replay(spark, root, "batch_audit", files)
+    tables = IngestTables(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
     return spark.read.parquet(tables.audit).select("query", "sink", "batch_id", "rows", "written_at")
 
 
 def stream_user_sessions_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Replay the archive through the streaming session job; return the session table."""
-    from eventlens.streaming.ingest import await_all, read_sessions, start_sessions
-
-    stream, work, tables_cls = _replay(spark, root, "stream_sessions", files)
-    tables = tables_cls(f"{work}/out", widths=())
+    stream, work = _replay(spark, root, "stream_sessions", files)
+    tables = IngestTables(f"{work}/out", widths=())
     await_all([start_sessions(stream, tables, available_now=True)])
     return read_sessions(spark, tables)

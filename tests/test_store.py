@@ -89,3 +89,25 @@ def test_secondary_sink_failure_keeps_primary_write(spark, data_dir, tmp_path):
     assert audit.filter("sink = 'revisions_5min'").count() == 0
     assert os.path.isfile(tables.revisions[5])
 
+
+
+def test_merge_rewrites_only_touched_dates_and_is_idempotent(spark, data_dir):
+    from eventlens.functions.timeutil import ts_lit
+    from eventlens.plans.jobs import merge_into
+
+    log = read_revisions(spark, f"{data_dir}/sf0.01")
+    cut = "2026-04-27T18:37:00Z"
+    table = store.new_table(spark, "metrics_current", "window_date")
+    store.write_partitioned(revisions.compact_metrics(log.filter(F.col("updated_at") < ts_lit(cut))), table, "window_start")
+    batch = log.filter(F.col("updated_at") >= ts_lit(cut))
+    touched = {r["d"].isoformat() for r in batch.select(F.to_date("window_start").alias("d")).distinct().collect()}
+    untouched = {k: v for k, v in _files(table.path).items() if not any(f"window_date={d}" in k for d in touched)}
+    assert touched and untouched
+    merge_into(spark, table, batch)
+    first = store.read_table(spark, table)
+    full = revisions.compact_metrics(log)
+    assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
+    merge_into(spark, table, batch)
+    again = store.read_table(spark, table)
+    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+    assert {k: v for k, v in _files(table.path).items() if k in untouched} == untouched
