@@ -119,15 +119,24 @@ def classified_messages(messages: DataFrame) -> DataFrame:
     return rows.select(*_EVENT_COLUMNS, "reject_reason", raw).distinct()
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
-    """Messages that fail decoding or validation, with their reason and raw bytes."""
+def dead_letters(messages: DataFrame, columns: Sequence[str] = ("kafka_ts", "reject_reason", "raw_value")) -> DataFrame:
+    """Messages that fail decoding or validation, with their reason and raw bytes.
+
+    ``columns`` narrows the rows before copies are removed; reports that only
+    count reasons leave out the raw bytes and shuffle a few bytes per message.
+    """
     rejected = classify_messages(messages).filter(F.col("reject_reason").isNotNull())
-    return rejected.select("topic", "partition", "offset", "kafka_ts", "reject_reason", "raw_value").distinct()
+    return rejected.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]).distinct()
 
 
-def _objects(messages: DataFrame) -> DataFrame:
-    """Distinct messages whose value is one UTF-8 JSON object, with the parsed payload."""
-    df = with_parsed_payload(distinct_messages(messages, ["timestamp", "value"]))
+def _parsed_objects(messages: DataFrame) -> DataFrame:
+    """Message rows whose value is one UTF-8 JSON object, with the parsed payload.
+
+    Archive copies are not removed here: callers first reduce each message to
+    the few values they need and remove copies on those, so no payload bytes
+    cross a shuffle.
+    """
+    df = with_parsed_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"))
     return df.filter(is_json_object(F.col("_text"), F.col("_parsed")))
 
 
@@ -182,21 +191,23 @@ def _rule_passes(rule: str, p) -> F.Column:
 def contract_violations(messages: DataFrame) -> DataFrame:
     """Failures per rule of the documented event contract; every rule always listed.
 
-    One global aggregate of conditional counts (partial per task, one tiny final
-    merge), unpivoted into one row per rule.
+    Each message is reduced to its twelve pass/fail flags before archive
+    copies are removed, then one global aggregate of conditional counts
+    (partial per task, one tiny final merge) is unpivoted into one row per rule.
     """
-    objects = _objects(messages)
+    objects = _parsed_objects(messages)
     fields = {name: typed_field(F.col("_parsed"), name) for name in PAYLOAD_FIELDS}
     et = fields["event_type"]
     known = F.coalesce(et.isin(*EVENT_TYPES), F.lit(False))
-    counts = []
+    flags = []
     for rule, applies in CONTRACT_RULES:
         if applies is None:
             failed = ~known
         else:
             failed = known & et.isin(*applies) & ~_rule_passes(rule, fields)
-        counts.append(F.count_if(failed).alias(rule))
-    totals = objects.agg(*counts)
+        flags.append(failed.alias(rule))
+    per_message = objects.select(*MESSAGE_KEY, *flags).distinct()
+    totals = per_message.agg(*[F.count_if(F.col(rule)).alias(rule) for rule, _ in CONTRACT_RULES])
     stacked = ", ".join(f"'{rule}', `{rule}`" for rule, _ in CONTRACT_RULES)
     return totals.selectExpr(f"stack({len(CONTRACT_RULES)}, {stacked}) as (rule, failures)").select(
         "rule", F.col("failures").cast("long")
@@ -204,10 +215,14 @@ def contract_violations(messages: DataFrame) -> DataFrame:
 
 
 def unknown_fields(messages: DataFrame) -> DataFrame:
-    """Top-level payload fields outside the declared schema, with message counts."""
-    objects = _objects(messages)
-    keys = objects.select("timestamp", F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("field"))
-    keys = keys.filter(~F.col("field").isin(*PAYLOAD_FIELDS))
+    """Top-level payload fields outside the declared schema, with message counts.
+
+    Only the unknown field names of each message, not its payload, are
+    shuffled to remove archive copies.
+    """
+    objects = _parsed_objects(messages)
+    keys = objects.select(*MESSAGE_KEY, "timestamp", F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("field"))
+    keys = keys.filter(~F.col("field").isin(*PAYLOAD_FIELDS)).distinct()
     return keys.groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"),
@@ -217,10 +232,9 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 
 def oversized_payloads(messages: DataFrame, limit: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Messages whose payload reaches the one-event size limit."""
-    big = messages.filter(F.octet_length("value") >= limit)
-    big = with_parsed_payload(distinct_messages(big, ["value"]))
+    big = with_parsed_payload(messages.filter(F.octet_length("value") >= limit).select(*MESSAGE_KEY, "value"))
     event_type = F.when(is_json_object(F.col("_text"), F.col("_parsed")), F.col("_parsed.event_type"))
-    return big.select(*MESSAGE_KEY, F.octet_length("value").alias("bytes"), event_type.alias("event_type"))
+    return big.select(*MESSAGE_KEY, F.octet_length("value").alias("bytes"), event_type.alias("event_type")).distinct()
 
 
 def key_routing_violations(messages: DataFrame) -> DataFrame:
@@ -237,15 +251,21 @@ def key_routing_violations(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Groups of messages with byte-identical key and value at different offsets.
-
-    Two shuffles: one to collapse archive copies, one grouping on
-    ``(topic, key, value)``. Map-side partial aggregation keeps the second
-    small even when one payload is repeated many times.
+    """Groups of messages with identical key and value at different offsets.
+
+    Payloads are compared through their SHA-256 digest and byte length, so
+    the shuffles carry 40 bytes per message instead of the payload; equal
+    digests of unequal payloads would need a SHA-256 collision. Two shuffles:
+    one to collapse archive copies, one grouping on ``(topic, key, digest)``,
+    where map-side partial aggregation keeps a payload repeated very many
+    times from landing in one task.
     """
-    df = distinct_messages(messages.filter(F.octet_length("value") > 0), ["timestamp", "key", "value"])
+    digested = messages.filter(F.octet_length("value") > 0).select(
+        *MESSAGE_KEY, "timestamp", "key", F.sha2(F.col("value"), 256).alias("_digest"), F.octet_length("value").alias("_bytes")
+    )
+    df = digested.distinct()
     first = F.min(F.struct("timestamp", "partition", "offset"))
-    groups = df.groupBy("topic", "key", "value").agg(
+    groups = df.groupBy("topic", "key", "_digest", "_bytes").agg(
         F.count(F.lit(1)).alias("copies"), first.alias("_first"), F.max("timestamp").alias("last_arrival")
     )
     return groups.filter(F.col("copies") >= 2).select(

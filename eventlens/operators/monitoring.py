@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.model import EVENT_TYPES, EXPECTED_MIX, REJECT_REASONS
+from eventlens.model import EVENT_TYPES, EXPECTED_MIX, MESSAGE_KEY, REJECT_REASONS
 from eventlens.operators.ingest import distinct_messages
 
 
@@ -19,13 +19,14 @@ def ingest_throughput(messages: DataFrame, interval_s: int = 10) -> DataFrame:
     """Messages and kilobytes per second per epoch-aligned interval of arrival time."""
     if interval_s <= 0:
         raise ValueError("interval must be positive")
-    rows = distinct_messages(messages, ["timestamp", "value"])
+    sized = messages.select(*MESSAGE_KEY, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("_size"))
+    rows = sized.distinct()
     interval_us = interval_s * 1_000_000
     micros = F.unix_micros("timestamp")
     start = F.timestamp_micros(micros - F.pmod(micros, F.lit(interval_us)))
     grouped = rows.groupBy(start.alias("interval_start")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")).alias("_bytes"),
+        F.sum("_size").alias("_bytes"),
     )
     return grouped.select(
         "interval_start",

@@ -213,7 +213,7 @@ def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_summary_job(spark: SparkSession, root: str) -> DataFrame:
     messages = read_messages(spark, root)
-    return monitoring.reject_summary(ingest.dead_letters(messages), messages)
+    return monitoring.reject_summary(ingest.dead_letters(messages, ["kafka_ts", "reject_reason"]), messages)
 
 
 def latency_percentiles_job(spark: SparkSession, root: str, limit_ms: float = 50.0) -> DataFrame:
