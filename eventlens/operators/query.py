@@ -48,11 +48,22 @@ def check_limit(limit: int) -> int:
     return limit
 
 
-def in_range(start: Instant, end: Instant, col: str = "window_start") -> Column:
-    """``start <= col <= end``, plus the same bound on the column's date for pruning."""
-    c = F.col(col)
-    day = F.to_date(c)
-    return c.between(ts_lit(start), ts_lit(end)) & day.between(date_lit(start), date_lit(end))
+def _day(df: DataFrame) -> Column:
+    return F.col("window_date") if "window_date" in df.columns else F.to_date("window_start")
+
+
+def in_range(df: DataFrame, start: Instant | None, end: Instant | None) -> DataFrame:
+    """Rows with ``start <= window_start <= end`` (an open side when None).
+
+    The same bound is stated on the window date; on a table partitioned by
+    ``window_date`` that predicate prunes partitions at the scan.
+    """
+    day = _day(df)
+    if start is not None:
+        df = df.filter((F.col("window_start") >= ts_lit(start)) & (day >= date_lit(start)))
+    if end is not None:
+        df = df.filter((F.col("window_start") <= ts_lit(end)) & (day <= date_lit(end)))
+    return df
 
 
 def _dimension_filters(event_type: str | None, region: str | None) -> Column:
@@ -81,12 +92,9 @@ def metrics_timeseries(
     """
     reducer = check_metric(metric)
     width = check_granularity(granularity)
-    rows = current
-    if start is not None and end is not None:
-        rows = rows.filter(in_range(start, end))
-    elif start is not None or end is not None:
+    if (start is None) != (end is None):
         raise ValueError("give both start and end, or neither")
-    rows = rows.filter(_dimension_filters(event_type, region))
+    rows = in_range(current, start, end).filter(_dimension_filters(event_type, region))
     bucketed = rows.select(floor_to_width(F.col("window_start"), width).alias("timestamp"), F.col(metric).alias("v"))
     if reducer == "avg":
         out = bucketed.groupBy("timestamp").agg(F.avg("v").alias("value")).filter(F.col("value").isNotNull())
@@ -123,10 +131,9 @@ def metrics_timeseries_weighted(
     if check_metric(metric) != "avg":
         raise ValueError("weighted series need a mean metric: avg_duration_ms or avg_amount_usd")
     width = check_granularity(granularity)
-    rows = current
-    if start is not None and end is not None:
-        rows = rows.filter(in_range(start, end))
-    rows = rows.filter(_dimension_filters(event_type, region)).filter(F.col(metric).isNotNull())
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    rows = in_range(current, start, end).filter(_dimension_filters(event_type, region)).filter(F.col(metric).isNotNull())
     bucketed = rows.select(
         floor_to_width(F.col("window_start"), width).alias("timestamp"),
         (F.col(metric) * F.col("event_count")).alias("weighted"),
@@ -159,7 +166,7 @@ def metrics_top_n(
         raise ValueError("as_of is required")
     end = to_utc(as_of)
     start = end - dt.timedelta(minutes=minutes)
-    rows = current.filter(in_range(start, end)).filter(F.col(dim).isNotNull())
+    rows = in_range(current, start, end).filter(F.col(dim).isNotNull())
     if reducer == "avg":
         value = F.avg(metric).cast("double")
     else:
@@ -179,8 +186,4 @@ def metrics_lookup(
     Without a range, the whole stored span.
     """
     rows = current.filter((F.col("event_type") == event_type) & (F.col("region") == region))
-    if start is not None:
-        rows = rows.filter((F.col("window_start") >= ts_lit(start)) & (F.to_date("window_start") >= date_lit(start)))
-    if end is not None:
-        rows = rows.filter((F.col("window_start") <= ts_lit(end)) & (F.to_date("window_start") <= date_lit(end)))
-    return rows.orderBy("window_start")
+    return in_range(rows, start, end).orderBy("window_start")

@@ -7,8 +7,9 @@ smaller ``doc_id``. That ordering is total, so compaction is deterministic and
 idempotent, and copies indexed twice are harmless.
 
 The ranking window is partitioned by the key plus its window date. The date is
-a function of ``window_start``, so the result is the same, but a filter on the
-date passes through the window to the scan and prunes date partitions.
+a function of ``window_start``, so the result is the same; when the log is
+stored partitioned by ``window_date``, a filter on that column passes through
+the window to the scan and prunes date partitions.
 """
 
 from __future__ import annotations
@@ -26,24 +27,36 @@ def window_date(col: str = "window_start") -> Column:
     return F.to_date(F.col(col))
 
 
-def _key_window() -> Window:
-    return Window.partitionBy(window_date().alias("window_date"), *[F.col(c) for c in METRIC_KEY])
+def date_of(df: DataFrame) -> Column:
+    """The window date of each row: the stored ``window_date`` partition column
+    when the frame has one (so date filters prune partitions), else derived."""
+    return F.col("window_date") if "window_date" in df.columns else window_date()
 
 
-def _latest_first(*tiebreaks: Column) -> Window:
-    return _key_window().orderBy(F.col("updated_at").desc(), F.col("event_count").desc(), *tiebreaks)
+def _key_window(df: DataFrame) -> Window:
+    return Window.partitionBy(date_of(df), *[F.col(c) for c in METRIC_KEY])
+
+
+def _latest_first(df: DataFrame, *tiebreaks: Column) -> Window:
+    return _key_window(df).orderBy(F.col("updated_at").desc(), F.col("event_count").desc(), *tiebreaks)
+
+
+def _with_date(df: DataFrame) -> list[str]:
+    return [*METRIC_COLUMNS, "window_date"] if "window_date" in df.columns else list(METRIC_COLUMNS)
 
 
 def compact_metrics(revisions: DataFrame) -> DataFrame:
     """One current row per event type, region and window: the last write wins.
 
     A NULL region is a key value of its own. The 13 metric columns are copied
-    unchanged from the chosen revision.
+    unchanged from the chosen revision; a stored ``window_date`` partition
+    column is kept, so later date filters pass through the ranking window to
+    the scan.
     """
     has_doc = "doc_id" in revisions.columns
     tiebreak = F.col("doc_id").asc() if has_doc else F.lit(0).asc()
-    ranked = revisions.withColumn("_rank", F.row_number().over(_latest_first(tiebreak)))
-    return ranked.filter(F.col("_rank") == 1).select(*METRIC_COLUMNS)
+    ranked = revisions.withColumn("_rank", F.row_number().over(_latest_first(revisions, tiebreak)))
+    return ranked.filter(F.col("_rank") == 1).select(*_with_date(revisions))
 
 
 def upsert_metrics(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def upsert_metrics(current: DataFrame, batch: DataFrame) -> DataFrame:
     existing = current.select(*METRIC_COLUMNS, F.lit(1).alias("_side"), F.lit("").alias("_doc"))
     incoming = batch.select(*METRIC_COLUMNS, F.lit(0).alias("_side"), incoming_doc.alias("_doc"))
     both = existing.unionByName(incoming)
-    ranked = both.withColumn("_rank", F.row_number().over(_latest_first(F.col("_side").asc(), F.col("_doc").asc())))
+    ranked = both.withColumn("_rank", F.row_number().over(_latest_first(both, F.col("_side").asc(), F.col("_doc").asc())))
     return ranked.filter(F.col("_rank") == 1).select(*METRIC_COLUMNS)
 
 

@@ -50,7 +50,8 @@ def current_stats(
     moment, cut the input at that moment first.
     """
     cutoff = to_utc(as_of) - lookback
-    rows = current.filter((F.col("window_start") >= ts_lit(cutoff)) & (F.to_date("window_start") >= date_lit(cutoff)))
+    day = F.col("window_date") if "window_date" in current.columns else F.to_date("window_start")
+    rows = current.filter((F.col("window_start") >= ts_lit(cutoff)) & (day >= date_lit(cutoff)))
     order = Window.partitionBy("event_type").orderBy(F.col("window_start").desc(), F.col("region").asc_nulls_last())
     ranked = rows.withColumn("_pos", F.row_number().over(order))
     keep = F.lit(True) if latest_n is None else F.col("_pos") <= latest_n

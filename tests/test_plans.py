@@ -22,11 +22,28 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 
 
+def _scan_line(df) -> str:
+    return next(line for line in _plan(df).splitlines() if "FileScan" in line)
+
+
 def test_date_range_prunes_partitions(spark, data_dir):
     table = store.new_table(spark, "pruning", "window_date")
     store.write_partitioned(revisions.compact_metrics(read_revisions(spark, f"{data_dir}/sf0.01")), table, "window_start")
     current = spark.read.parquet(table.path)
-    df = query.metrics_lookup(current, "purchase", "us-east", "2026-01-01T00:00:00Z", "2026-01-31T23:59:59Z")
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(window_date" in plan and "2026-01-01" in str(df._jdf.queryExecution().optimizedPlan().toString()) or "window_date" in plan
-    assert "PushedFilters" in plan and "EqualTo(event_type,purchase)" in plan
+    scan = _scan_line(query.metrics_lookup(current, "purchase", "us-east", "2026-01-01T00:00:00Z", "2026-01-31T23:59:59Z"))
+    assert "PartitionFilters: [isnotnull(window_date" in scan and "2026-01-01" in scan
+    assert "EqualTo(event_type,purchase)" in scan
+
+
+def test_date_filter_passes_through_compaction(spark, data_dir):
+    log = store.new_table(spark, "revision_log", "window_date")
+    store.write_partitioned(read_revisions(spark, f"{data_dir}/sf0.01"), log, "window_start")
+    current = revisions.compact_metrics(spark.read.parquet(log.path))
+    df = query.metrics_timeseries(current, "event_count", "1h", "2026-01-01T00:00:00Z", "2026-01-31T23:59:59Z")
+    scan = _scan_line(df)
+    assert "PartitionFilters: [isnotnull(window_date" in scan and "2026-01-31" in scan
+    full = query.metrics_timeseries(
+        revisions.compact_metrics(read_revisions(spark, f"{data_dir}/sf0.01")), "event_count", "1h",
+        "2026-01-01T00:00:00Z", "2026-01-31T23:59:59Z",
+    )
+    assert df.exceptAll(full).count() == 0 and full.exceptAll(df).count() == 0
