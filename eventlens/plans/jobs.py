@@ -108,22 +108,27 @@ def publish_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failures per rule of the documented event contract, over distinct JSON-object messages."""
     return ingest.contract_violations(read_messages(spark, root))
 
 
 def unknown_fields_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payload fields outside the declared schema, with message counts and first and last arrival."""
     return ingest.unknown_fields(read_messages(spark, root))
 
 
 def oversized_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages whose payload reaches the 2,048-byte limit for one event."""
     return ingest.oversized_payloads(read_messages(spark, root))
 
 
 def key_routing_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events whose message key is not their routing key (user, or service for errors)."""
     return ingest.key_routing_violations(read_messages(spark, root))
 
 
 def duplicate_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages delivered more than once: identical key and payload at different offsets."""
     return ingest.duplicate_messages(read_messages(spark, root))
 
 
@@ -157,38 +162,47 @@ def user_drilldown_job(spark: SparkSession, root: str, user_id: str | None = Non
 
 
 def conversion_funnel_job(spark: SparkSession, root: str, steps: Sequence[str] = ("pageview", "purchase")) -> DataFrame:
+    """Users reaching each ordered funnel step and the step-to-step conversion rate."""
     return behaviour.conversion_funnel(_events(spark, root, ["user_id", "event_type", "event_ts"]), steps)
 
 
 def top_pages_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Most viewed pages with their mean view duration."""
     return behaviour.top_pages(_events(spark, root, ["event_type", "event_ts", "page", "duration_ms"]), n=n)
 
 
 def top_items_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Best-selling items by revenue, with purchase counts."""
     return behaviour.top_items(_events(spark, root, ["event_type", "event_ts", "item_id", "amount_usd"]), n=n)
 
 
 def search_events_job(spark: SparkSession, root: str, query_text: str = "upstream", n: int = 50) -> DataFrame:
+    """Events whose message or page holds every query term, newest first."""
     return behaviour.search_events(_events(spark, root, ["event_ts", "event_type", "page", "message"]), query_text, n=n)
 
 
 def user_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user profile: first and last seen, events by type, sessions and spend."""
     return behaviour.user_summary(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"]))
 
 
 def daily_kpis_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report: events per type, revenue, error rate, active users and sessions."""
     return behaviour.daily_kpis(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"]))
 
 
 def service_error_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Errors per service, day and error code, split by severity."""
     return behaviour.service_error_summary(_events(spark, root, ["event_type", "event_ts", "region", "error_code", "severity"]))
 
 
 def error_rate_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Error rate per 5-minute window from events, with its gauge band."""
     return behaviour.error_rate_series(_events(spark, root, ["event_type", "event_ts"]))
 
 
 def top_error_messages_job(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The most frequent error messages per service."""
     return behaviour.top_error_messages(_events(spark, root, ["event_type", "event_ts", "region", "message"]), n=n)
 
 
@@ -196,39 +210,48 @@ def top_error_messages_job(spark: SparkSession, root: str, n: int = 5) -> DataFr
 
 
 def ingest_throughput_job(spark: SparkSession, root: str, interval_s: int = 10) -> DataFrame:
+    """Messages and kilobytes per second per interval of arrival time."""
     return monitoring.ingest_throughput(read_messages(spark, root), interval_s)
 
 
 def event_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each event type among valid events against the expected mix."""
     return monitoring.event_mix(_events(spark, root, ["event_type"]))
 
 
 def hot_keys_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Message keys carrying the most traffic, exposing partition skew."""
     return monitoring.hot_keys(read_messages(spark, root), n)
 
 
 def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """How late events arrive after their event time, in fixed bands."""
     return monitoring.late_arrival_report(_events(spark, root, ["kafka_ts", "event_ts"]))
 
 
 def reject_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages per arrival date and reason, with their share of the day."""
     messages = read_messages(spark, root)
     return monitoring.reject_summary(ingest.dead_letters(messages, ["kafka_ts", "reject_reason"]), messages)
 
 
 def latency_percentiles_job(spark: SparkSession, root: str, limit_ms: float = 50.0) -> DataFrame:
+    """Exact p50, p95 and p99 of write latency per load run, with pass or fail on p99."""
     return monitoring.latency_percentiles(read_probes(spark, root), limit_ms)
 
 
 def latency_percentiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate latency percentiles per target table, for very large probe sets."""
     return monitoring.latency_percentiles_approx(read_probes(spark, root))
 
 
 def write_throughput_job(spark: SparkSession, root: str, target: float = 10_000.0) -> DataFrame:
+    """Rows written per second of each load run beside the target rate."""
     return monitoring.write_throughput(read_probes(spark, root), target)
 
 
 def write_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failed writes per load run and target table."""
     return monitoring.write_failures(read_probes(spark, root))
 
 
@@ -308,14 +331,17 @@ def rollover_retention_job(spark: SparkSession, root: str, as_of: Instant = "202
 
 
 def late_revisions_job(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataFrame:
+    """Metric keys revised long after their window closed."""
     return revisions.late_revisions(read_revisions(spark, root), dt.timedelta(minutes=delay_minutes))
 
 
 def missing_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric series, the 5-minute windows with no stored row."""
     return revisions.missing_windows(_current(spark, root))
 
 
 def revision_overcount_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much summing every revision overstates counts, per type and day."""
     return revisions.revision_overcount(read_revisions(spark, root))
 
 
@@ -329,6 +355,7 @@ def metrics_timeseries_job(
     end: Instant | None = DASHBOARD_AS_OF,
     hours: int = 24,
 ) -> DataFrame:
+    """Dashboard time series of one metric, re-bucketed over a range (default: page views, hourly, 24 h)."""
     start = None if end is None else to_utc(end) - dt.timedelta(hours=hours)
     return query.metrics_timeseries(_current(spark, root), metric, granularity, start, end, event_type, region)
 
@@ -336,6 +363,7 @@ def metrics_timeseries_job(
 def metrics_timeseries_weighted_job(
     spark: SparkSession, root: str, metric: str = "avg_duration_ms", granularity: str = "1h"
 ) -> DataFrame:
+    """Time series of a mean metric weighted by event counts."""
     return query.metrics_timeseries_weighted(_current(spark, root), metric, granularity)
 
 
@@ -348,12 +376,14 @@ def metrics_top_n_job(
     duration: str = "24h",
     as_of: Instant = DASHBOARD_AS_OF,
 ) -> DataFrame:
+    """Regions or event types ranked by a metric over a trailing lookback."""
     return query.metrics_top_n(_current(spark, root), metric, dimension, limit, duration, as_of)
 
 
 def metrics_lookup_job(
     spark: SparkSession, root: str, event_type: str = "purchase", region: str = "us-east"
 ) -> DataFrame:
+    """Stored current rows of one event type and region, without re-aggregation."""
     return query.metrics_lookup(_current(spark, root), event_type, region, None, None)
 
 
@@ -363,6 +393,7 @@ def current_stats_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-
 
 
 def live_snapshot_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-28T18:40:00Z") -> DataFrame:
+    """The live KPI snapshot at a moment, from current metrics."""
     return snapshot.live_snapshot(snapshot.current_stats(_current(spark, root), as_of), as_of)
 
 
@@ -375,6 +406,7 @@ def live_snapshot_from_events_job(spark: SparkSession, root: str, as_of: Instant
 
 
 def snapshot_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 10-minute KPIs at every 5-minute tick of the stored history."""
     return snapshot.snapshot_series(_current(spark, root))
 
 
@@ -382,18 +414,22 @@ def snapshot_series_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_point_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each pushed KPI snapshot as a chart point."""
     return snapshot.live_point(read_snapshots(spark, root))
 
 
 def live_history_job(spark: SparkSession, root: str, n: int = 60, as_of: Instant | None = None) -> DataFrame:
+    """The last 60 chart points per API node, oldest first."""
     return snapshot.live_history(snapshot.live_point(read_snapshots(spark, root)), n, as_of)
 
 
 def error_rate_band_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gauge value and health band of each snapshot's error rate."""
     return snapshot.error_rate_band(read_snapshots(spark, root))
 
 
 def live_push_gaps_job(spark: SparkSession, root: str, limit_s: float = 1.5) -> DataFrame:
+    """Pauses in each API node's live feed longer than the push limit."""
     return snapshot.live_push_gaps(read_snapshots(spark, root), limit_s)
 
 
