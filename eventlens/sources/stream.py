@@ -73,3 +73,13 @@ def stage_replay(messages: DataFrame, folder: str, files: int) -> list[str]:
             if status.getPath().getName().endswith(".parquet"):
                 fs.setTimes(status.getPath(), base_ms + 1000 * i, -1)
     return [os.path.join(folder, p) for p in parts]
+
+
+def publish_to_broker(messages: DataFrame, servers: str, topic: str = "app-events") -> None:
+    """Write keyed messages (``key``, ``value`` as text or bytes) to a topic.
+
+    The producer routes each key to one topic partition, so no shuffle is
+    needed. Needs the Kafka connector on the classpath.
+    """
+    out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
