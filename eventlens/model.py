@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -138,7 +137,6 @@ SESSION_SCHEMA = StructType(
     ]
 )
 
-LIVE_POINT_COLUMNS = ("pageview", "purchase", "system_error", "total", "error_rate", "purchase_usd")
 
 PROBE_SCHEMA = StructType(
     [
@@ -164,5 +162,3 @@ METRICS = {
 GRANULARITIES = {"5m": 5, "15m": 15, "1h": 60, "1d": 1440}
 DIMENSIONS = ("event_type", "region")
 DURATIONS = {"5m": 5, "15m": 15, "1h": 60, "6h": 360, "24h": 1440}
-
-BOOLEAN = BooleanType()
