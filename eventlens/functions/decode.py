@@ -1,23 +1,27 @@
 """Column expressions that turn a broker message into typed event fields.
 
 All of this is built-in, JVM-side expression code: one permissive ``from_json``
-per message, whose field pruning Catalyst applies when a query needs only a few
-fields. A second, cheaper JSON pass runs only for the rare rows whose parse was
-flagged, to tell a mistyped field (row kept) from a payload that is not a JSON
-object (row rejected).
+per message into a struct whose declared fields are VARIANT values, so each
+field keeps its JSON type. A field is taken only when that type fits the
+declared one (text for strings, an integer literal in range for integers, any
+number for doubles); anything else becomes NULL without rejecting the row. A
+payload that is not one JSON object is flagged by the parser itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, VariantType
 
 from eventlens.model import EVENT_TYPES, PAYLOAD_SCHEMA, UNKNOWN
 
 _CORRUPT = "_corrupt_payload"
-_PARSE_SCHEMA = StructType(list(PAYLOAD_SCHEMA.fields) + [StructField(_CORRUPT, StringType())])
+_PARSE_SCHEMA = StructType(
+    [StructField(f.name, VariantType()) for f in PAYLOAD_SCHEMA.fields] + [StructField(_CORRUPT, StringType())]
+)
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_DECLARED = {f.name: f.dataType for f in PAYLOAD_SCHEMA.fields}
 
 # An event time must start with a calendar date; bare years, bare times and
 # epoch digits are refused so that a replay gives the same answer on any day.
@@ -30,30 +34,33 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """The payload as a struct of the declared fields, plus a parse-flag field.
-
-    A field of the wrong JSON type, or a fractional number for an integer
-    field, becomes NULL while the other fields are kept.
-    """
+    """The payload as a struct of the declared fields (as VARIANT) plus a parse flag."""
     return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one JSON object (NULL and empty text are not)."""
-    flagged = parsed.getField(_CORRUPT).isNotNull()
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(~flagged, F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
-    )
+    """True when the text is one JSON object (NULL, empty, arrays and scalars are not)."""
+    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
 
 
 def typed_field(parsed: Column, name: str) -> Column:
-    """One payload field; a NaN amount (only reachable from text) counts as mistyped."""
-    col = parsed.getField(name)
-    if name == "amount_usd":
-        return F.when(~F.isnan(col), col)
-    return col
+    """One payload field in its declared type, or NULL when the JSON type does not fit.
+
+    Strings must be JSON text; integers must be integer literals within range
+    (a fractional or exponent literal is not an integer); doubles take any
+    JSON number.
+    """
+    value = parsed.getField(name)
+    json_type = F.schema_of_variant(value)
+    declared = _DECLARED[name]
+    if isinstance(declared, StringType):
+        return F.when(json_type == "STRING", value.cast("string"))
+    if isinstance(declared, IntegerType):
+        return F.when(json_type == "BIGINT", F.try_variant_get(value, "$", "int"))
+    if isinstance(declared, DoubleType):
+        is_number = (json_type == "BIGINT") | (json_type == "DOUBLE") | json_type.startswith("DECIMAL")
+        return F.when(is_number, F.try_variant_get(value, "$", "double"))
+    raise ValueError(f"no decoding rule for {name}")
 
 
 def event_time(text: Column) -> Column:

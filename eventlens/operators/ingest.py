@@ -233,7 +233,7 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 def oversized_payloads(messages: DataFrame, limit: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Messages whose payload reaches the one-event size limit."""
     big = with_parsed_payload(messages.filter(F.octet_length("value") >= limit).select(*MESSAGE_KEY, "value"))
-    event_type = F.when(is_json_object(F.col("_text"), F.col("_parsed")), F.col("_parsed.event_type"))
+    event_type = F.when(is_json_object(F.col("_text"), F.col("_parsed")), typed_field(F.col("_parsed"), "event_type"))
     return big.select(*MESSAGE_KEY, F.octet_length("value").alias("bytes"), event_type.alias("event_type")).distinct()
 
 
