@@ -17,12 +17,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from eventlens.model import EVENT_TYPES, PAYLOAD_SCHEMA, UNKNOWN
 
 _CORRUPT = "_corrupt_payload"
-_PARSE_SCHEMA = StructType(
-    [StructField(f.name, VariantType()) for f in PAYLOAD_SCHEMA.fields] + [StructField(_CORRUPT, StringType())]
-)
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 _DECLARED = {f.name: f.dataType for f in PAYLOAD_SCHEMA.fields}
 
+
+def _parse_schema(fields: tuple[str, ...]) -> StructType:
+    return StructType([StructField(name, VariantType()) for name in fields] + [StructField(_CORRUPT, StringType())])
+
 # An event time must start with a calendar date; bare years, bare times and
 # epoch digits are refused so that a replay gives the same answer on any day.
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -33,9 +34,17 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """The payload as a struct of the declared fields (as VARIANT) plus a parse flag."""
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+def parse_payload(text: Column, fields: tuple[str, ...] | None = None) -> Column:
+    """The payload as a struct of declared fields (as VARIANT) plus a parse flag.
+
+    ``fields`` limits the parse to the fields a query reads; the parser skips
+    the others without building values for them.
+    """
+    names = tuple(f.name for f in PAYLOAD_SCHEMA.fields) if fields is None else fields
+    unknown = [n for n in names if n not in _DECLARED]
+    if unknown:
+        raise ValueError(f"not payload fields: {unknown}")
+    return F.from_json(text, _parse_schema(names), _PARSE_OPTIONS)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -50,9 +59,9 @@ def typed_field(parsed: Column, name: str) -> Column:
     (a fractional or exponent literal is not an integer); doubles take any
     JSON number.
     """
+    declared = _DECLARED[name]
     value = parsed.getField(name)
     json_type = F.schema_of_variant(value)
-    declared = _DECLARED[name]
     if isinstance(declared, StringType):
         return F.when(json_type == "STRING", value.cast("string"))
     if isinstance(declared, IntegerType):

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventlens.functions.decode import (
     derived_region,
@@ -47,28 +48,56 @@ def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None)
     return messages.select(*MESSAGE_KEY, *[c for c in cols if c not in MESSAGE_KEY]).distinct()
 
 
-def with_parsed_payload(df: DataFrame) -> DataFrame:
+def with_parsed_payload(df: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Adds ``_text`` (UTF-8 value or NULL) and ``_parsed`` (payload struct) once per row.
 
-    The one-row ``explode`` stops later filters from being pushed below the
-    parse and repeating it for every reference.
+    ``fields`` limits the parse to the payload fields the caller reads. The
+    one-row ``explode`` stops later filters from being pushed below the parse
+    and repeating it for every reference.
     """
     df = df.withColumn("_text", payload_text(F.col("value")))
-    return df.select("*", F.explode(F.array(parse_payload(F.col("_text")))).alias("_parsed"))
+    parsed = parse_payload(F.col("_text"), None if fields is None else tuple(fields))
+    return df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+# Payload fields every decode reads: validity depends on them.
+_ALWAYS = ("event_type", "timestamp")
+# Payload fields behind each event column that is not itself a payload field.
+_DERIVED_FROM = {"region": ("region", "service"), "payload_region": ("region",)}
+
+
+def payload_fields_for(columns: Sequence[str] | None) -> tuple[str, ...] | None:
+    """The payload fields needed to produce the given event columns (None: all)."""
+    if columns is None:
+        return None
+    needed = list(_ALWAYS)
+    for c in columns:
+        for f in _DERIVED_FROM.get(c, (c,) if c in PAYLOAD_FIELDS else ()):
+            if f not in needed:
+                needed.append(f)
+    return tuple(needed)
+
+
+def classify_messages(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Decode every message row and attach its reject reason (NULL when valid).
 
+    ``fields`` limits the payload fields parsed; the others come out NULL.
+
     The parse sits behind a one-row ``explode`` so the validity filter that
     callers apply cannot be pushed below it and re-run the JSON parser once per
     reference. Copies are not removed here, so callers filter first and remove
     copies from the smaller, narrower result.
     """
+    parsed_fields = None if fields is None else tuple(dict.fromkeys((*_ALWAYS, *fields)))
     decoded = with_parsed_payload(
-        messages.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"), "key", "value")
+        messages.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"), "key", "value"), parsed_fields
     ).withColumnRenamed("value", "raw_value")
-    fields = [typed_field(F.col("_parsed"), name).alias(name) for name in PAYLOAD_FIELDS]
+    schema = {f.name: f.dataType for f in EVENT_SCHEMA.fields}
+    schema["timestamp"] = StringType()
+    fields = [
+        (typed_field(F.col("_parsed"), name) if parsed_fields is None or name in parsed_fields else F.lit(None).cast(schema[name])).alias(name)
+        for name in PAYLOAD_FIELDS
+    ]
     out = decoded.select(
         "topic",
         "partition",
@@ -85,9 +114,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(messages: DataFrame) -> DataFrame:
+def valid_rows(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Valid decoded rows with the derived region; archive copies not yet removed."""
-    valid = classify_messages(messages).filter(F.col("reject_reason").isNull())
+    valid = classify_messages(messages, fields).filter(F.col("reject_reason").isNull())
     valid = valid.withColumn("payload_region", F.col("region"))
     return valid.withColumn("region", derived_region(F.col("event_type"), F.col("region"), F.col("service")))
 
@@ -104,7 +133,7 @@ def decode_events(messages: DataFrame, columns: Sequence[str] | None = None) ->
     """
     wanted = list(columns) if columns is not None else list(_EVENT_COLUMNS)
     keep = list(MESSAGE_KEY) + [c for c in wanted if c not in MESSAGE_KEY]
-    return valid_rows(messages).select(*keep).distinct()
+    return valid_rows(messages, payload_fields_for(columns)).select(*keep).distinct()
 
 
 def classified_messages(messages: DataFrame) -> DataFrame:
@@ -125,18 +154,18 @@ def dead_letters(messages: DataFrame, columns: Sequence[str] = ("kafka_ts", "rej
     ``columns`` narrows the rows before copies are removed; reports that only
     count reasons leave out the raw bytes and shuffle a few bytes per message.
     """
-    rejected = classify_messages(messages).filter(F.col("reject_reason").isNotNull())
+    rejected = classify_messages(messages, ()).filter(F.col("reject_reason").isNotNull())
     return rejected.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]).distinct()
 
 
-def _parsed_objects(messages: DataFrame) -> DataFrame:
+def _parsed_objects(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Message rows whose value is one UTF-8 JSON object, with the parsed payload.
 
     Archive copies are not removed here: callers first reduce each message to
     the few values they need and remove copies on those, so no payload bytes
     cross a shuffle.
     """
-    df = with_parsed_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"))
+    df = with_parsed_payload(messages.select(*MESSAGE_KEY, "timestamp", "value"), fields)
     return df.filter(is_json_object(F.col("_text"), F.col("_parsed")))
 
 
@@ -220,7 +249,7 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
     Only the unknown field names of each message, not its payload, are
     shuffled to remove archive copies.
     """
-    objects = _parsed_objects(messages)
+    objects = _parsed_objects(messages, ())
     keys = objects.select(*MESSAGE_KEY, "timestamp", F.explode(F.array_distinct(F.json_object_keys("_text"))).alias("field"))
     keys = keys.filter(~F.col("field").isin(*PAYLOAD_FIELDS)).distinct()
     return keys.groupBy("field").agg(
@@ -232,14 +261,14 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 
 def oversized_payloads(messages: DataFrame, limit: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Messages whose payload reaches the one-event size limit."""
-    big = with_parsed_payload(messages.filter(F.octet_length("value") >= limit).select(*MESSAGE_KEY, "value"))
+    big = with_parsed_payload(messages.filter(F.octet_length("value") >= limit).select(*MESSAGE_KEY, "value"), ("event_type",))
     event_type = F.when(is_json_object(F.col("_text"), F.col("_parsed")), typed_field(F.col("_parsed"), "event_type"))
     return big.select(*MESSAGE_KEY, F.octet_length("value").alias("bytes"), event_type.alias("event_type")).distinct()
 
 
 def key_routing_violations(messages: DataFrame) -> DataFrame:
     """Valid events whose message key is not the routing key of their type."""
-    classified = classify_messages(messages).filter(F.col("reject_reason").isNull())
+    classified = classify_messages(messages, ("user_id", "service")).filter(F.col("reject_reason").isNull())
     expected = F.when(F.col("event_type") == "system_error", F.col("service")).otherwise(F.col("user_id"))
     df = classified.select(
         *MESSAGE_KEY,
