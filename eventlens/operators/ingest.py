@@ -78,26 +78,28 @@ def payload_fields_for(columns: Sequence[str] | None) -> tuple[str, ...] | None:
     return tuple(needed)
 
 
+_PAYLOAD_TYPES = {f.name: f.dataType for f in EVENT_SCHEMA.fields} | {"timestamp": StringType()}
+
+
+def _payload_column(name: str, parsed_fields: tuple[str, ...] | None):
+    """A typed payload field, or a typed NULL when the field was not parsed."""
+    if parsed_fields is None or name in parsed_fields:
+        return typed_field(F.col("_parsed"), name).alias(name)
+    return F.lit(None).cast(_PAYLOAD_TYPES[name]).alias(name)
+
+
 def classify_messages(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Decode every message row and attach its reject reason (NULL when valid).
 
-    ``fields`` limits the payload fields parsed; the others come out NULL.
-
-    The parse sits behind a one-row ``explode`` so the validity filter that
-    callers apply cannot be pushed below it and re-run the JSON parser once per
+    ``fields`` limits the payload fields parsed; the others come out NULL. The
+    parse sits behind a one-row ``explode`` so the validity filter that callers
+    apply cannot be pushed below it and re-run the JSON parser once per
     reference. Copies are not removed here, so callers filter first and remove
     copies from the smaller, narrower result.
     """
     parsed_fields = None if fields is None else tuple(dict.fromkeys((*_ALWAYS, *fields)))
-    decoded = with_parsed_payload(
-        messages.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"), "key", "value"), parsed_fields
-    ).withColumnRenamed("value", "raw_value")
-    schema = {f.name: f.dataType for f in EVENT_SCHEMA.fields}
-    schema["timestamp"] = StringType()
-    fields = [
-        (typed_field(F.col("_parsed"), name) if parsed_fields is None or name in parsed_fields else F.lit(None).cast(schema[name])).alias(name)
-        for name in PAYLOAD_FIELDS
-    ]
+    envelope = messages.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"), "key", "value")
+    decoded = with_parsed_payload(envelope, parsed_fields).withColumnRenamed("value", "raw_value")
     out = decoded.select(
         "topic",
         "partition",
@@ -106,7 +108,7 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] | None = None)
         "key",
         "raw_value",
         is_json_object(F.col("_text"), F.col("_parsed")).alias("_is_object"),
-        *fields,
+        *[_payload_column(name, parsed_fields) for name in PAYLOAD_FIELDS],
     )
     out = out.withColumn("event_ts", event_time(F.col("timestamp")))
     return out.withColumn(
