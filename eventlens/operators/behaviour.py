@@ -239,3 +239,52 @@ def top_error_messages(events: DataFrame, n: int = 5) -> DataFrame:
     order = Window.partitionBy("service").orderBy(F.col("errors").desc(), F.col("message").asc())
     ranked = grouped.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= n)
     return ranked.select("service", "rank", "message", "errors", "last_seen")
+
+
+# Session length bands (label, lower bound in seconds, upper bound in seconds), lower bound included.
+SESSION_BANDS = (
+    ("single event", None, None),
+    ("under 1m", 0.0, 60.0),
+    ("1m-5m", 60.0, 300.0),
+    ("5m-30m", 300.0, 1800.0),
+    ("30m-2h", 1800.0, 7200.0),
+    ("2h+", 7200.0, None),
+)
+
+
+def session_length_report(sessions: DataFrame) -> DataFrame:
+    """How long sessions last: sessions, share, and mean pages and purchases per band.
+
+    A session with one event is its own band; the others are banded by
+    ``ended_at - started_at``. Every band is listed, empty ones with 0 and NULL
+    means. One global aggregate of conditional sums, so no band ever lands in
+    a single task.
+    """
+    length = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    single = (F.col("page_count") + F.col("purchase_count")) == 1
+    aggs = []
+    for label, lo, hi in SESSION_BANDS:
+        if lo is None and hi is None:
+            cond = single
+        else:
+            cond = ~single
+            if lo is not None:
+                cond = cond & (length >= lo)
+            if hi is not None:
+                cond = cond & (length < hi)
+        key = label.replace(" ", "_").replace("+", "p").replace("-", "_")
+        aggs += [
+            F.count_if(cond).alias(f"n_{key}"),
+            F.avg(F.when(cond, F.col("page_count"))).alias(f"p_{key}"),
+            F.avg(F.when(cond, F.col("purchase_count"))).alias(f"b_{key}"),
+        ]
+    totals = sessions.agg(*aggs, F.count(F.lit(1)).alias("_all"))
+    parts = []
+    for label, _, _ in SESSION_BANDS:
+        key = label.replace(" ", "_").replace("+", "p").replace("-", "_")
+        parts.append(f"'{label}', `n_{key}`, `p_{key}`, `b_{key}`")
+    out = totals.selectExpr(f"stack({len(SESSION_BANDS)}, {', '.join(parts)}) as (band, sessions, avg_pages, avg_purchases)", "_all")
+    share = F.when(F.col("_all") > 0, F.col("sessions") / F.col("_all").cast("double")).otherwise(F.lit(0.0))
+    return out.select(
+        "band", F.col("sessions").cast("long"), share.alias("share"), F.col("avg_pages").cast("double"), F.col("avg_purchases").cast("double")
+    )

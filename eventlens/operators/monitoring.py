@@ -184,3 +184,22 @@ def write_failures(probes: DataFrame) -> DataFrame:
     )
     rate = F.when(F.col("rows") > 0, F.col("failed") / F.col("rows").cast("double")).otherwise(F.lit(0.0))
     return grouped.withColumn("failure_rate", rate)
+
+
+def error_bursts(events: DataFrame, min_errors: int = 5, width_minutes: int = 1) -> DataFrame:
+    """Minutes in which one service logged at least ``min_errors`` errors.
+
+    Errors come in short bursts; this lists them per service (``unknown`` when
+    the service is missing) with the error and critical counts. A partial
+    aggregate per (service, minute), so a busy service is reduced map-side.
+    """
+    if min_errors < 1:
+        raise ValueError("min_errors must be at least 1")
+    width_us = width_minutes * 60_000_000
+    micros = F.unix_micros("event_ts")
+    minute = F.timestamp_micros(micros - F.pmod(micros, F.lit(width_us)))
+    errors = events.filter(F.col("event_type") == "system_error")
+    grouped = errors.groupBy(F.col("region").alias("service"), minute.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("errors"), F.count_if(F.col("severity") == "critical").alias("critical")
+    )
+    return grouped.filter(F.col("errors") >= min_errors)

@@ -146,6 +146,12 @@ def user_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SESSION_SCHEMA).parquet(path)
 
 
+def session_length_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of session lengths, with mean pages and purchases per band."""
+    events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"])
+    return behaviour.session_length_report(behaviour.user_sessions(events))
+
+
 def user_drilldown_job(spark: SparkSession, root: str, user_id: str | None = None) -> DataFrame:
     """All sessions of one user; by default the user with the most valid events."""
     events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"])
@@ -214,6 +220,11 @@ def ingest_throughput_job(spark: SparkSession, root: str, interval_s: int = 10)
     return monitoring.ingest_throughput(read_messages(spark, root), interval_s)
 
 
+def error_bursts_job(spark: SparkSession, root: str, min_errors: int = 5) -> DataFrame:
+    """Minutes in which one service logged at least ``min_errors`` errors."""
+    return monitoring.error_bursts(_events(spark, root, ["event_type", "event_ts", "region", "severity"]), min_errors)
+
+
 def event_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of each event type among valid events against the expected mix."""
     return monitoring.event_mix(_events(spark, root, ["event_type"]))

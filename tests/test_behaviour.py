@@ -51,3 +51,31 @@ def test_top_items_order(spark):
               event("purchase", item_id="item-3", amount_usd=None)]
     out = [(r["rank"], r["item_id"], r["revenue_usd"]) for r in behaviour.top_items(_events(spark, values)).collect()]
     assert out == [(1, "item-1", 5.0), (2, "item-2", 5.0), (3, "item-3", 0.0)]
+
+
+def test_session_length_bands(spark):
+    import datetime as dt
+
+    from eventlens.model import SESSION_SCHEMA
+
+    t = dt.datetime(2026, 6, 24, 12, 0)
+    rows = [
+        ("u-1", "s-1", t, t, 1, 0, 0, 0.0, "/"),
+        ("u-1", "s-2", t, t + dt.timedelta(seconds=30), 2, 0, 0, 0.0, "/"),
+        ("u-2", "s-3", t, t + dt.timedelta(minutes=5), 3, 1, 0, 1.0, "/"),
+        ("u-2", "s-4", t, t + dt.timedelta(hours=3), 4, 2, 0, 1.0, "/"),
+    ]
+    out = {r["band"]: r for r in behaviour.session_length_report(spark.createDataFrame(rows, SESSION_SCHEMA)).collect()}
+    assert list(out) == ["single event", "under 1m", "1m-5m", "5m-30m", "30m-2h", "2h+"]
+    assert [out[b]["sessions"] for b in out] == [1, 1, 0, 1, 0, 1]
+    assert out["5m-30m"]["avg_pages"] == 3.0 and out["1m-5m"]["avg_pages"] is None
+    assert out["2h+"]["share"] == 0.25
+
+
+def test_error_bursts_threshold(spark):
+    from eventlens.operators import monitoring
+
+    values = [event("system_error", ts=f"2026-06-24T12:00:{s:02d}Z", severity="critical" if s < 2 else "error") for s in range(5)]
+    values += [event("system_error", ts="2026-06-24T12:01:00Z", service="auth-svc")]
+    rows = monitoring.error_bursts(_events(spark, values)).collect()
+    assert [(r["service"], r["errors"], r["critical"]) for r in rows] == [("api-gateway", 5, 2)]
