@@ -119,29 +119,69 @@ def _rank_of(n: Column, p: int) -> Column:
     return F.least(F.floor(n * F.lit(p) / F.lit(100)), n - 1).cast("long")
 
 
-def latency_percentiles(probes: DataFrame, limit_ms: float = 50.0, percentiles: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+def latency_percentiles(
+    probes: DataFrame,
+    limit_ms: float = 50.0,
+    percentiles: tuple[int, ...] = (50, 95, 99),
+    accuracy: int = 10_000,
+) -> DataFrame:
     """Exact p50, p95 and p99 of group mean latency per run, and pass/fail on p99.
 
-    Values are first collapsed to a histogram of (run, value, count) with
-    map-side partial aggregation; the rank search then walks cumulative
-    counts over distinct values only.
+    The value at 0-based rank ``r = min(floor(n * p / 100), n - 1)`` of each
+    run's sorted values. No run is sorted whole: a bounded sketch per run
+    (``percentile_approx``, rank error at most ``n / accuracy``) brackets each
+    target rank, values below the bracket are only counted (partial
+    aggregation), and just the values inside the bracket, about
+    ``4 n / accuracy`` per run and percentile, are ranked exactly. A run whose
+    bracket misses its rank (the sketch broke its bound) is ranked in full.
     """
-    vals = probes.filter(F.col("mean_latency_ms").isNotNull())
-    hist = vals.groupBy("run_id", F.col("mean_latency_ms").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("run_id").orderBy("v")
-    hist = hist.withColumn("_upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    hist = hist.withColumn("_n", F.sum("c").over(Window.partitionBy("run_id")))
-    # The value at 0-based rank r is the first value whose cumulative count exceeds r.
-    picks = [
-        F.min(F.when(F.col("_upto") > _rank_of(F.col("_n"), p), F.col("v"))).alias(f"p{p}_ms") for p in percentiles
-    ]
-    out = hist.groupBy("run_id").agg(F.max("_n").alias("samples"), *picks)
+    vals = probes.filter(F.col("mean_latency_ms").isNotNull()).select("run_id", F.col("mean_latency_ms").alias("v"))
+    margin = 2.0 / accuracy
+    probs = []
+    for p in percentiles:
+        probs += [max(0.0, p / 100 - margin), min(1.0, p / 100 + margin)]
+    stats = vals.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("_q"))
+    targets = stats.select(
+        "run_id",
+        "n",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(p).alias("p"), F.col("_q")[2 * i].alias("lo"), F.col("_q")[2 * i + 1].alias("hi"))
+                for i, p in enumerate(percentiles)
+            ])
+        ).alias("t"),
+    ).select("run_id", "n", "t.p", "t.lo", "t.hi")
+    targets = targets.withColumn("r", F.least(F.floor(F.col("n") * F.col("p") / 100), F.col("n") - 1).cast("long"))
+    tagged = vals.join(targets, "run_id")
+    below = tagged.groupBy("run_id", "p").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
+    inside = tagged.filter(F.col("v").between(F.col("lo"), F.col("hi")))
+    ranked = inside.withColumn("_pos", F.row_number().over(Window.partitionBy("run_id", "p").orderBy("v")) - 1)
+    picked = ranked.join(below, ["run_id", "p"]).filter(F.col("below") + F.col("_pos") == F.col("r"))
+    found = picked.select("run_id", "p", F.col("v").alias("value"))
+    missing = targets.join(found, ["run_id", "p"], "left_anti").select("run_id").distinct()
+    fallback = _ranked_percentiles(vals.join(missing, "run_id", "left_semi"), percentiles)
+    values = found.unionByName(fallback)
+    out = values.groupBy("run_id").pivot("p", list(percentiles)).agg(F.first("value"))
+    out = out.join(stats.select("run_id", "n"), "run_id")
     return out.select(
         "run_id",
-        F.col("samples").cast("long"),
-        *[F.col(f"p{p}_ms").cast("double") for p in percentiles],
-        (F.col(f"p{percentiles[-1]}_ms") <= F.lit(limit_ms)).alias("passed"),
+        F.col("n").cast("long").alias("samples"),
+        *[F.col(str(p)).cast("double").alias(f"p{p}_ms") for p in percentiles],
+        (F.col(str(percentiles[-1])) <= F.lit(limit_ms)).alias("passed"),
+    )
+
+
+def _ranked_percentiles(vals: DataFrame, percentiles: tuple[int, ...]) -> DataFrame:
+    """Exact percentiles by ranking every value of each run (the fallback path)."""
+    w = Window.partitionBy("run_id").orderBy("v")
+    ranked = vals.withColumn("_pos", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("run_id")))
+    rows = ranked.select(
+        "run_id",
+        "v",
+        F.explode(F.array(*[F.struct(F.lit(p).alias("p"), _rank_of(F.col("_n"), p).alias("r")) for p in percentiles])).alias("t"),
+        "_pos",
     )
+    return rows.filter(F.col("_pos") == F.col("t.r")).select("run_id", F.col("t.p").alias("p"), F.col("v").alias("value"))
 
 
 def latency_percentiles_approx(probes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -52,3 +52,27 @@ def test_event_mix_lists_every_type(spark):
     rows = {r["event_type"]: r for r in monitoring.event_mix(empty).collect()}
     assert set(rows) == {"pageview", "purchase", "system_error"}
     assert rows["pageview"]["share"] == 0.0 and rows["pageview"]["deviation"] == -0.7
+
+
+def test_exact_percentiles_on_many_distinct_values_and_small_runs(spark):
+    import random
+
+    rnd = random.Random(7)
+    big = [round(rnd.lognormvariate(2, 1), 3) for _ in range(20000)]
+    rows = [(i, 1, i % 16, "metrics_5min", T, 50, 0, v) for i, v in enumerate(big)]
+    rows += [(100000 + i, 2, 0, "metrics_5min", T, 50, 0, v) for i, v in enumerate([3.0, 1.0, 2.0])]
+    rows += [(200000, 3, 0, "metrics_5min", T, 50, 50, None)]
+    out = {r["run_id"]: r for r in monitoring.latency_percentiles(spark.createDataFrame(rows, PROBE_SCHEMA)).collect()}
+    assert set(out) == {1, 2}
+    for run, values in ((1, big), (2, [3.0, 1.0, 2.0])):
+        ordered = sorted(values)
+        n = len(ordered)
+        expected = [ordered[min(n * p // 100, n - 1)] for p in (50, 95, 99)]
+        assert [out[run]["p50_ms"], out[run]["p95_ms"], out[run]["p99_ms"]] == expected
+        assert out[run]["samples"] == n
+
+
+def test_fallback_path_matches(spark):
+    vals = spark.createDataFrame([(1, float(v)) for v in (5, 1, 4, 2, 3)], "run_id long, v double")
+    got = {r["p"]: r["value"] for r in monitoring._ranked_percentiles(vals, (50, 95, 99)).collect()}
+    assert got == {50: 3.0, 95: 5.0, 99: 5.0}
