@@ -42,21 +42,40 @@ def metric_aggregates() -> list[Column]:
     return aggs
 
 
-def window_metrics(events: DataFrame, widths: Sequence[int] = (5,)) -> DataFrame:
+def window_metrics(events: DataFrame, widths: Sequence[int] = (5,), event_time_window: bool = False) -> DataFrame:
     """Metrics rows at each width: one row per width, type, region and non-empty window.
 
     ``events`` are decoded valid events (``event_type``, ``region``,
     ``event_ts``, ``duration_ms``, ``amount_usd``, ``severity``).
+    ``event_time_window`` groups by Spark's ``window`` on ``event_ts`` (one
+    width only), which a streaming query with a watermark on ``event_ts`` uses
+    to evict the state of closed windows.
     """
     if not widths or any(w <= 0 for w in widths):
         raise ValueError("widths must be positive minutes")
     cols = events.select("event_type", "region", "event_ts", "duration_ms", "amount_usd", "severity")
+    if event_time_window:
+        if len(widths) != 1:
+            raise ValueError("an event-time window grouping takes one width")
+        width = int(widths[0])
+        grouped = cols.groupBy(F.window("event_ts", f"{width} minutes").alias("_w"), "event_type", "region").agg(
+            *metric_aggregates()
+        )
+        grouped = grouped.select(
+            F.lit(width).alias("width_minutes"), "event_type", "region", F.col("_w.start").alias("window_start"),
+            *[c for c in grouped.columns if c not in ("_w", "event_type", "region")],
+        )
+        return _metrics_layout(grouped)
     if len(widths) == 1:
         tagged = cols.withColumn("width_minutes", F.lit(int(widths[0])))
     else:
         tagged = cols.withColumn("width_minutes", F.explode(F.array(*[F.lit(int(w)) for w in widths])))
     tagged = tagged.withColumn("window_start", window_start(F.col("event_ts"), F.col("width_minutes")))
     grouped = tagged.groupBy("width_minutes", "event_type", "region", "window_start").agg(*metric_aggregates())
+    return _metrics_layout(grouped)
+
+
+def _metrics_layout(grouped: DataFrame) -> DataFrame:
     window_end = F.col("window_start") + F.make_dt_interval(mins=F.col("width_minutes"))
     return grouped.select(
         "width_minutes",
