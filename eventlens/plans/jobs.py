@@ -35,7 +35,11 @@ def _events(spark: SparkSession, root: str, columns: Sequence[str] | None = None
     return ingest.decode_events(read_messages(spark, root), columns)
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
+def _current(spark: SparkSession, root: str, current_path: str | None = None) -> DataFrame:
+    """Current metric rows: a stored current table when given (its ``window_date``
+    partitions are pruned by date filters), else the archived log compacted."""
+    if current_path is not None:
+        return spark.read.parquet(current_path)
     return revisions.compact_metrics(read_revisions(spark, root))
 
 
@@ -346,9 +350,9 @@ def late_revisions_job(spark: SparkSession, root: str, delay_minutes: int = 10)
     return revisions.late_revisions(read_revisions(spark, root), dt.timedelta(minutes=delay_minutes))
 
 
-def missing_windows_job(spark: SparkSession, root: str) -> DataFrame:
+def missing_windows_job(spark: SparkSession, root: str, current_path: str | None = None) -> DataFrame:
     """Per metric series, the 5-minute windows with no stored row."""
-    return revisions.missing_windows(_current(spark, root))
+    return revisions.missing_windows(_current(spark, root, current_path))
 
 
 def revision_overcount_job(spark: SparkSession, root: str) -> DataFrame:
@@ -365,17 +369,22 @@ def metrics_timeseries_job(
     region: str | None = None,
     end: Instant | None = DASHBOARD_AS_OF,
     hours: int = 24,
+    current_path: str | None = None,
 ) -> DataFrame:
     """Dashboard time series of one metric, re-bucketed over a range (default: page views, hourly, 24 h)."""
     start = None if end is None else to_utc(end) - dt.timedelta(hours=hours)
-    return query.metrics_timeseries(_current(spark, root), metric, granularity, start, end, event_type, region)
+    return query.metrics_timeseries(_current(spark, root, current_path), metric, granularity, start, end, event_type, region)
 
 
 def metrics_timeseries_weighted_job(
-    spark: SparkSession, root: str, metric: str = "avg_duration_ms", granularity: str = "1h"
+    spark: SparkSession,
+    root: str,
+    metric: str = "avg_duration_ms",
+    granularity: str = "1h",
+    current_path: str | None = None,
 ) -> DataFrame:
     """Time series of a mean metric weighted by event counts."""
-    return query.metrics_timeseries_weighted(_current(spark, root), metric, granularity)
+    return query.metrics_timeseries_weighted(_current(spark, root, current_path), metric, granularity)
 
 
 def metrics_top_n_job(
@@ -386,26 +395,32 @@ def metrics_top_n_job(
     limit: int = 10,
     duration: str = "24h",
     as_of: Instant = DASHBOARD_AS_OF,
+    current_path: str | None = None,
 ) -> DataFrame:
     """Regions or event types ranked by a metric over a trailing lookback."""
-    return query.metrics_top_n(_current(spark, root), metric, dimension, limit, duration, as_of)
+    return query.metrics_top_n(_current(spark, root, current_path), metric, dimension, limit, duration, as_of)
 
 
 def metrics_lookup_job(
-    spark: SparkSession, root: str, event_type: str = "purchase", region: str = "us-east"
+    spark: SparkSession,
+    root: str,
+    event_type: str = "purchase",
+    region: str = "us-east",
+    current_path: str | None = None,
 ) -> DataFrame:
     """Stored current rows of one event type and region, without re-aggregation."""
-    return query.metrics_lookup(_current(spark, root), event_type, region, None, None)
+    rows = query.metrics_lookup(_current(spark, root, current_path), event_type, region, None, None)
+    return rows.select(*[f.name for f in METRICS_SCHEMA.fields])
 
 
-def current_stats_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-27T18:40:00Z") -> DataFrame:
+def current_stats_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-27T18:40:00Z", current_path: str | None = None) -> DataFrame:
     """Per event type, total count and latest rows over the 10 minutes before ``as_of``."""
-    return snapshot.current_stats(_current(spark, root), as_of)
+    return snapshot.current_stats(_current(spark, root, current_path), as_of)
 
 
-def live_snapshot_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-28T18:40:00Z") -> DataFrame:
+def live_snapshot_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-28T18:40:00Z", current_path: str | None = None) -> DataFrame:
     """The live KPI snapshot at a moment, from current metrics."""
-    return snapshot.live_snapshot(snapshot.current_stats(_current(spark, root), as_of), as_of)
+    return snapshot.live_snapshot(snapshot.current_stats(_current(spark, root, current_path), as_of), as_of)
 
 
 def live_snapshot_from_events_job(spark: SparkSession, root: str, as_of: Instant = "2026-05-20T12:00:00Z") -> DataFrame:
@@ -416,9 +431,9 @@ def live_snapshot_from_events_job(spark: SparkSession, root: str, as_of: Instant
     return snapshot.live_snapshot(snapshot.current_stats(metrics, as_of), as_of)
 
 
-def snapshot_series_job(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_series_job(spark: SparkSession, root: str, current_path: str | None = None) -> DataFrame:
     """Trailing 10-minute KPIs at every 5-minute tick of the stored history."""
-    return snapshot.snapshot_series(_current(spark, root))
+    return snapshot.snapshot_series(_current(spark, root, current_path))
 
 
 # ---------------------------------------------------------------- live feed

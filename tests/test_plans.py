@@ -47,3 +47,24 @@ def test_date_filter_passes_through_compaction(spark, data_dir):
         "2026-01-01T00:00:00Z", "2026-01-31T23:59:59Z",
     )
     assert df.exceptAll(full).count() == 0 and full.exceptAll(df).count() == 0
+
+
+def test_dashboard_jobs_read_a_stored_current_table(spark, data_dir):
+    from eventlens.plans import jobs
+
+    folder = f"{data_dir}/sf0.01"
+    stored = store.new_table(spark, "metrics_current", "window_date")
+    store.write_partitioned(revisions.compact_metrics(read_revisions(spark, folder)), stored, "window_start")
+    for job, kwargs in (
+        (jobs.metrics_lookup_job, {}),
+        (jobs.metrics_timeseries_job, {"end": None}),
+        (jobs.metrics_top_n_job, {"as_of": "2026-04-27T18:40:00Z"}),
+        (jobs.current_stats_job, {}),
+        (jobs.snapshot_series_job, {}),
+    ):
+        direct = job(spark, folder, **kwargs)
+        from_table = job(spark, folder, current_path=stored.path, **kwargs)
+        assert direct.columns == from_table.columns
+        if "latest" in direct.columns:
+            direct, from_table = direct.drop("latest"), from_table.drop("latest")
+        assert direct.exceptAll(from_table).count() == 0 and from_table.exceptAll(direct).count() == 0
