@@ -477,6 +477,14 @@ def stream_event_metrics_job(spark: SparkSession, root: str, files: int = 4) ->
     return read_current(spark, tables, 5)
 
 
+def stream_event_metrics_15min_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+    """Replay the archive through the streaming ingest job; return the 15-minute table."""
+    stream, work = _replay(spark, root, "stream_metrics_15", files)
+    tables = IngestTables(f"{work}/out")
+    await_all(start_ingest(stream, tables, available_now=True))
+    return read_current(spark, tables, 15)
+
+
 def stream_metrics_watermark_job(spark: SparkSession, root: str, files: int = 4, watermark: str = "10 minutes") -> DataFrame:
     """The streaming metrics with an event-time watermark: late events dropped, state evicted."""
     stream, work = _replay(spark, root, "stream_watermark", files)
