@@ -143,3 +143,12 @@ def test_wrong_json_types_become_null(spark):
     assert (rows[1]["amount_usd"], rows[1]["item_id"], rows[1]["region"]) == (None, None, "unknown")
     assert (rows[2]["error_code"], rows[2]["severity"], rows[2]["region"]) == (None, None, "unknown")
     assert (rows[3]["amount_usd"], rows[3]["user_id"]) == (12.0, "u-1")
+
+
+def test_published_messages_keep_each_key_in_one_file(spark, data_dir):
+    from eventlens.plans import jobs
+
+    published = jobs.publish_events_job(spark, f"{data_dir}/sf0.001")
+    files = published.select("key", F.input_file_name().alias("file")).distinct()
+    per_key = files.groupBy("key").count()
+    assert published.count() > 0 and per_key.filter("count > 1").count() == 0
