@@ -10,6 +10,7 @@ table they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from eventlens.sources.stream import archive_stream, stage_replay
 from eventlens.sources.tables import read_messages, read_probes, read_revisions, read_snapshots
 from eventlens.streaming.ingest import IngestTables, await_all, read_current, read_sessions, start_ingest, start_sessions
 
+log = logging.getLogger(__name__)
+
 # The moment the dashboard reports are run for, on the archived metric revisions.
 DASHBOARD_AS_OF = "2026-04-28T19:00:00Z"
 
@@ -59,8 +62,9 @@ def decode_events_job(spark: SparkSession, root: str) -> DataFrame:
     try:
         valid = classified.filter(F.col("reject_reason").isNull()).select(*[f.name for f in EVENT_SCHEMA.fields])
         rejected = classified.filter(F.col("reject_reason").isNotNull()).select(*[f.name for f in DEAD_LETTER_SCHEMA.fields])
-        store.write_partitioned(valid, events, "event_ts")
-        store.write_partitioned(rejected, dead, "kafka_ts")
+        n_events = store.write_partitioned(valid, events, "event_ts")
+        n_dead = store.write_partitioned(rejected, dead, "kafka_ts")
+        log.info("decoded %d events into %s and %d dead letters into %s", n_events, events.path, n_dead, dead.path)
     finally:
         classified.unpersist()
     return store.read_table(spark, events)
@@ -86,7 +90,7 @@ def backfill_metrics_job(spark: SparkSession, root: str, widths: Sequence[int] =
             table = store.new_table(spark, f"metrics_{width}min", "window_date", METRICS_SCHEMA)
             rows = metrics.filter(F.col("width_minutes") == width).drop("width_minutes")
             loaded = store.write_partitioned(rows, table, "window_start")
-            spark.sparkContext.setJobDescription(f"backfill {width}-minute metrics: {loaded} rows")
+            log.info("backfilled %d %d-minute metric rows into %s", loaded, width, table.path)
             parts.append(spark.read.parquet(table.path).select(F.lit(width).alias("width_minutes"), *_BACKFILL_SCHEMA_FIELDS[1:]))
     finally:
         metrics.unpersist()
@@ -286,9 +290,9 @@ def upsert_metrics_job(spark: SparkSession, root: str, cut: Instant = "2026-02-0
     Only the window dates the batch touches are rewritten; the merge result is
     staged before it replaces those dates, so no query overwrites what it reads.
     """
-    log = read_revisions(spark, root)
-    before = log.filter(F.col("updated_at") < ts_lit(cut))
-    batch = log.filter(F.col("updated_at") >= ts_lit(cut))
+    revision_log = read_revisions(spark, root)
+    before = revision_log.filter(F.col("updated_at") < ts_lit(cut))
+    batch = revision_log.filter(F.col("updated_at") >= ts_lit(cut))
     table = store.new_table(spark, "metrics_current", "window_date", METRICS_SCHEMA)
     store.write_partitioned(revisions.compact_metrics(before), table, "window_start")
     merge_into(spark, table, batch)
@@ -330,14 +334,14 @@ def expire_rows_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-15
 
 
 def rollover_retention_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-15T00:00:00Z", retention_days: int = 90) -> DataFrame:
-    """Store the revision log in daily segments, report them, delete expired segments.
+    """Store the revision revision_log in daily segments, report them, delete expired segments.
 
     Segments are partitions by the UTC date of ``updated_at``; kept segments
     are never rewritten.
     """
-    log = read_revisions(spark, root)
+    revision_log = read_revisions(spark, root)
     table = store.new_table(spark, "revision_log", "segment_date", REVISION_SCHEMA)
-    store.write_partitioned(log, table, "updated_at")
+    store.write_partitioned(revision_log, table, "updated_at")
     report = revisions.segment_report(store.read_table(spark, table), as_of, dt.timedelta(days=retention_days))
     report = report.persist()
     expired = [r["segment_date"].isoformat() for r in report.filter(F.col("action") == "delete").select("segment_date").collect()]
