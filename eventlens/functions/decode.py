@@ -17,16 +17,16 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from eventlens.model import EVENT_TYPES, PAYLOAD_SCHEMA, UNKNOWN
 
 _CORRUPT = "_corrupt_payload"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECLARED = {f.name: f.dataType for f in PAYLOAD_SCHEMA.fields}
 
 
 def _parse_schema(fields: tuple[str, ...]) -> StructType:
     return StructType([StructField(name, VariantType()) for name in fields] + [StructField(_CORRUPT, StringType())])
 
-# An event time must start with a calendar date; bare years, bare times and
-# epoch digits are refused so that a replay gives the same answer on any day.
-_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# An event time is a calendar date, then maybe a time and an offset; bare years,
+# bare times, epoch digits and zone names are refused.
+_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 
 
 def payload_text(value: Column) -> Column:
@@ -49,7 +49,22 @@ def parse_payload(text: Column, fields: tuple[str, ...] | None = None) -> Column
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is one JSON object (NULL, empty, arrays and scalars are not)."""
-    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull() & ~_has_more(text)
+
+
+def _has_more(text: Column) -> Column:
+    """True when other text follows a JSON object, which the parser passes over.
+
+    An object whose only closing brace ends the text has nothing after it. Others
+    are parsed once more as the one element of an array, and where a bracket follows
+    a brace also as a field, since each wrapping hides what its own closing sign starts.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    plain = F.instr(text, "}") == F.length(F.regexp_replace(text, r"[ \t\r\n]+\z", ""))
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"_":'), text, F.lit("}")), StructType.fromDDL(f"_ struct<_: string>, {_CORRUPT} string"), _PARSE_OPTIONS)
+    alone = (F.coalesce(F.size(element), F.lit(-1)) == 1) & (~text.rlike(r"\}\s*\]") | field.getField(_CORRUPT).isNull())
+    return F.when(plain, F.lit(False)).otherwise(~alone)
 
 
 def typed_field(parsed: Column, name: str) -> Column:
@@ -74,7 +89,8 @@ def typed_field(parsed: Column, name: str) -> Column:
 
 def event_time(text: Column) -> Column:
     """ISO 8601 event time converted to UTC; no offset means UTC; else NULL."""
-    return F.when(text.rlike(_DATE_PREFIX), F.try_to_timestamp(text))
+    full = F.regexp_replace(text, r"(:[0-9.,]+)([+-][0-9]{2}):?([0-9]{2})?\z", "$1$2:$3")
+    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(F.regexp_replace(F.regexp_replace(full, r":\z", ":00"), ",", ".")))
 
 
 def derived_region(event_type: Column, region: Column, service: Column) -> Column:

@@ -19,13 +19,18 @@ def percent_2dp(part: Column, whole: Column) -> Column:
 
 
 def money_2dp(amount: Column) -> Column:
-    """Round a money amount half up to cents in decimal arithmetic."""
-    return F.round(amount.cast("decimal(38,10)"), 2).cast("double")
+    """Round a money amount half up to cents in decimal arithmetic; an amount too large for that stays as it is."""
+    return F.coalesce(F.round(amount.try_cast("decimal(38,10)"), 2).cast("double"), amount.cast("double"))
 
 
 def exact_sum(amount: Column) -> Column:
-    """Sum of doubles accumulated as decimals, so the total does not depend on order."""
-    return F.sum(amount.cast("decimal(38,10)"))
+    """Sum of doubles accumulated as decimals, so the total does not depend on order.
+
+    If an amount or the total does not fit a decimal, the plain sum of doubles stands in.
+    """
+    exact = amount.try_cast("decimal(38,10)")
+    misfit = F.count_if(amount.isNotNull() & exact.isNull()) > 0
+    return F.coalesce(F.when(~misfit, F.try_sum(exact).cast("double")), F.sum(amount))
 
 
 def gauge(error_rate: Column) -> Column:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.numeric import exact_sum
 from eventlens.functions.numeric import health_band, percent_2dp
 from eventlens.functions.timeutil import Instant, ts_lit
 from eventlens.model import UNKNOWN
@@ -68,6 +69,10 @@ def user_drilldown(sessions: DataFrame, user_id: str) -> DataFrame:
     return sessions.filter(F.col("user_id") == user_id).orderBy("session_id")
 
 
+#: Shares into which the funnel deals out each user's events.
+_SALTS = 16
+
+
 def conversion_funnel(
     events: DataFrame,
     steps: Sequence[str] = ("pageview", "purchase"),
@@ -79,8 +84,9 @@ def conversion_funnel(
     Step 1 is reached at a user's first event of its type; step k at the first
     event of step k's type strictly after step k-1 was reached. Each step is an
     aggregate per user (partial, so a very active user is reduced map-side)
-    joined to the events of the next step; skewed users are split by adaptive
-    skew-join handling rather than held by one task.
+    joined to the events of the next step. Those events are dealt out over
+    ``_SALTS`` shares of each user and each share keeps its first, so no task
+    holds a very active user's whole history.
     """
     if not steps:
         raise ValueError("give at least one step")
@@ -88,8 +94,10 @@ def conversion_funnel(
     reached = rows.filter(F.col("event_type") == steps[0]).groupBy("user_id").agg(F.min("event_ts").alias("t"))
     counts = [reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(1).alias("step"), "users")]
     for i, step in enumerate(steps[1:], start=2):
-        later = rows.filter(F.col("event_type") == step).join(reached, "user_id")
-        later = later.filter(F.col("event_ts") > F.col("t"))
+        shares = reached.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        later = rows.filter(F.col("event_type") == step).withColumn("_salt", F.pmod(F.xxhash64("event_ts"), F.lit(_SALTS)).cast("int"))
+        later = later.join(shares, ["user_id", "_salt"]).filter(F.col("event_ts") > F.col("t"))
+        later = later.groupBy("user_id", "_salt").agg(F.min("event_ts").alias("event_ts"))
         reached = later.groupBy("user_id").agg(F.min("event_ts").alias("t"))
         counts.append(reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(i).alias("step"), "users"))
     out = counts[0]
@@ -120,7 +128,7 @@ def top_items(events: DataFrame, start: Instant | None = None, end: Instant | No
     rows = _time_range(events.filter((F.col("event_type") == "purchase") & F.col("item_id").isNotNull()), start, end)
     grouped = rows.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum("amount_usd"), F.lit(0.0)).cast("double").alias("revenue_usd"),
+        F.coalesce(exact_sum(F.col("amount_usd")), F.lit(0.0)).alias("revenue_usd"),
     )
     order = [F.col("revenue_usd").desc(), F.col("purchases").desc(), F.col("item_id").asc()]
     return _ranked_top(grouped, order, n).select("rank", "item_id", "purchases", "revenue_usd").orderBy("rank")

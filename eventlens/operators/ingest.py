@@ -197,15 +197,15 @@ def _rule_passes(rule: str, p) -> F.Column:
         ts = p["timestamp"]
         return ok(event_time(ts).isNotNull() & (ts.endswith("Z") | ts.endswith("+00:00")))
     if rule == "user_id_format":
-        return ok(p["user_id"].rlike(r"^u-[0-9a-f]{12}$"))
+        return ok(p["user_id"].rlike(r"^u-[0-9a-f]{12}\z"))
     if rule == "session_id_format":
-        return ok(p["session_id"].rlike(r"^s-[0-9a-f]{12}$"))
+        return ok(p["session_id"].rlike(r"^s-[0-9a-f]{12}\z"))
     if rule == "page_present":
         return p["page"].isNotNull()
     if rule == "duration_range":
         return ok(p["duration_ms"].between(0, 300000))
     if rule == "item_id_format":
-        return ok(p["item_id"].rlike(r"^item-[0-9]+$"))
+        return ok(p["item_id"].rlike(r"^item-[0-9]+\z"))
     if rule == "amount_range":
         return ok(p["amount_usd"].between(0.01, 9999.99))
     if rule == "region_known":

@@ -189,9 +189,11 @@ def latency_percentiles_approx(probes: DataFrame, accuracy: int = 10_000) -> Dat
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
     ``1 / accuracy`` of the count), merged map-side, so no group is ever sorted.
+    Ranks are asked for a hair above each percentage: a value whose rank is a
+    whole number would otherwise come out one rank low.
     """
     vals = probes.filter(F.col("mean_latency_ms").isNotNull())
-    q = F.percentile_approx("mean_latency_ms", [0.50, 0.95, 0.99], accuracy)
+    q = F.percentile_approx("mean_latency_ms", [p + 1e-9 for p in (0.50, 0.95, 0.99)], accuracy)
     out = vals.groupBy("target_table").agg(F.count(F.lit(1)).alias("samples"), q.alias("_q"))
     return out.select(
         "target_table",

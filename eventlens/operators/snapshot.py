@@ -38,15 +38,13 @@ def current_stats(
     current: DataFrame,
     as_of: Instant,
     lookback: dt.timedelta = dt.timedelta(minutes=10),
-    latest_n: int | None = 5,
-    max_types: int = 10,
+    latest_n: int = 5,
 ) -> DataFrame:
     """Per event type over rows with ``window_start >= as_of - lookback``.
 
     ``total_count`` sums ``event_count``; ``latest`` holds the ``latest_n``
-    newest rows (window_start descending, region ascending), or every row
-    when ``latest_n`` is None. At most ``max_types`` types, those with the
-    most rows. There is no upper bound on window_start; to replay a past
+    newest rows (window_start descending, region ascending); Spark applies that
+    limit before the shuffle. Every type has a row. There is no upper bound on window_start; to replay a past
     moment, cut the input at that moment first.
     """
     cutoff = to_utc(as_of) - lookback
@@ -54,16 +52,12 @@ def current_stats(
     rows = current.filter((F.col("window_start") >= ts_lit(cutoff)) & (day >= date_lit(cutoff)))
     order = Window.partitionBy("event_type").orderBy(F.col("window_start").desc(), F.col("region").asc_nulls_last())
     ranked = rows.withColumn("_pos", F.row_number().over(order))
-    keep = F.lit(True) if latest_n is None else F.col("_pos") <= latest_n
+    newest = ranked.filter(F.col("_pos") <= latest_n)
     entry = F.struct(F.col("_pos"), *[F.col(c) for c in LATEST_FIELDS])
-    stats = ranked.groupBy("event_type").agg(
-        F.sum("event_count").cast("long").alias("total_count"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.array_sort(F.collect_list(F.when(keep, entry))).alias("_latest"),
-    )
-    stats = stats.withColumn("latest", F.transform("_latest", lambda e: e.dropFields("_pos")))
-    top_types = stats.orderBy(F.col("_rows").desc(), F.col("event_type").asc()).limit(max_types)
-    return top_types.select("event_type", "total_count", "latest")
+    totals = rows.groupBy("event_type").agg(F.sum("event_count").cast("long").alias("total_count"))
+    lists = newest.groupBy("event_type").agg(F.array_sort(F.collect_list(entry)).alias("_latest"))
+    stats = totals.join(lists, "event_type").withColumn("latest", F.transform("_latest", lambda e: e.dropFields("_pos")))
+    return stats.select("event_type", "total_count", "latest")
 
 
 def live_snapshot(stats: DataFrame, as_of: Instant) -> DataFrame:
@@ -74,14 +68,12 @@ def live_snapshot(stats: DataFrame, as_of: Instant) -> DataFrame:
     half up to 2 decimals. No stats give an empty map and zeros.
     """
     is_purchase = F.col("event_type") == "purchase"
-    revenue = F.aggregate(
-        F.col("latest"),
-        F.lit(0).cast("decimal(38,10)"),
-        lambda acc, e: (acc + F.coalesce(e["purchase_total_usd"], F.lit(0.0)).cast("decimal(38,10)")).cast("decimal(38,10)"),
-    )
+    amounts = F.transform("latest", lambda e: F.coalesce(e["purchase_total_usd"], F.lit(0.0)))
+    exact = F.aggregate(amounts, F.lit(0).cast("decimal(38,10)"), lambda acc, x: F.try_add(acc, x.try_cast("decimal(38,10)")).try_cast("decimal(38,10)"))
+    revenue = F.coalesce(exact.cast("double"), F.aggregate(amounts, F.lit(0.0), lambda acc, x: acc + x))
     folded = stats.agg(
         F.map_from_entries(F.collect_list(F.struct("event_type", "total_count"))).alias("event_type_counts"),
-        F.coalesce(F.sum(F.when(is_purchase, revenue)), F.lit(0)).alias("_revenue"),
+        F.coalesce(F.sum(F.when(is_purchase, revenue)), F.lit(0.0)).alias("_revenue"),
         F.coalesce(F.sum(F.when(F.col("event_type") == "system_error", F.col("total_count"))), F.lit(0)).alias("_errors"),
         F.coalesce(F.sum("total_count"), F.lit(0)).alias("_all"),
     )
@@ -194,7 +186,7 @@ def snapshot_series(current: DataFrame, lookback_minutes: int = 10, step_minutes
         count_of("purchase").alias("purchase"),
         count_of("system_error").alias("system_error"),
         F.coalesce(F.sum("event_count"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(exact_sum(F.col("purchase_total_usd")), F.lit(0)).alias("_usd"),
+        F.coalesce(exact_sum(F.col("purchase_total_usd")), F.lit(0.0)).alias("_usd"),
     )
     return agg.select(
         "ts",

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.numeric import exact_sum
 from eventlens.model import METRIC_COLUMNS, SEVERITIES, UNKNOWN
 
 
@@ -31,11 +32,12 @@ def metric_aggregates() -> list[Column]:
     is_view = et == "pageview"
     is_purchase = et == "purchase"
     is_error = et == "system_error"
+    amount = F.when(is_purchase, F.col("amount_usd"))
     aggs = [
         F.count(F.lit(1)).alias("event_count"),
         F.avg(F.when(is_view, F.col("duration_ms"))).alias("avg_duration_ms"),
-        F.sum(F.when(is_purchase, F.col("amount_usd"))).alias("purchase_total_usd"),
-        F.avg(F.when(is_purchase, F.col("amount_usd"))).alias("avg_amount_usd"),
+        exact_sum(amount).alias("purchase_total_usd"),
+        (exact_sum(amount) / F.nullif(F.count(amount), F.lit(0))).alias("avg_amount_usd"),
     ]
     for level in SEVERITIES:
         aggs.append(F.count_if(is_error & (F.col("severity") == level)).alias(f"severity_{level}"))
