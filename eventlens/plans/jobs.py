@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +93,7 @@ def backfill_metrics_job(spark: SparkSession, root: str, widths: Sequence[int] =
             rows = metrics.filter(F.col("width_minutes") == width).drop("width_minutes")
             loaded = store.write_partitioned(rows, table, "window_start")
             log.info("backfilled %d %d-minute metric rows into %s", loaded, width, table.path)
-            parts.append(spark.read.parquet(table.path).select(F.lit(width).alias("width_minutes"), *_BACKFILL_SCHEMA_FIELDS[1:]))
+            parts.append(store.read_table(spark, table).select(F.lit(width).alias("width_minutes"), *_BACKFILL_SCHEMA_FIELDS[1:]))
     finally:
         metrics.unpersist()
     out = parts[0]
@@ -306,17 +308,21 @@ def merge_into(spark: SparkSession, table: store.Table, batch: DataFrame) -> int
     replaces exactly those dates. Retrying with the same batch is idempotent
     because the merge keeps the latest write per key.
     """
-    dates = revisions.touched_dates(batch)
-    existing = store.read_table(spark, table).withColumn("window_date", F.to_date("window_start"))
-    existing = existing.join(dates, "window_date", "left_semi").drop("window_date")
+    existing = store.read_table(spark, table, [r[0] for r in revisions.touched_dates(batch).collect()])
     merged = revisions.upsert_metrics(existing, batch)
     staging = store.new_table(spark, "merge_staging", "window_date", METRICS_SCHEMA)
     store.write_partitioned(merged, staging, "window_start")
-    return store.write_partitioned(store.read_table(spark, staging), table, "window_start")
+    written = store.write_partitioned(store.read_table(spark, staging), table, "window_start")
+    store.remove_staging(spark, staging.path)
+    return written
 
 
-def conform_metrics_job(spark: SparkSession, root: str, table_name: str = "metric_revisions_conformed") -> DataFrame:
-    """Revisions in the fixed schema with rule checks; the target table is created only if absent."""
+def conform_metrics_job(spark: SparkSession, root: str, table_name: str | None = None) -> DataFrame:
+    """Revisions in the fixed schema with rule checks; the target table is created only if absent.
+
+    Without a name each run has a table of its own.
+    """
+    table_name = table_name or f"metric_revisions_{uuid.uuid4().hex[:12]}"
     location = new_work_dir(spark, "conformed")
     schema = StructType(list(REVISION_SCHEMA.fields) + [StructField("violations", ArrayType(StringType()))])
     store.create_table_if_absent(spark, table_name, schema, location)
@@ -342,8 +348,7 @@ def rollover_retention_job(spark: SparkSession, root: str, as_of: Instant = "202
     revision_log = read_revisions(spark, root)
     table = store.new_table(spark, "revision_log", "segment_date", REVISION_SCHEMA)
     store.write_partitioned(revision_log, table, "updated_at")
-    report = revisions.segment_report(store.read_table(spark, table), as_of, dt.timedelta(days=retention_days))
-    report = report.persist()
+    report = revisions.segment_report(revision_log, as_of, dt.timedelta(days=retention_days))
     expired = [r["segment_date"].isoformat() for r in report.filter(F.col("action") == "delete").select("segment_date").collect()]
     store.drop_partitions(spark, table, expired)
     return report
@@ -466,65 +471,69 @@ def live_push_gaps_job(spark: SparkSession, root: str, limit_s: float = 1.5) ->
 # ---------------------------------------------------------------- streaming replays
 
 
-def _replay(spark: SparkSession, root: str, name: str, files: int) -> tuple[DataFrame, str]:
-    """Stage the archived messages in arrival order and open them as a paced stream."""
+def _replay(spark: SparkSession, root: str, name: str, batches: int) -> tuple[DataFrame, str]:
+    """Stage the archived messages in arrival order, without copies, and open them as a stream of about ``batches`` triggers.
+
+    Files hold about a quarter of a million messages, so each trigger has tasks in proportion to the archive.
+    """
     work = new_work_dir(spark, name)
-    stage_replay(read_messages(spark, root), f"{work}/replay", files)
-    return archive_stream(spark, f"{work}/replay", files_per_trigger=1), work
+    messages = read_messages(spark, root)
+    each = max(1, math.ceil(messages.count() / batches / 250_000))
+    stage_replay(messages, f"{work}/replay", batches * each)
+    return archive_stream(spark, f"{work}/replay", files_per_trigger=each), work
 
 
-def stream_event_metrics_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def stream_event_metrics_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Replay the archive through the streaming ingest job; return the 5-minute table."""
-    stream, work = _replay(spark, root, "stream_metrics", files)
+    stream, work = _replay(spark, root, "stream_metrics", batches)
     tables = IngestTables(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
     return read_current(spark, tables, 5)
 
 
-def stream_event_metrics_15min_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def stream_event_metrics_15min_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Replay the archive through the streaming ingest job; return the 15-minute table."""
-    stream, work = _replay(spark, root, "stream_metrics_15", files)
+    stream, work = _replay(spark, root, "stream_metrics_15", batches)
     tables = IngestTables(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
     return read_current(spark, tables, 15)
 
 
-def stream_metrics_watermark_job(spark: SparkSession, root: str, files: int = 4, watermark: str = "10 minutes") -> DataFrame:
+def stream_metrics_watermark_job(spark: SparkSession, root: str, batches: int = 4, watermark: str = "10 minutes") -> DataFrame:
     """The streaming metrics with an event-time watermark: late events dropped, state evicted."""
-    stream, work = _replay(spark, root, "stream_watermark", files)
+    stream, work = _replay(spark, root, "stream_watermark", batches)
     tables = IngestTables(f"{work}/out", widths=(5,))
     await_all(start_ingest(stream, tables, available_now=True, watermark=watermark))
     return read_current(spark, tables, 5)
 
 
-def dead_letter_stream_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def dead_letter_stream_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Replay the archive through the dead-letter stream; return the dead-letter table."""
-    stream, work = _replay(spark, root, "dead_letters", files)
+    stream, work = _replay(spark, root, "dead_letters", batches)
     tables = IngestTables(f"{work}/out", widths=())
     await_all(start_ingest(stream, tables, available_now=True))
-    dead = spark.read.parquet(tables.dead_letters)
-    return dead.select(*[F.col(f.name).cast(f.dataType) for f in DEAD_LETTER_SCHEMA.fields])
+    return store.read_folder(spark, tables.dead_letters, DEAD_LETTER_SCHEMA)
 
 
-def stream_snapshots_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def stream_snapshots_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Replay with a KPI snapshot appended after each micro-batch (clocked by event time)."""
-    stream, work = _replay(spark, root, "stream_snapshots", files)
+    stream, work = _replay(spark, root, "stream_snapshots", batches)
     tables = IngestTables(f"{work}/out", widths=(5,))
     await_all(start_ingest(stream, tables, available_now=True, kpi_snapshots=True, snapshot_clock="event"))
     return spark.read.parquet(tables.snapshots)
 
 
-def batch_audit_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def batch_audit_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Rows written per sink and micro-batch by a replay of the ingest job (empty batches skipped)."""
-    stream, work = _replay(spark, root, "batch_audit", files)
+    stream, work = _replay(spark, root, "batch_audit", batches)
     tables = IngestTables(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
     return spark.read.parquet(tables.audit).select("query", "sink", "batch_id", "rows", "written_at")
 
 
-def stream_user_sessions_job(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def stream_user_sessions_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Replay the archive through the streaming session job; return the session table."""
-    stream, work = _replay(spark, root, "stream_sessions", files)
+    stream, work = _replay(spark, root, "stream_sessions", batches)
     tables = IngestTables(f"{work}/out", widths=())
     await_all([start_sessions(stream, tables, available_now=True)])
     return read_sessions(spark, tables)

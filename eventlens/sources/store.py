@@ -8,12 +8,14 @@ same query reads: merges stage their result first.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from eventlens.model import METRICS_SCHEMA
 from eventlens.session import new_work_dir, use_utc
@@ -56,19 +58,40 @@ def write_partitioned(df: DataFrame, table: Table, date_of: str, mode: str = "ov
     """
     spark = df.sparkSession
     use_utc(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     obs = Observation(f"rows_{os.path.basename(table.path)}".replace("-", "_"))
     out = df.withColumn(table.partition_col, F.to_date(F.col(date_of))).observe(obs, F.count(F.lit(1)).alias("rows"))
-    out.write.mode(mode).partitionBy(table.partition_col).parquet(table.path)
-    return int(obs.get.get("rows", 0))
+    write_dates(out, table.path, table.partition_col, mode)
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError:  # a result known to be empty is planned away, and its count with it
+        return 0
 
 
-def read_table(spark: SparkSession, table: Table) -> DataFrame:
-    """The table's rows in its declared schema, without the partition column."""
+def write_dates(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
+    """Write rows that carry their partition column; an overwrite replaces only the dates they have.
+
+    Rows are gathered by date first, so the number of files follows the size of
+    the data and not the number of tasks; large dates are split.
+    """
+    rows = df.hint("rebalance", F.col(partition_col))
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a Parquet folder in a declared schema; none if nothing was written there."""
     use_utc(spark)
-    if not _exists(spark, table.path):
-        return spark.createDataFrame([], table.schema)
-    df = spark.read.parquet(table.path)
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, table: Table, dates: list[dt.date] | None = None) -> DataFrame:
+    """The table's rows in its declared schema, without the partition column.
+
+    ``dates`` limits the read to those partitions; the others are not opened.
+    """
+    part = table.partition_col
+    df = read_folder(spark, table.path, StructType([*table.schema.fields, StructField(part, DateType())]))
+    if dates is not None:
+        df = df.filter(F.col(part).isin(dates) if dates else F.lit(False))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
 
 
@@ -97,6 +120,12 @@ def drop_partitions(spark: SparkSession, table: Table, dates: list[str]) -> list
     return removed
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the caller made in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, location: str) -> bool:
     """Create a Parquet catalog table with the declared schema unless it exists.
 

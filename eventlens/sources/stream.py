@@ -50,11 +50,12 @@ def stage_replay(messages: DataFrame, folder: str, files: int) -> list[str]:
 
     Each file holds one contiguous range of arrival time, so streaming them one
     file per trigger replays the topic in the order the broker received it.
-    Returns the file folders in replay order; the rows are unchanged.
+    Copies of a message (same topic, partition and offset) are left out: a
+    broker never sends an offset twice. Returns the file folders in replay order.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    ordered = messages.repartitionByRange(files, "timestamp", "partition", "offset")
+    ordered = messages.dropDuplicates(["topic", "partition", "offset"]).repartitionByRange(files, "timestamp", "partition", "offset")
     tagged = ordered.withColumn("_part", F.spark_partition_id())
     tagged.write.partitionBy("_part").parquet(folder)
     spark = messages.sparkSession
