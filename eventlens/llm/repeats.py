@@ -2,7 +2,7 @@
 
 Every window of ``length`` bytes has an anchor, the span inside it with the smallest
 hash, so equal windows have equal anchors wherever they stand. Runs of windows with
-one anchor form slices. Slices whose anchor is unique in the corpus cannot hold a
+one anchor form slices. Slices whose anchor has unique surroundings cannot hold a
 repeat and stay where they are; the others are dealt out by anchor. Each such
 bundle gets its own transform, on which intervals of suffixes with a common prefix
 are extended backwards, breadth first: the boundary between two suffixes is found at
@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventlens.llm.arrays import as_text, column, flat, mixed, result_type, running, span_hash, steps
+from eventlens.llm.arrays import as_text, column, flat, result_type, running, span_hash, steps
 from eventlens.llm.components import saved
 
 ANCHOR = 48
@@ -30,10 +31,15 @@ _END = 0xFF
 _FILTER_BITS = 1 << 28
 
 
-def slices(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First window, end of windows, anchor hash and content hash of every run of windows with one anchor."""
+def slices(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Every run of windows with one anchor: first window, end of windows, hashes of anchor and content, and two of its surroundings.
+
+    A window reaches at least half its other bytes beyond one side of its anchor, so
+    a run shares a window with another only if the anchor with that many bytes on the
+    left or on the right is repeated. A side that the text does not have is 0.
+    """
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 4
     width = length - ANCHOR + 1
     total, at = running(data), np.arange(len(data) - ANCHOR + 1)
     own, reach = span_hash(total, at, at + ANCHOR), 1
@@ -54,7 +60,12 @@ def slices(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     starts, ends = cuts[:-1], cuts[1:]
     fits = whole[starts] == 1
     starts, ends = starts[fits], ends[fits]
-    return starts, ends, least[starts], span_hash(total, starts, ends + length - 1)
+    anchor = np.concatenate([at[:0], *((own[starts[i : i + 4096, None] + at[:width]] == least[starts[i : i + 4096], None]).argmax(axis=1) for i in range(0, len(starts), 4096))]) + starts
+    half, text = (length - ANCHOR) // 2, np.searchsorted(offsets, starts, "right") - 1
+    left, right = np.maximum(anchor - half, 0), np.minimum(anchor + ANCHOR + half, len(data))
+    before = np.where(anchor - half >= offsets[text], span_hash(total, left, anchor + ANCHOR), 0)
+    after = np.where(anchor + ANCHOR + half <= offsets[text + 1], span_hash(total, anchor, right) ^ np.uint64(1), 0)
+    return starts, ends, least[starts], span_hash(total, starts, ends + length - 1), before, after
 
 
 def _heads(text: np.ndarray) -> np.ndarray:
@@ -143,41 +154,57 @@ def _anchor_filter(anchors: DataFrame) -> np.ndarray:
     return table
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id", bundle_bytes: int = 4 << 20) -> DataFrame:
-    """``id, text_hash, start, stop``: bytes of a text covered by strings of ``length`` bytes that also start elsewhere.
+def _keyed(docs: DataFrame, id_column: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``key, text, row``. The key is the id with a hash of the text, so rows that share it are alike and get the same result."""
+    return docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64("text").alias("hash")).alias("key"), "text", F.struct(F.lit(0).alias("_"), *carried).alias("row"))
+
 
-    ``text_hash`` tells rows with one id apart. Spans of one text may touch or overlap.
-    Rows that are equal in id and text count as two texts, and each is a repeat of the other.
+def repeated_spans(rows: DataFrame, length: int = 200, bundle_bytes: int = 4 << 20) -> DataFrame:
+    """``key, start, stop``: bytes of a text covered by strings of ``length`` bytes that also start elsewhere.
+
+    ``rows`` has the columns ``key, text, row``. Spans of one text may touch or
+    overlap. Rows with equal keys count as two texts, each a repeat of the other.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    spark = rows.sparkSession
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(slices(*flat(as_text(column(batch, "text"))), length)[2].view(np.int64))], ["anchor"])
+            sides = np.concatenate(slices(*flat(as_text(column(batch, "text"))), length)[4:])
+            yield pa.RecordBatch.from_arrays([pa.array(sides[sides > 0].view(np.int64))], ["anchor"])
 
     repeated = rows.select("text").mapInArrow(anchors_of, "anchor long").groupBy("anchor").count().where("count > 1")
-    known = rows.sparkSession.sparkContext.broadcast(_anchor_filter(repeated))  # of a fixed size
+    known = spark.sparkContext.broadcast(_anchor_filter(repeated))  # of a fixed size
     shift = np.uint64(64 - int(math.log2(_FILTER_BITS)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            data, offsets = flat(as_text(column(batch, "text")))
-            starts, ends, anchor, content = slices(data, offsets, length)
-            bit = anchor >> shift
-            at = np.flatnonzero(known.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-            first = np.zeros(len(at), bool)
-            first[np.unique(mixed(anchor[at]) ^ content[at], return_index=True)[1]] = True
+            _, offsets = data = flat(as_text(column(batch, "text")))
+            starts, ends, anchor, content, *sides = slices(*data, length)
+            at = np.flatnonzero(np.any([(side > 0) & (known.value[side >> shift >> np.uint64(3)] >> (side >> shift & np.uint64(7)).astype(np.uint8) & 1 > 0) for side in sides], axis=0))
             text = np.searchsorted(offsets, starts[at], "right") - 1
-            whole = data.tobytes()
-            held = [whole[a:b] if new else None for a, b, new in zip(starts[at].tolist(), (ends[at] + length - 1).tolist(), first.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "id").take(pa.array(text)), column(batch, "text_hash").take(pa.array(text)), pa.array(starts[at] - offsets[text]), pa.array(anchor[at].view(np.int64)), pa.array(content[at].view(np.int64)), pa.array(held, pa.binary())],
-                ["id", "text_hash", "start", "anchor", "content", "slice"],
+                [column(batch, "key").take(pa.array(text)), pa.array(starts[at] - offsets[text]), pa.array(ends[at] - offsets[text] + length - 1), pa.array(anchor[at].view(np.int64)), pa.array(content[at].view(np.int64))],
+                ["key", "start", "stop", "anchor", "content"],
             )
 
-    places = saved(rows.mapInArrow(cut, result_type(docs, id_column, "text_hash long, start long, anchor long, content long, slice binary")), "slices")
-    distinct = places.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("slice").alias("slice"))
-    bundles = max(1, math.ceil((places.agg(F.sum(F.length("slice"))).first()[0] or 0) / bundle_bytes))
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            texts = as_text(column(batch, "text")).cast(pa.large_binary())
+            held = column(batch, "held")
+            wanted = held.flatten()
+            start, stop = (wanted.field(i).to_pylist() for i in (0, 1))
+            own = np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy())).tolist()
+            whole = texts.to_pylist()
+            yield pa.RecordBatch.from_arrays([*(wanted.field(i) for i in (2, 3, 4)), pa.array([whole[i][a:b] for i, a, b in zip(own, start, stop, strict=True)], pa.binary())], ["anchor", "content", "n", "slice"])
+
+    key = rows.schema["key"]
+    spans = StructType([key]).add("start", "long").add("stop", "long")
+    places = saved(rows.select("key", "text").mapInArrow(cut, StructType(spans.fields).add("anchor", "long").add("content", "long")), "slices")
+    bundles = max(1, math.ceil((places.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0) / bundle_bytes))
+    # Equal slices are one with their number. Its text is taken from the first document that has it.
+    first = places.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "stop")).alias("first"))
+    wanted = first.groupBy("first.key").agg(F.collect_list(F.struct("first.start", "first.stop", "anchor", "content", "n")).alias("held"))
+    distinct = rows.join(wanted, "key").select("text", "row", "held").mapInArrow(take, "anchor long, content long, n long, slice binary")
 
     def search(bundle: pa.Table) -> pa.Table:
         held, n = bundle["slice"].combine_chunks().cast(pa.large_binary()), bundle["n"].to_numpy()
@@ -196,8 +223,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
         return pa.table({"anchor": bundle["anchor"].combine_chunks().take(pa.array(own)), "content": bundle["content"].combine_chunks().take(pa.array(own)), "from": a - starts[own], "to": b - starts[own]})
 
     hits = distinct.withColumn("bundle", F.pmod(F.xxhash64("anchor"), F.lit(bundles))).groupBy("bundle").applyInArrow(search, "anchor long, content long, from long, to long")
-    return places.select("id", "text_hash", "start", "anchor", "content").join(hits, ["anchor", "content"]).select(
-        "id", "text_hash", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("stop")
+    return places.select("key", "start", "anchor", "content").join(hits, ["anchor", "content"]).select(
+        "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("stop")
     )
 
 
@@ -208,9 +235,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     is removed, be it in the same text; all strings are judged on the input. A cut may
     fall inside a character, so ``kept`` holds bytes. Null counts as the empty text.
     """
-    spans = repeated_spans(docs, length, id_column).groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), "text", F.struct(*carried, F.lit(0).alias("_")).alias("row"))
-    matched = rows.join(spans.withColumnRenamed("id", "at").withColumnRenamed("text_hash", "hash"), F.expr("id <=> at and text_hash = hash"), "left").select("id", "text", "row", "spans")
+    rows = _keyed(docs, id_column, carried)
+    spans = repeated_spans(rows, length).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    matched = rows.join(spans, "key", "left").select(F.col("key.id").alias("id"), "text", "row", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
