@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from eventlens.llm.arrays import column, mixed, result_type, steps
 
 SPACE = "▁"
 _UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-_KEPT = 400_000
+_KEPT = 600_000
 
 
 class Vocabulary:
@@ -76,9 +77,20 @@ class Vocabulary:
                 out += [found[1]] if found else [self.bytes[b] for b in part.encode()]
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The exact text, without the space put before it."""
-        return b"".join(map(self.text.__getitem__, ids)).decode()[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The exact texts, without the space put before each."""
+        sizes, blob = np.array([len(t) for t in self.text]), np.frombuffer(b"".join(self.text), np.uint8)
+        values = ids.flatten().to_numpy()
+        own, ends = sizes[values], np.cumsum(sizes[values])
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[values] - (ends - own), own)
+        data, breaks = blob[at], np.concatenate([[0], ends])[np.cumsum([0, *pc.list_value_length(ids).to_numpy(zero_copy_only=False)])]
+        kept = np.ones(len(data), bool)
+        kept[breaks[:-1]] = False
+        return pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(breaks - np.arange(len(breaks))), pa.py_buffer(data[kept]))
+
+
+#: Segmentations that this Python process has made, by settings and variant.
+_known: dict[tuple, list[dict[str, list[int]]]] = {}
 
 
 def read_model(path: str) -> bytes:
@@ -86,7 +98,7 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4, id_column: str = "doc_id") -> DataFrame:
+def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2, id_column: str = "doc_id") -> DataFrame:
     """``id_column, ids`` (array of int) for every row; null and empty texts give the ids of a lone space.
 
     Every candidate merge is skipped with chance ``dropout``, decided by a hash of
@@ -98,7 +110,11 @@ def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
-        known: list[dict[str, list[int]]] = [{} for _ in range(variants)]
+        settings = (xxhash.xxh64_intdigest(shared.value), dropout, seed, variants)
+        if settings not in _known:
+            _known.clear()
+            _known[settings] = [{} for _ in range(variants)]
+        known = _known[settings]
         for batch in steps(batches):
             ids, ends = [], [0]
             for key, text in zip(column(batch, "key").to_pylist(), column(batch, "text").to_pylist(), strict=True):
@@ -128,7 +144,6 @@ def decode_subwords(encoded: DataFrame, model: bytes, id_column: str = "doc_id")
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [vocabulary.decode(ids) for ids in column(part, "ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([column(part, "id"), column(part, "ids"), pa.array(texts, pa.string())], ["id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([column(part, "id"), column(part, "ids"), vocabulary.decode(column(part, "ids")).cast(pa.string())], ["id", "ids", "text"])
 
     return encoded.select(F.col(id_column).alias("id"), "ids").mapInArrow(decode, result_type(encoded, id_column, "ids array<int>, text string")).withColumnRenamed("id", id_column)
