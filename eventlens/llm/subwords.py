@@ -45,35 +45,31 @@ class Vocabulary:
 
     def segment(self, unit: str, key: int, dropout: float) -> list[int]:
         """Ids of one word; ``key`` chooses which merges are skipped."""
-        pieces, parts = self.pieces, list(unit)
-        n = len(parts)
-        right, left, agenda = list(range(1, n + 1)), list(range(-1, n - 1)), []
-        limit = int(dropout * 2**32)
-
-        def offer(a: int, b: int) -> None:
-            found = pieces.get(parts[a] + parts[b])
-            if found:
-                heapq.heappush(agenda, (found[0], a, b, len(parts[a]) + len(parts[b])))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
+        find, parts, n = self.pieces.get, list(unit), len(unit)
+        right, left = list(range(1, n + 1)), list(range(-1, n - 1))
+        limit, key = int(dropout * 2**32), key & 0xFFFFFFFF
+        agenda = [(found[0], i, i + 1, 2) for i in range(n - 1) if (found := find(unit[i : i + 2]))]
+        heapq.heapify(agenda)
         while agenda:
-            score, a, b, size = heapq.heappop(agenda)
-            if not parts[a] or not parts[b] or right[a] != b or len(parts[a]) + len(parts[b]) != size:
+            _, a, b, size = heapq.heappop(agenda)
+            if right[a] != b or len(parts[a]) + len(parts[b]) != size or not parts[a]:
                 continue  # one side has changed since
-            if limit and (key + a * 0x9E3779B9 + size * 0x85EBCA6B) * 0xC2B2AE3D27D4EB4F >> 24 & 0xFFFFFFFF < limit:
+            if (key + a * 0x9E3779B9 + size * 0x85EBCA6B) * 0xC2B2AE3D27D4EB4F >> 24 & 0xFFFFFFFF < limit:
                 continue
-            parts[a], parts[b] = parts[a] + parts[b], ""
-            right[a] = right[b]
-            if right[b] < n:
-                left[right[b]] = a
-                offer(a, right[b])
-            if left[a] >= 0:
-                offer(left[a], a)
+            whole = parts[a] = parts[a] + parts[b]
+            parts[b] = ""
+            after = right[a] = right[b]
+            before = left[a]
+            if after < n:
+                left[after] = a
+                if found := find(whole + parts[after]):
+                    heapq.heappush(agenda, (found[0], a, after, size + len(parts[after])))
+            if before >= 0 and (found := find(parts[before] + whole)):
+                heapq.heappush(agenda, (found[0], before, a, size + len(parts[before])))
         out = []
         for part in parts:
             if part:
-                found = pieces.get(part)
+                found = find(part)
                 out += [found[1]] if found else [self.bytes[b] for b in part.encode()]
         return out
 
