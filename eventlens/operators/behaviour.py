@@ -10,6 +10,8 @@ before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +23,8 @@ from eventlens.functions.timeutil import Instant, ts_lit
 from eventlens.model import UNKNOWN
 from eventlens.operators.windows import window_start as floor_to_width
 
-# Python's str.split() white space, so query terms and event tokens split alike.
-_WHITESPACE = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+# ASCII white space parts the terms of a query and the tokens of an event.
+_WHITESPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def _time_range(df: DataFrame, start: Instant | None, end: Instant | None, col: str = "event_ts") -> DataFrame:
@@ -64,6 +66,33 @@ def user_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def user_visits(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits per user: activity without a pause longer than ``gap``, whatever the session ids say.
+
+    Events of one slice of time as long as ``gap`` always belong together, so they
+    are added up first, inside each task. Only those sums are put in order per
+    user, and their number depends on the time covered, not on the user's traffic.
+    """
+    width = int(gap.total_seconds() * 1_000_000)
+    view, purchase, micros = F.col("event_type") == "pageview", F.col("event_type") == "purchase", F.unix_micros("event_ts")
+    seen = F.when(view & F.col("page").isNotNull(), F.struct("event_ts", "page"))
+    slices = events.filter((view | purchase) & F.col("user_id").isNotNull()).groupBy("user_id", (micros - F.pmod(micros, F.lit(width))).alias("slice"), "session_id").agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count_if(view).alias("views"), F.count_if(purchase).alias("bought"),
+        exact_sum(F.when(purchase, F.col("amount_usd"))).alias("spent"), F.min(seen).alias("entry"), F.max(seen).alias("exit"),
+    )
+    in_time = Window.partitionBy("user_id").orderBy("slice")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    bounds = slices.groupBy("user_id", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    starts = bounds.select("user_id", "slice", F.when(pause <= width, 0).otherwise(1).alias("starts"))
+    visits = starts.select("user_id", "slice", F.sum("starts").over(in_time).cast("int").alias("visit_no"))
+    return slices.join(visits, ["user_id", "slice"]).groupBy("user_id", "visit_no").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+        F.sum("views").alias("pageviews"), F.sum("bought").alias("purchases"), F.countDistinct("session_id").alias("session_ids"),
+        F.coalesce(exact_sum(F.col("spent")), F.lit(0.0)).alias("spent_usd"),
+        F.min("entry").getField("page").alias("entry_page"), F.max("exit").getField("page").alias("exit_page"),
+    )
+
+
 def user_drilldown(sessions: DataFrame, user_id: str) -> DataFrame:
     """All sessions of one user (exact text), ordered by session id."""
     return sessions.filter(F.col("user_id") == user_id).orderBy("session_id")
@@ -136,7 +165,7 @@ def top_items(events: DataFrame, start: Instant | None = None, end: Instant | No
 
 def search_terms(query: str) -> list[str]:
     """Lower-cased query terms split on white space, empty terms dropped."""
-    return [t for t in query.lower().split(None) if t]
+    return [t for t in re.split(_WHITESPACE, query.lower()) if t]
 
 
 def _tokens(col: str) -> Column:

@@ -36,6 +36,29 @@ def ingest_throughput(messages: DataFrame, interval_s: int = 10) -> DataFrame:
     )
 
 
+def traffic_anomalies(events: DataFrame, days: int = 7) -> DataFrame:
+    """Hours whose event count is over three standard deviations of a Poisson count from the mean of that hour on the days before.
+
+    Every hourly count also goes to the same hour of the next ``days`` days, so an
+    hour without events is judged wherever an earlier day leads to expect some.
+    The first ``days`` days and the last hour, which may be incomplete, are not judged.
+    """
+    hourly = events.groupBy("event_type", F.date_trunc("hour", "event_ts").alias("hour")).agg(F.count("*").alias("n"))
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
+    span = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).withColumn("_one", F.lit(1))
+    later = hourly.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    judged = later.groupBy("event_type", (F.col("hour") + F.make_dt_interval(days=F.col("after"))).alias("hour_start")).agg(
+        F.coalesce(F.sum(F.when(F.col("after") == 0, F.col("n"))), F.lit(0)).alias("events"),
+        F.coalesce(F.sum(F.when(F.col("after") > 0, F.col("n"))), F.lit(0)).alias("before"),
+    )
+    inside = (F.col("hour_start") >= F.col("first") + F.make_dt_interval(days=F.lit(days))) & (F.col("hour_start") < F.col("last"))
+    expected = F.col("before") / F.lit(float(days))
+    odd = F.abs(F.col("events") - expected) > 3 * F.sqrt(F.greatest(expected, F.lit(1.0)))
+    rows = judged.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one").filter(inside & odd)
+    direction = F.when(F.col("events") > expected, "high").otherwise("low")
+    return rows.select("event_type", "hour_start", "events", expected.alias("expected"), direction.alias("direction"))
+
+
 def event_mix(events: DataFrame) -> DataFrame:
     """Share of each event type among valid events, beside the expected 70/20/10 mix.
 

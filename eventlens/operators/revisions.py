@@ -59,6 +59,15 @@ def compact_metrics(revisions: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).select(*_with_date(revisions))
 
 
+def stale_rows(primary: DataFrame, index: DataFrame) -> DataFrame:
+    """Rows of ``primary`` that ``index`` lacks or holds with an earlier write, with their ``state`` and ``indexed_count``."""
+    held = index.select(*[F.col(k).alias(f"_{k}") for k in METRIC_KEY], F.col("event_count").alias("indexed_count"), F.col("updated_at").alias("_updated_at"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in METRIC_KEY]
+    state = F.when(F.col("_updated_at").isNull(), "missing").when(F.col("_updated_at") < F.col("updated_at"), "outdated")
+    found = primary.join(held, same, "left").withColumn("state", state)
+    return found.filter("state is not null").select(*METRIC_COLUMNS, "state", "indexed_count")
+
+
 def upsert_metrics(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of metric rows into the current table; the later write wins.
 

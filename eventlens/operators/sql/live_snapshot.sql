@@ -1,11 +1,11 @@
 -- uses: current_metrics
--- KPI snapshot at 2026-04-28 18:40 over the trailing 10 minutes of current metrics.
-, recent AS (SELECT * FROM current_metrics WHERE window_start >= TIMESTAMP '2026-04-28 18:30:00')
+-- KPI snapshot at 2026-04-27 18:40 over the trailing 10 minutes of current metrics.
+, recent AS (SELECT * FROM current_metrics WHERE window_start >= TIMESTAMP '2026-04-27 18:30:00')
 , latest AS (
     SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY window_start DESC, region ASC NULLS LAST) AS pos FROM recent
 )
 , totals AS (SELECT event_type, sum(event_count) AS total_count FROM recent GROUP BY 1)
-SELECT TIMESTAMP '2026-04-28 18:40:00' AS ts,
+SELECT TIMESTAMP '2026-04-27 18:40:00' AS ts,
        (SELECT coalesce(map_from_entries(list((event_type, CAST(total_count AS BIGINT)))), MAP {}) FROM totals) AS event_type_counts,
        CAST(round(coalesce((SELECT sum(CAST(coalesce(purchase_total_usd, 0) AS DECIMAL(38, 10))) FROM latest
                             WHERE event_type = 'purchase' AND pos <= 5), 0), 2) AS DOUBLE) AS purchase_total_usd,

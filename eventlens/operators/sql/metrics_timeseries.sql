@@ -1,9 +1,9 @@
 -- uses: current_metrics
--- Hourly page-view counts over the 24 hours before 2026-04-28 19:00, gaps filled with 0.
+-- Hourly page-view counts over the 24 hours before 2026-04-27 19:00, gaps filled with 0.
 , matched AS (
     SELECT make_timestamp(epoch_us(window_start) - (((epoch_us(window_start) % 3600000000) + 3600000000) % 3600000000)) AS bucket, event_count
     FROM current_metrics
-    WHERE event_type = 'pageview' AND window_start BETWEEN TIMESTAMP '2026-04-27 19:00:00' AND TIMESTAMP '2026-04-28 19:00:00'
+    WHERE event_type = 'pageview' AND window_start BETWEEN TIMESTAMP '2026-04-26 19:00:00' AND TIMESTAMP '2026-04-27 19:00:00'
 )
 , sums AS (SELECT bucket, coalesce(sum(event_count), 0) AS v FROM matched GROUP BY 1)
 , calendar AS (

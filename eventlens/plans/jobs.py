@@ -11,33 +11,57 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 import math
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from eventlens.functions.timeutil import Instant, to_utc, ts_lit
-from eventlens.model import DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA
+from eventlens.functions.timeutil import Instant, date_lit, to_utc, ts_lit
+from eventlens.model import DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA
 from eventlens.operators import behaviour, ingest, monitoring, query, revisions, snapshot, windows
 from eventlens.session import new_work_dir
 from eventlens.sources import store
 from eventlens.sources.stream import archive_stream, stage_replay
 from eventlens.sources.tables import read_messages, read_probes, read_revisions, read_snapshots
-from eventlens.streaming.ingest import IngestTables, await_all, read_current, read_sessions, start_ingest, start_sessions
+from eventlens.streaming.ingest import IngestTables, await_all, ingest_report, read_current, read_sessions, run_ingest, start_ingest, start_sessions
 
 log = logging.getLogger(__name__)
 
 # The moment the dashboard reports are run for, on the archived metric revisions.
-DASHBOARD_AS_OF = "2026-04-28T19:00:00Z"
+DASHBOARD_AS_OF = "2026-04-27T19:00:00Z"
 
 _BACKFILL_SCHEMA_FIELDS = ["width_minutes"] + [f.name for f in METRICS_SCHEMA.fields if f.name != "updated_at"]
 
 
-def _events(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return ingest.decode_events(read_messages(spark, root), columns)
+_WINDOW_INPUT = ["event_type", "region", "event_ts", "duration_ms", "amount_usd", "severity"]
+_STORED_EVENTS = StructType([*EVENT_SCHEMA.fields, StructField("event_date", DateType())])
+
+
+def _events(
+    spark: SparkSession,
+    root: str,
+    columns: Sequence[str],
+    events_path: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+) -> DataFrame:
+    """Valid events: those of a stored events table when given, else the archive's messages decoded.
+
+    Of a stored table, only the dates from ``start`` to ``end`` are opened.
+    """
+    if events_path is None:
+        return ingest.decode_events(read_messages(spark, root), columns)
+    events = store.read_folder(spark, events_path, _STORED_EVENTS)
+    if start is not None:
+        events = events.filter(F.col("event_date") >= date_lit(start))
+    if end is not None:
+        events = events.filter(F.col("event_date") <= date_lit(end))
+    return events.select(*columns)
 
 
 def _current(spark: SparkSession, root: str, current_path: str | None = None) -> DataFrame:
@@ -51,14 +75,18 @@ def _current(spark: SparkSession, root: str, current_path: str | None = None) ->
 # ---------------------------------------------------------------- ingest
 
 
-def decode_events_job(spark: SparkSession, root: str) -> DataFrame:
+def decode_events_job(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Decode and validate messages; write the events table and the dead letters.
 
+    They go to ``events`` and ``dead_letters`` in the folder ``tables``, or to new
+    folders. Event reports read the events table when given its path.
     Returns the events table as written (declared schema, one row per message).
     """
     messages = read_messages(spark, root)
     events = store.new_table(spark, "events", "event_date", EVENT_SCHEMA)
     dead = store.new_table(spark, "dead_letters", "arrival_date", DEAD_LETTER_SCHEMA)
+    if tables is not None:
+        events, dead = replace(events, path=f"{tables}/events", owned=False), replace(dead, path=f"{tables}/dead_letters", owned=False)
     # One parse and one copy-removing shuffle feed both tables.
     classified = ingest.classified_messages(messages).persist()
     try:
@@ -77,29 +105,66 @@ def dead_letters_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.dead_letters(read_messages(spark, root))
 
 
-def backfill_metrics_job(spark: SparkSession, root: str, widths: Sequence[int] = (5, 15)) -> DataFrame:
-    """Historical window metrics at each width, each width in its own date-partitioned table.
+def _load_metrics(
+    spark: SparkSession, messages: DataFrame, tables: dict[int, store.Table], start_date: Instant | None = None, end_date: Instant | None = None
+) -> None:
+    """Compute the window metrics of a range of dates and put them in place of what the tables hold for it.
 
-    One pass over the events computes every width; each width is written with
-    dynamic partition overwrite, so re-running a date range replaces only its
-    dates. The loaded row counts are logged.
+    One pass over the events serves every width. Other dates stay as they are.
     """
-    metrics = windows.window_metrics(_events(spark, root, ["event_type", "region", "event_ts", "duration_ms", "amount_usd", "severity"]), widths)
-    metrics = metrics.persist()
-    parts = []
+    events = ingest.decode_events(messages, _WINDOW_INPUT)
+    day, margin = F.to_date("window_start"), dt.timedelta(minutes=max(tables))
+    wanted = F.lit(True)
+    if start_date is not None:
+        events = events.filter(F.col("event_ts") >= ts_lit(start_date))
+        wanted = wanted & (day >= date_lit(start_date))
+    if end_date is not None:  # the last window of a day may reach into the next
+        events = events.filter(F.col("event_ts") < ts_lit(to_utc(end_date) + dt.timedelta(days=1) + margin))
+        wanted = wanted & (day <= date_lit(end_date))
+    metrics = windows.window_metrics(events, tuple(tables)).filter(wanted).persist()
     try:
-        for width in widths:
-            table = store.new_table(spark, f"metrics_{width}min", "window_date", METRICS_SCHEMA)
+        for width, table in tables.items():
             rows = metrics.filter(F.col("width_minutes") == width).drop("width_minutes")
             loaded = store.write_partitioned(rows, table, "window_start")
-            log.info("backfilled %d %d-minute metric rows into %s", loaded, width, table.path)
-            parts.append(store.read_table(spark, table).select(F.lit(width).alias("width_minutes"), *_BACKFILL_SCHEMA_FIELDS[1:]))
+            log.info("loaded %d %d-minute metric rows into %s", loaded, width, table.path)
+            first = "" if start_date is None else to_utc(start_date).date().isoformat()
+            last = "9999-12-31" if end_date is None else to_utc(end_date).date().isoformat()
+            if stored := [d for d in store.partition_dates(spark, table) if first <= d <= last]:
+                found = {r[0].isoformat() for r in rows.select(day).distinct().collect()}
+                store.drop_partitions(spark, table, [d for d in stored if d not in found])
     finally:
         metrics.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+
+def _stored_metrics(spark: SparkSession, tables: dict[int, store.Table]) -> DataFrame:
+    parts = [store.read_table(spark, t).select(F.lit(w).alias("width_minutes"), *_BACKFILL_SCHEMA_FIELDS[1:]) for w, t in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _metrics_tables(spark: SparkSession, widths: Sequence[int]) -> dict[int, store.Table]:
+    return {w: store.new_table(spark, f"metrics_{w}min", "window_date", METRICS_SCHEMA) for w in widths}
+
+
+def backfill_metrics_job(spark: SparkSession, root: str, widths: Sequence[int] = (5, 15)) -> DataFrame:
+    """Historical window metrics at each width, each width in its own date-partitioned table."""
+    tables = _metrics_tables(spark, widths)
+    _load_metrics(spark, read_messages(spark, root), tables)
+    return _stored_metrics(spark, tables)
+
+
+def reload_metrics_range_job(
+    spark: SparkSession,
+    root: str,
+    cut: Instant = "2026-05-16T00:00:00Z",
+    start_date: Instant = "2026-05-14",
+    end_date: Instant = "2026-05-20",
+    widths: Sequence[int] = (5, 15),
+) -> DataFrame:
+    """Metrics loaded from the messages that arrived before ``cut``, then computed anew from all messages for a range of dates."""
+    messages, tables = read_messages(spark, root), _metrics_tables(spark, widths)
+    _load_metrics(spark, messages.filter(F.col("timestamp") < ts_lit(cut)), tables)
+    _load_metrics(spark, messages, tables, start_date, end_date)
+    return _stored_metrics(spark, tables)
 
 
 def metrics_any_window_job(spark: SparkSession, root: str, widths: Sequence[int] = (1, 60)) -> DataFrame:
@@ -147,24 +212,24 @@ def duplicate_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def user_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+def user_sessions_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """The per-user session table, written keyed (bucketed) by user and session."""
-    sessions = behaviour.user_sessions(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"]))
+    sessions = behaviour.user_sessions(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"], events_path))
     path = new_work_dir(spark, "user_sessions")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sessions.repartition(partitions, "user_id", "session_id").sortWithinPartitions("user_id", "session_id").write.parquet(path)
     return spark.read.schema(SESSION_SCHEMA).parquet(path)
 
 
-def session_length_report_job(spark: SparkSession, root: str) -> DataFrame:
+def session_length_report_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Distribution of session lengths, with mean pages and purchases per band."""
-    events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"])
+    events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"], events_path)
     return behaviour.session_length_report(behaviour.user_sessions(events))
 
 
-def user_drilldown_job(spark: SparkSession, root: str, user_id: str | None = None) -> DataFrame:
+def user_drilldown_job(spark: SparkSession, root: str, user_id: str | None = None, events_path: str | None = None) -> DataFrame:
     """All sessions of one user; by default the user with the most valid events."""
-    events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"])
+    events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"], events_path)
     if user_id is None:
         busiest = (
             events.filter(F.col("user_id").isNotNull())
@@ -177,49 +242,78 @@ def user_drilldown_job(spark: SparkSession, root: str, user_id: str | None = Non
     return behaviour.user_drilldown(behaviour.user_sessions(events.filter(F.col("user_id") == user_id)), user_id)
 
 
-def conversion_funnel_job(spark: SparkSession, root: str, steps: Sequence[str] = ("pageview", "purchase")) -> DataFrame:
+def conversion_funnel_job(
+    spark: SparkSession,
+    root: str,
+    steps: Sequence[str] = ("pageview", "purchase"),
+    start: Instant | None = None,
+    end: Instant | None = None,
+    events_path: str | None = None,
+) -> DataFrame:
     """Users reaching each ordered funnel step and the step-to-step conversion rate."""
-    return behaviour.conversion_funnel(_events(spark, root, ["user_id", "event_type", "event_ts"]), steps)
+    return behaviour.conversion_funnel(_events(spark, root, ["user_id", "event_type", "event_ts"], events_path, start, end), steps, start, end)
 
 
-def top_pages_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_pages_job(
+    spark: SparkSession, root: str, n: int = 10, start: Instant | None = None, end: Instant | None = None, events_path: str | None = None
+) -> DataFrame:
     """Most viewed pages with their mean view duration."""
-    return behaviour.top_pages(_events(spark, root, ["event_type", "event_ts", "page", "duration_ms"]), n=n)
+    events = _events(spark, root, ["event_type", "event_ts", "page", "duration_ms"], events_path, start, end)
+    return behaviour.top_pages(events, start, end, n)
 
 
-def top_items_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_items_job(
+    spark: SparkSession, root: str, n: int = 10, start: Instant | None = None, end: Instant | None = None, events_path: str | None = None
+) -> DataFrame:
     """Best-selling items by revenue, with purchase counts."""
-    return behaviour.top_items(_events(spark, root, ["event_type", "event_ts", "item_id", "amount_usd"]), n=n)
+    events = _events(spark, root, ["event_type", "event_ts", "item_id", "amount_usd"], events_path, start, end)
+    return behaviour.top_items(events, start, end, n)
 
 
-def search_events_job(spark: SparkSession, root: str, query_text: str = "upstream", n: int = 50) -> DataFrame:
+def search_events_job(
+    spark: SparkSession,
+    root: str,
+    query_text: str = "upstream",
+    n: int = 50,
+    event_type: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    events_path: str | None = None,
+) -> DataFrame:
     """Events whose message or page holds every query term, newest first."""
-    return behaviour.search_events(_events(spark, root, ["event_ts", "event_type", "page", "message"]), query_text, n=n)
+    events = _events(spark, root, ["topic", "partition", "offset", "event_ts", "event_type", "page", "message"], events_path, start, end)
+    return behaviour.search_events(events, query_text, n, event_type, start, end)
+
 
+def reconstruct_sessions_job(spark: SparkSession, root: str, gap_minutes: float = 30, events_path: str | None = None) -> DataFrame:
+    """Visits of each user, told apart by ``gap_minutes`` without activity instead of by session id."""
+    events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "amount_usd"], events_path)
+    return behaviour.user_visits(events, dt.timedelta(minutes=gap_minutes))
 
-def user_summary_job(spark: SparkSession, root: str) -> DataFrame:
+
+def user_summary_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Per-user profile: first and last seen, events by type, sessions and spend."""
-    return behaviour.user_summary(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"]))
+    return behaviour.user_summary(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"], events_path))
 
 
-def daily_kpis_job(spark: SparkSession, root: str) -> DataFrame:
+def daily_kpis_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Daily report: events per type, revenue, error rate, active users and sessions."""
-    return behaviour.daily_kpis(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"]))
+    return behaviour.daily_kpis(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"], events_path))
 
 
-def service_error_summary_job(spark: SparkSession, root: str) -> DataFrame:
+def service_error_summary_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Errors per service, day and error code, split by severity."""
-    return behaviour.service_error_summary(_events(spark, root, ["event_type", "event_ts", "region", "error_code", "severity"]))
+    return behaviour.service_error_summary(_events(spark, root, ["event_type", "event_ts", "region", "error_code", "severity"], events_path))
 
 
-def error_rate_series_job(spark: SparkSession, root: str) -> DataFrame:
+def error_rate_series_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Error rate per 5-minute window from events, with its gauge band."""
-    return behaviour.error_rate_series(_events(spark, root, ["event_type", "event_ts"]))
+    return behaviour.error_rate_series(_events(spark, root, ["event_type", "event_ts"], events_path))
 
 
-def top_error_messages_job(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def top_error_messages_job(spark: SparkSession, root: str, n: int = 5, events_path: str | None = None) -> DataFrame:
     """The most frequent error messages per service."""
-    return behaviour.top_error_messages(_events(spark, root, ["event_type", "event_ts", "region", "message"]), n=n)
+    return behaviour.top_error_messages(_events(spark, root, ["event_type", "event_ts", "region", "message"], events_path), n=n)
 
 
 # ---------------------------------------------------------------- monitoring
@@ -230,14 +324,19 @@ def ingest_throughput_job(spark: SparkSession, root: str, interval_s: int = 10)
     return monitoring.ingest_throughput(read_messages(spark, root), interval_s)
 
 
-def error_bursts_job(spark: SparkSession, root: str, min_errors: int = 5) -> DataFrame:
+def error_bursts_job(spark: SparkSession, root: str, min_errors: int = 5, events_path: str | None = None) -> DataFrame:
     """Minutes in which one service logged at least ``min_errors`` errors."""
-    return monitoring.error_bursts(_events(spark, root, ["event_type", "event_ts", "region", "severity"]), min_errors)
+    return monitoring.error_bursts(_events(spark, root, ["event_type", "event_ts", "region", "severity"], events_path), min_errors)
+
+
+def traffic_anomalies_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
+    """Hours in which an event type's volume departs from the same hour of the seven days before."""
+    return monitoring.traffic_anomalies(_events(spark, root, ["event_type", "event_ts"], events_path))
 
 
-def event_mix_job(spark: SparkSession, root: str) -> DataFrame:
+def event_mix_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Share of each event type among valid events against the expected mix."""
-    return monitoring.event_mix(_events(spark, root, ["event_type"]))
+    return monitoring.event_mix(_events(spark, root, ["event_type"], events_path))
 
 
 def hot_keys_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -245,9 +344,9 @@ def hot_keys_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return monitoring.hot_keys(read_messages(spark, root), n)
 
 
-def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
+def late_arrival_report_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """How late events arrive after their event time, in fixed bands."""
-    return monitoring.late_arrival_report(_events(spark, root, ["kafka_ts", "event_ts"]))
+    return monitoring.late_arrival_report(_events(spark, root, ["kafka_ts", "event_ts"], events_path))
 
 
 def reject_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -354,6 +453,26 @@ def rollover_retention_job(spark: SparkSession, root: str, as_of: Instant = "202
     return report
 
 
+def repair_index_job(
+    spark: SparkSession, root: str, down_from: Instant = "2026-04-27T18:36:00Z", down_to: Instant = "2026-04-27T19:00:00Z"
+) -> DataFrame:
+    """Rows that a second metrics store missed while its writes failed, written to it again from the primary table.
+
+    The list is stored before the repair, since it can't be told afterwards.
+    """
+    revision_log = read_revisions(spark, root)
+    missed = (F.col("updated_at") >= ts_lit(down_from)) & (F.col("updated_at") < ts_lit(down_to))
+    primary, index = (store.new_table(spark, name, "window_date", METRICS_SCHEMA) for name in ("metrics_current", "metrics_index"))
+    store.write_partitioned(revisions.compact_metrics(revision_log), primary, "window_start")
+    store.write_partitioned(revisions.compact_metrics(revision_log.filter(~missed)), index, "window_start")
+    stale = revisions.stale_rows(store.read_table(spark, primary), store.read_table(spark, index))
+    path = new_work_dir(spark, "index_repairs")
+    stale.write.parquet(path)
+    found = spark.read.schema(stale.schema).parquet(path)
+    merge_into(spark, index, found.select(*[f.name for f in METRICS_SCHEMA.fields]))
+    return found.select(*METRIC_KEY, "state", "event_count", "indexed_count", "updated_at")
+
+
 def late_revisions_job(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataFrame:
     """Metric keys revised long after their window closed."""
     return revisions.late_revisions(read_revisions(spark, root), dt.timedelta(minutes=delay_minutes))
@@ -378,10 +497,12 @@ def metrics_timeseries_job(
     region: str | None = None,
     end: Instant | None = DASHBOARD_AS_OF,
     hours: int = 24,
+    start: Instant | None = None,
     current_path: str | None = None,
 ) -> DataFrame:
-    """Dashboard time series of one metric, re-bucketed over a range (default: page views, hourly, 24 h)."""
-    start = None if end is None else to_utc(end) - dt.timedelta(hours=hours)
+    """Dashboard time series of one metric, re-bucketed over a range: from ``start``, or ``hours`` before the end."""
+    if start is None and end is not None:
+        start = to_utc(end) - dt.timedelta(hours=hours)
     return query.metrics_timeseries(_current(spark, root, current_path), metric, granularity, start, end, event_type, region)
 
 
@@ -390,10 +511,14 @@ def metrics_timeseries_weighted_job(
     root: str,
     metric: str = "avg_duration_ms",
     granularity: str = "1h",
+    event_type: str | None = None,
+    region: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
     current_path: str | None = None,
 ) -> DataFrame:
     """Time series of a mean metric weighted by event counts."""
-    return query.metrics_timeseries_weighted(_current(spark, root, current_path), metric, granularity)
+    return query.metrics_timeseries_weighted(_current(spark, root, current_path), metric, granularity, start, end, event_type, region)
 
 
 def metrics_top_n_job(
@@ -415,10 +540,12 @@ def metrics_lookup_job(
     root: str,
     event_type: str = "purchase",
     region: str = "us-east",
+    start: Instant | None = None,
+    end: Instant | None = None,
     current_path: str | None = None,
 ) -> DataFrame:
     """Stored current rows of one event type and region, without re-aggregation."""
-    rows = query.metrics_lookup(_current(spark, root, current_path), event_type, region, None, None)
+    rows = query.metrics_lookup(_current(spark, root, current_path), event_type, region, start, end)
     return rows.select(*[f.name for f in METRICS_SCHEMA.fields])
 
 
@@ -427,7 +554,7 @@ def current_stats_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-
     return snapshot.current_stats(_current(spark, root, current_path), as_of)
 
 
-def live_snapshot_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-28T18:40:00Z", current_path: str | None = None) -> DataFrame:
+def live_snapshot_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-27T18:40:00Z", current_path: str | None = None) -> DataFrame:
     """The live KPI snapshot at a moment, from current metrics."""
     return snapshot.live_snapshot(snapshot.current_stats(_current(spark, root, current_path), as_of), as_of)
 
@@ -499,6 +626,35 @@ def stream_event_metrics_15min_job(spark: SparkSession, root: str, batches: int
     return read_current(spark, tables, 15)
 
 
+def live_ingest_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Run the live ingest over the archive; report rows per output and the messages they account for."""
+    stream, work = _replay(spark, root, "live_ingest", batches)
+    tables = IngestTables(f"{work}/out")
+    run_ingest(stream, tables, available_now=True)
+    return ingest_report(spark, tables)
+
+
+def metrics_lookup_15min_job(
+    spark: SparkSession,
+    root: str,
+    event_type: str = "purchase",
+    region: str = "us-east",
+    start: Instant | None = None,
+    end: Instant | None = None,
+    tables: str | None = None,
+) -> DataFrame:
+    """Stored 15-minute rows of one event type and region, from the ingest job's folder ``tables``.
+
+    Without that folder, the archive is ingested first.
+    """
+    if tables is None:
+        stream, work = _replay(spark, root, "lookup_15min", 4)
+        tables = f"{work}/out"
+        run_ingest(stream, IngestTables(tables, widths=(15,)), available_now=True)
+    stored = store.read_table(spark, IngestTables(tables).current[15], with_partition=True)
+    return query.metrics_lookup(stored, event_type, region, start, end).select(*[f.name for f in METRICS_SCHEMA.fields])
+
+
 def stream_metrics_watermark_job(spark: SparkSession, root: str, batches: int = 4, watermark: str = "10 minutes") -> DataFrame:
     """The streaming metrics with an event-time watermark: late events dropped, state evicted."""
     stream, work = _replay(spark, root, "stream_watermark", batches)

@@ -83,8 +83,8 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, table: Table, dates: list[dt.date] | None = None) -> DataFrame:
-    """The table's rows in its declared schema, without the partition column.
+def read_table(spark: SparkSession, table: Table, dates: list[dt.date] | None = None, with_partition: bool = False) -> DataFrame:
+    """The table's rows in its declared schema; the partition column only if asked for.
 
     ``dates`` limits the read to those partitions; the others are not opened.
     """
@@ -92,7 +92,7 @@ def read_table(spark: SparkSession, table: Table, dates: list[dt.date] | None =
     df = read_folder(spark, table.path, StructType([*table.schema.fields, StructField(part, DateType())]))
     if dates is not None:
         df = df.filter(F.col(part).isin(dates) if dates else F.lit(False))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields], *[part] * with_partition)
 
 
 def partition_dates(spark: SparkSession, table: Table) -> list[str]:
