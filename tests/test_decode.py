@@ -12,10 +12,10 @@ def _reasons(spark, values):
     return [dead.get(i) for i in range(len(values))]
 
 
-def test_one_event_of_each_type_is_valid(spark):
-    m = messages(spark, [event("pageview"), event("purchase"), event("system_error")])
-    assert ingest.decode_events(m).count() == 3
-    assert ingest.dead_letters(m).count() == 0
+def test_an_event_needs_only_its_type_and_time(spark):
+    bare = [b'{"timestamp":"2026-02-28T23:59:59Z","event_type":"%s"}' % t for t in (b"system_error", b"purchase", b"pageview")]
+    rows = ingest.decode_events(messages(spark, bare)).select("event_type", "region", "user_id").collect()
+    assert sorted(map(tuple, rows)) == [(t, "unknown", None) for t in ("pageview", "purchase", "system_error")]
 
 
 def test_reject_reasons_in_order(spark):
@@ -30,7 +30,7 @@ def test_reject_reasons_in_order(spark):
         b'{"event_type": null, "timestamp": "2026-06-24T12:00:00Z"}',
         event("PageView"),
         event("pageview "),
-        event("unknown_type"),
+        event("refund"),
         event("pageview", ts="junk"),
         event("pageview", ts="2026"),
         event("pageview", ts="12:00:00"),
@@ -76,17 +76,12 @@ def test_mistyped_fields_become_null_and_row_is_kept(spark):
     assert rows[3]["error_code"] is None and rows[3]["region"] == "api-gateway"
 
 
-def test_region_rule(spark):
-    values = [
-        event("pageview", region="us-east"),
-        event("pageview"),
-        event("purchase", region="eu-west"),
-        event("system_error", service="auth-svc"),
-        event("system_error", service=None, region="us-west"),
-        event("purchase", region=" US-EAST "),
-    ]
+def test_errors_take_their_service_as_region(spark):
+    # Every event carries both fields, so only the rule decides which one counts.
+    both = {"region": "Mars", "service": "billing"}
+    values = [event(t, **both) for t in ("pageview", "purchase", "system_error")] + [event("purchase", region=None, service="billing")]
     rows = {r["offset"]: r["region"] for r in ingest.decode_events(messages(spark, values)).collect()}
-    assert [rows[i] for i in range(6)] == ["us-east", "unknown", "eu-west", "auth-svc", "unknown", " US-EAST "]
+    assert rows == {0: "Mars", 1: "Mars", 2: "billing", 3: "unknown"}
 
 
 def test_archive_copies_count_once(spark):

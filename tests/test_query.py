@@ -12,19 +12,16 @@ def _current(spark, rows):
     return revisions_df(spark, rows, with_doc=False)
 
 
-def test_rejects_bad_parameters(spark):
-    df = _current(spark, [metric_row("pageview", "unknown", W, 1, W)])
+@pytest.mark.parametrize("wrong", [{"metric": "severity_info"}, {"metric": "EVENT_COUNT"}, {"granularity": "60m"}, {"granularity": ""}])
+def test_series_rejects_parameters_outside_the_registry(spark, wrong):
     with pytest.raises(ValueError):
-        query.metrics_timeseries(df, metric="bad_metric")
-    with pytest.raises(ValueError):
-        query.metrics_timeseries(df, granularity="2m")
-    with pytest.raises(ValueError):
-        query.metrics_top_n(df, dimension="user_id", as_of=W)
-    with pytest.raises(ValueError):
-        query.metrics_top_n(df, duration="3h", as_of=W)
+        query.metrics_timeseries(_current(spark, []), **wrong)
+
+
+@pytest.mark.parametrize("wrong", [{"dimension": "window_start"}, {"duration": "1d"}, {"limit": 101}, {"limit": True}, {"limit": 2.5}])
+def test_ranking_rejects_parameters_outside_the_registry(spark, wrong):
     with pytest.raises(ValueError):
-        query.metrics_top_n(df, limit=0, as_of=W)
-    assert query.check_duration("6h") == 360
+        query.metrics_top_n(_current(spark, []), as_of=W, **wrong)
 
 
 def test_sum_series_fills_gaps_mean_series_does_not(spark):

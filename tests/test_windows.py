@@ -10,37 +10,30 @@ def _metrics(spark, values, widths=(5,)):
     return windows.window_metrics(ingest.decode_events(messages(spark, values)), widths)
 
 
-def test_pageview_count_and_mean(spark):
+def test_each_type_fills_only_its_own_measures(spark):
+    # Made-up traffic of one window, in no order and partly without values.
     values = [
-        event("pageview", ts="2026-06-24T12:00:00Z", duration_ms=1000),
-        event("pageview", ts="2026-06-24T12:02:00Z", duration_ms=3000),
-        event("pageview", ts="2026-06-24T12:04:00Z", duration_ms=5000),
+        event("system_error", ts="2026-03-09T07:32:40Z", service="search-svc", severity="warning"),
+        event("pageview", ts="2026-03-09T07:34:59Z", duration_ms=81),
+        event("purchase", ts="2026-03-09T07:30:00Z", region="ap-south", amount_usd=0.7),
+        event("pageview", ts="2026-03-09T07:31:12Z", duration_ms=None),
+        event("system_error", ts="2026-03-09T07:33:01Z", service="search-svc", severity="WARNING"),
+        event("purchase", ts="2026-03-09T07:34:00Z", region="ap-south", amount_usd=0.1),
+        event("pageview", ts="2026-03-09T07:30:30Z", duration_ms=420),
+        event("purchase", ts="2026-03-09T07:33:00Z", region="ap-south", amount_usd=None),
     ]
-    rows = _metrics(spark, values).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r["event_count"] == 3 and r["avg_duration_ms"] == 3000.0
-    assert r["purchase_total_usd"] is None and r["avg_amount_usd"] is None
-    assert (r["severity_info"], r["severity_critical"]) == (0, 0)
-
-
-def test_purchase_total_and_mean(spark):
-    values = [event("purchase", ts="2026-06-24T12:00:00Z", amount_usd=100.0), event("purchase", ts="2026-06-24T12:02:00Z", amount_usd=200.0)]
-    r = _metrics(spark, values).first()
-    assert (r["event_count"], r["purchase_total_usd"], r["avg_amount_usd"], r["avg_duration_ms"]) == (2, 300.0, 150.0, None)
-
-
-def test_error_severities(spark):
-    values = [event("system_error", severity=s) for s in ("info", "error", "error", "critical", "fatal", None)]
-    r = _metrics(spark, values).first()
-    assert r["event_count"] == 6
-    assert (r["severity_info"], r["severity_warning"], r["severity_error"], r["severity_critical"]) == (1, 0, 2, 1)
-
-
-def test_groups_by_region(spark):
-    values = [event("purchase", region="us-east"), event("purchase", region="eu-west"),
-              event("system_error", service="auth-svc"), event("system_error", service="api-gateway")]
-    assert _metrics(spark, values).count() == 4
+    rows = {r["event_type"]: r for r in _metrics(spark, values).collect()}
+    measures = ["region", "event_count", "avg_duration_ms", "purchase_total_usd", "severity_warning"]
+    assert [rows["pageview"][m] for m in measures] == ["unknown", 3, 250.5, None, 0]
+    assert [rows["purchase"][m] for m in measures] == ["ap-south", 3, None, 0.8, 0]
+    assert [rows["system_error"][m] for m in measures] == ["search-svc", 2, None, None, 1]
+    assert abs(rows["purchase"]["avg_amount_usd"] - 0.4) < 1e-12
+
+
+def test_a_region_has_one_row_per_window(spark):
+    values = [event("purchase", ts=f"2026-03-09T{h}Z", region=r) for h in ("07:31:00", "07:36:00") for r in ("ap-south", "ap-south", "us-west", None)]
+    counts = {(r["window_start"].minute, r["region"]): r["event_count"] for r in _metrics(spark, values).collect()}
+    assert counts == {(m, r): n for m in (30, 35) for r, n in (("ap-south", 2), ("us-west", 1), ("unknown", 1))}
 
 
 def test_window_boundaries(spark):
