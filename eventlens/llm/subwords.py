@@ -2,7 +2,9 @@
 
 Words are segmented by an agenda of candidate merges, best first. A keyed hash skips
 some of them, so one word gets several segmentations, all of which decode to the
-same text. The vocabulary is read from a SentencePiece model file and never trained.
+same text. The agendas of thousands of words are rows of one array and advance
+together, one merge a step. The vocabulary is read from a SentencePiece model file
+and never trained.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,54 @@ from eventlens.llm.arrays import column, mixed, result_type, steps
 SPACE = "▁"
 _UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 _KEPT = 600_000
+#: Longest word, in characters, whose agenda is a row of the shared array, and rows of that array.
+_ROW_CHARS, _ROWS = 40, 4096
+
+
+class Joins:
+    """Every pair of pieces that joins into a third, as sorted arrays; ``none`` stands for no piece."""
+
+    def __init__(self, pieces: dict[str, tuple[float, int]], none: int) -> None:
+        self.none, self.symbols = none, np.full(0x110000, none, np.int64)
+        found = []
+        for text, (rank, whole) in pieces.items():
+            if len(text) == 1:
+                self.symbols[ord(text)] = whole
+            for cut in range(1, len(text)):
+                if (a := pieces.get(text[:cut])) and (b := pieces.get(text[cut:])):
+                    found.append((a[1] * (none + 1) + b[1], whole, len(text), rank))
+        found.append(((none + 1) ** 2, none, 0, np.inf))
+        pairs, wholes, sizes, ranks = zip(*sorted(found), strict=True)
+        self.pairs, self.wholes, self.sizes, self.ranks = np.array(pairs), np.array(wholes), np.array(sizes, np.uint64), np.array(ranks, float)
+
+    def join(self, a: np.ndarray, b: np.ndarray, place: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each merge, infinite where there is none or the hash skips it, and the piece it makes."""
+        wanted = a * (self.none + 1) + b
+        at = np.searchsorted(self.pairs, wanted)
+        drawn = (key + place.astype(np.uint64) * np.uint64(0x9E3779B9) + self.sizes[at] * np.uint64(0x85EBCA6B)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        good = (self.pairs[at] == wanted) & (drawn >> np.uint64(24) & np.uint64(0xFFFFFFFF) >= np.uint64(dropout * 2**32))
+        return np.where(good, self.ranks[at], np.inf), self.wholes[at]
+
+    def merge(self, parts: np.ndarray, key: np.ndarray, dropout: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and their final pieces, as they are done. Each step makes the best merge of every row, the leftmost of equal ones."""
+        own, place = np.arange(len(parts)), np.tile(np.arange(parts.shape[1]), (len(parts), 1))
+        rank, whole = self.join(parts[:, :-1], parts[:, 1:], place[:, :-1], key[:, None], dropout)
+        while parts.shape[1] > 1 and len(own):
+            on = rank.min(axis=1) < np.inf
+            if not on.all():
+                yield own[~on], parts[~on]
+                own, key, parts, place, rank, whole = (x[on] for x in (own, key, parts, place, rank, whole))
+            row, best = np.arange(len(own)), rank.argmin(axis=1)
+            parts[row, best] = whole[row, best]
+            left, gone = np.ones(parts.shape, bool), np.ones(rank.shape, bool)
+            left[row, best + 1] = gone[row, best] = False
+            parts, place = (x[left].reshape(len(own), parts.shape[1] - 1) for x in (parts, place))
+            rank, whole = (x[gone].reshape(len(own), rank.shape[1] - 1) for x in (rank, whole))
+            for side in (best - 1, best):
+                there = (side >= 0) & (side < rank.shape[1])
+                r, c = row[there], side[there]
+                rank[r, c], whole[r, c] = self.join(parts[r, c], parts[r, c + 1], place[r, c], key[r], dropout)
+        yield own, parts
 
 
 class Vocabulary:
@@ -42,6 +94,7 @@ class Vocabulary:
             else:
                 self.pieces[piece.replace(SPACE, " ")] = (-sp.get_score(i), i)
                 self.text.append(piece.replace(SPACE, " ").encode())
+        self._joins = Joins(self.pieces, len(self.text))
 
     def segment(self, unit: str, key: int, dropout: float) -> list[int]:
         """Ids of one word; ``key`` chooses which merges are skipped."""
@@ -73,6 +126,26 @@ class Vocabulary:
                 out += [found[1]] if found else [self.bytes[b] for b in part.encode()]
         return out
 
+    def segment_all(self, units: list[str], keys: np.ndarray, dropout: float) -> list[list[int]]:
+        """What ``segment`` gives for each word. Very long words and those with characters outside the vocabulary go through it."""
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        starts = np.cumsum(sizes) - sizes
+        symbols = self._joins.symbols[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+        alone = (sizes > _ROW_CHARS) | (np.maximum.reduceat(symbols, starts) == self._joins.none if units else False)
+        out: list[list[int]] = [[]] * len(units)
+        for i in np.flatnonzero(alone).tolist():
+            out[i] = self.segment(units[i], int(keys[i]), dropout)
+        order = np.argsort(sizes, kind="stable")
+        order = order[~alone[order]]
+        for at in range(0, len(order), _ROWS):
+            own = order[at : at + _ROWS]
+            place = np.arange(sizes[own[-1]])
+            parts = np.where(place < sizes[own, None], symbols[np.minimum(starts[own, None] + place, len(symbols) - 1)], self._joins.none)
+            for rows, merged in self._joins.merge(parts, keys[own].astype(np.uint64), dropout):
+                for i, ids, n in zip(own[rows].tolist(), merged.tolist(), (merged != self._joins.none).sum(axis=1).tolist(), strict=True):
+                    out[i] = ids[:n]
+        return out
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The exact texts, without the space put before each."""
         sizes, blob = np.array([len(t) for t in self.text]), np.frombuffer(b"".join(self.text), np.uint8)
@@ -85,8 +158,16 @@ class Vocabulary:
         return pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(breaks - np.arange(len(breaks))), pa.py_buffer(data[kept]))
 
 
-#: Segmentations that this Python process has made, by settings and variant.
-_known: dict[tuple, list[dict[str, list[int]]]] = {}
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """One vocabulary for all tasks of a Python process."""
+    return Vocabulary(model)
+
+
+@lru_cache(maxsize=1)
+def _known(model: bytes, dropout: float, seed: int, variants: int) -> list[dict[str, list[int]]]:
+    """Segmentations that this Python process has made, by variant."""
+    return [{} for _ in range(variants)]
 
 
 def read_model(path: str) -> bytes:
@@ -105,25 +186,20 @@ def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: i
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        settings = (xxhash.xxh64_intdigest(shared.value), dropout, seed, variants)
-        if settings not in _known:
-            _known.clear()
-            _known[settings] = [{} for _ in range(variants)]
-        known = _known[settings]
+        vocabulary, known = _vocabulary(shared.value), _known(shared.value, dropout, seed, variants)
         for batch in steps(batches):
+            units = [_UNIT.findall(" " + (text or "")) for text in column(batch, "text").to_pylist()]
+            turns = [mixed(np.arange(len(own), dtype=np.uint64) ^ np.uint64(key & (2**64 - 1))) % np.uint64(variants) for own, key in zip(units, column(batch, "key").to_pylist(), strict=True)]
+            for turn, made in enumerate(known):
+                if len(made) >= _KEPT:
+                    made.clear()
+                new = list({u for own, at in zip(units, turns, strict=True) for u in compress(own, (at == turn).tolist())}.difference(made))
+                keys = np.array([xxhash.xxh32_intdigest(u.encode(), (seed * variants + turn) & 0xFFFFFFFF) for u in new], np.uint64)
+                made.update(zip(new, vocabulary.segment_all(new, keys, dropout), strict=True))
             ids, ends = [], [0]
-            for key, text in zip(column(batch, "key").to_pylist(), column(batch, "text").to_pylist(), strict=True):
-                units = _UNIT.findall(" " + (text or ""))
-                turns = (mixed(np.arange(len(units), dtype=np.uint64) ^ np.uint64(key & (2**64 - 1))) % np.uint64(variants)).tolist()
-                for unit, turn in zip(units, turns, strict=True):
-                    found = known[turn].get(unit)
-                    if found is None:
-                        found = vocabulary.segment(unit, xxhash.xxh32_intdigest(unit.encode(), (seed * variants + turn) & 0xFFFFFFFF), dropout)
-                        if len(known[turn]) >= _KEPT:
-                            known[turn].clear()
-                        known[turn][unit] = found
-                    ids += found
+            for own, at in zip(units, turns, strict=True):
+                for unit, turn in zip(own, at.tolist(), strict=True):
+                    ids += known[turn][unit]
                 ends.append(len(ids))
             yield pa.RecordBatch.from_arrays([column(batch, "id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))], ["id", "ids"])
 
@@ -136,7 +212,7 @@ def decode_subwords(encoded: DataFrame, model: bytes, id_column: str = "doc_id")
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = _vocabulary(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
