@@ -27,7 +27,7 @@ from eventlens.llm.arrays import column, mixed, result_type, steps
 
 SPACE = "▁"
 _UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-_KEPT = 600_000
+_KEPT = 400_000
 #: Longest word, in characters, whose agenda is a row of the shared array, and rows of that array.
 _ROW_CHARS, _ROWS = 40, 4096
 
@@ -126,15 +126,15 @@ class Vocabulary:
                 out += [found[1]] if found else [self.bytes[b] for b in part.encode()]
         return out
 
-    def segment_all(self, units: list[str], keys: np.ndarray, dropout: float) -> list[list[int]]:
-        """What ``segment`` gives for each word. Very long words and those with characters outside the vocabulary go through it."""
+    def segment_all(self, units: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+        """What ``segment`` gives for each word, as 32-bit integers. Very long words and those with characters outside the vocabulary go through it."""
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         starts = np.cumsum(sizes) - sizes
         symbols = self._joins.symbols[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
         alone = (sizes > _ROW_CHARS) | (np.maximum.reduceat(symbols, starts) == self._joins.none if units else False)
-        out: list[list[int]] = [[]] * len(units)
+        out = [b""] * len(units)
         for i in np.flatnonzero(alone).tolist():
-            out[i] = self.segment(units[i], int(keys[i]), dropout)
+            out[i] = np.array(self.segment(units[i], int(keys[i]), dropout), np.int32).tobytes()
         order = np.argsort(sizes, kind="stable")
         order = order[~alone[order]]
         for at in range(0, len(order), _ROWS):
@@ -142,8 +142,9 @@ class Vocabulary:
             place = np.arange(sizes[own[-1]])
             parts = np.where(place < sizes[own, None], symbols[np.minimum(starts[own, None] + place, len(symbols) - 1)], self._joins.none)
             for rows, merged in self._joins.merge(parts, keys[own].astype(np.uint64), dropout):
-                for i, ids, n in zip(own[rows].tolist(), merged.tolist(), (merged != self._joins.none).sum(axis=1).tolist(), strict=True):
-                    out[i] = ids[:n]
+                ids, firsts = merged.astype(np.int32).tobytes(), range(0, 4 * merged.size, 4 * merged.shape[1])
+                for i, first, n in zip(own[rows].tolist(), firsts, (merged != self._joins.none).sum(axis=1).tolist(), strict=True):
+                    out[i] = ids[first : first + 4 * n]
         return out
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -165,8 +166,8 @@ def _vocabulary(model: bytes) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _known(model: bytes, dropout: float, seed: int, variants: int) -> list[dict[str, list[int]]]:
-    """Segmentations that this Python process has made, by variant."""
+def _known(model: bytes, dropout: float, seed: int, variants: int) -> list[dict[str, bytes]]:
+    """Segmentations that this Python process has made, by variant, as 32-bit integers."""
     return [{} for _ in range(variants)]
 
 
@@ -196,12 +197,12 @@ def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: i
                 new = list({u for own, at in zip(units, turns, strict=True) for u in compress(own, (at == turn).tolist())}.difference(made))
                 keys = np.array([xxhash.xxh32_intdigest(u.encode(), (seed * variants + turn) & 0xFFFFFFFF) for u in new], np.uint64)
                 made.update(zip(new, vocabulary.segment_all(new, keys, dropout), strict=True))
-            ids, ends = [], [0]
+            ids, ends = bytearray(), [0]
             for own, at in zip(units, turns, strict=True):
                 for unit, turn in zip(own, at.tolist(), strict=True):
                     ids += known[turn][unit]
-                ends.append(len(ids))
-            yield pa.RecordBatch.from_arrays([column(batch, "id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))], ["id", "ids"])
+                ends.append(len(ids) // 4)
+            yield pa.RecordBatch.from_arrays([column(batch, "id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))], ["id", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.lit(seed), id_column).alias("key"), "text")
     return rows.mapInArrow(encode, result_type(docs, id_column, "ids array<int>")).withColumnRenamed("id", id_column)

@@ -15,7 +15,7 @@ from eventlens.llm.packing import pack_documents
 from eventlens.llm.quality import POLICIES, ablations, passes, quality_ledger
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.simhash import simhash_components
-from eventlens.llm.subwords import decode_subwords, encode_subwords
+from eventlens.llm.subwords import Vocabulary, decode_subwords, encode_subwords
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -139,6 +139,16 @@ def test_subwords_decode_to_the_exact_text(documents, model):
         assert by_id[row.doc_id] == known.encode(row.text)
 
 
+def test_words_segmented_together_equal_words_segmented_alone(model):
+    vocabulary = Vocabulary(model)
+    words = [" internationalisation", " a", "b", "\n", "    ", " été", " 漢字", " 🦆x", " " + "aaab" * 40, " the", "ooooooo", " ...!?"]
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(77)
+    for dropout in (0, 0.1, 0.6, 1):
+        together = [np.frombuffer(ids, np.int32).tolist() for ids in vocabulary.segment_all(words, keys, dropout)]
+        assert together == [vocabulary.segment(word, int(key), dropout) for word, key in zip(words, keys, strict=True)]
+    assert vocabulary.segment_all([], keys[:0], 0.1) == []
+
+
 def test_lattice_sums_over_all_segmentations(model):
     pieces = lattice._vocabulary_pieces(model)
     weight = dict(zip(pieces.hashes.tolist(), pieces.logs.tolist(), strict=True))
