@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def nearest_neighbours(
     vectors: DataFrame, is_query: str, k: int = 20, trees: int = 4, leaf_rows: int = 256, search_share: float = 0.3,
-    sample_rows: int = 50_000, id_column: str = "vec_id", vector_column: str = "embedding",
+    sample_rows: int = 50_000, shelf_rows: int = 16_384, id_column: str = "vec_id", vector_column: str = "embedding",
 ) -> DataFrame:
     """``query_id, rank, id_column, score``: the ``k`` rows found nearest to every row for which ``is_query`` (SQL over ``id``) holds.
 
@@ -120,7 +121,10 @@ def nearest_neighbours(
     clustered ones need far less. The forest is fitted on at most about
     ``sample_rows`` vectors, then every vector is indexed. Equal vectors are indexed
     once and stand for their ``k + 1`` smallest ids, the only ones that can be in a
-    result. Ties go to the smaller id. See ``usable`` for rows that take no part.
+    result. Ties go to the smaller id. Neighbouring leaves share a shelf of about
+    ``shelf_rows`` vectors, so a query is sent to a shelf once and gets one ranked list
+    from it, however many of its leaves it visits; larger leaves are dealt out to
+    several shelves. See ``usable`` for rows that take no part.
     """
     spark = vectors.sparkSession
     rows = saved(usable(vectors, id_column, vector_column), "vectors")
@@ -135,12 +139,10 @@ def nearest_neighbours(
     visits = max(trees, math.ceil(search_share * trees * 2**depth))
 
     searched = index.join(asked.select("own").distinct(), "own", "left_semi")
-    parts = max(1, math.ceil(searched.count() * search_share / 4096))
-    cell = "leaf long, part int, own long, vector array<double>"
-
-    def batch_of(leaf: np.ndarray, part: np.ndarray, own: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        cells = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
-        return pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(part, pa.int32()), pa.array(own), cells], ["leaf", "part", "own", "vector"])
+    parts = max(1, math.ceil(searched.count() / shelf_rows))
+    bundle = 2 ** max(0, min(depth, int(math.log2(shelf_rows * 2**depth / max(size, 1)))))
+    slices = max(1, math.ceil(size / 2**depth / shelf_rows))
+    cell = "shelf long, part int, own long, vector array<double>"
 
     def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -148,30 +150,51 @@ def nearest_neighbours(
                 piece = batch.slice(at, 2048)
                 yield column(piece, "own").to_numpy(), _matrix(column(piece, "vector"))
 
+    def cells(shelf: np.ndarray, part: np.ndarray, own: np.ndarray, values: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
+        vector = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
+        return pa.RecordBatch.from_pydict({"shelf": shelf, "part": pa.array(part, pa.int32()), "own": own, "vector": vector, **more})
+
     def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, values in in_steps(batches):
             for leaves in _leaves_of(forest.value, values):
                 for part in range(parts):
-                    yield batch_of(leaves, np.full(len(own), part), own, values)
+                    yield cells((leaves + 1) // bundle * slices + own % slices, np.full(len(own), part), own, values, leaf=pa.array(leaves))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, values in in_steps(batches):
             for at in range(0, len(own), 128):
-                reached = list(_search(forest.value, values[at : at + 128], visits))
-                row = at + np.repeat(np.arange(len(reached)), [len(r) for r in reached])
-                yield batch_of(np.concatenate(reached).astype(np.int64), own[row] % parts, own[row], values[row])
+                reached = [np.sort(r) for r in _search(forest.value, values[at : at + 128], visits)]
+                leaves, row = np.concatenate(reached), at + np.repeat(np.arange(len(reached)), [len(r) for r in reached])
+                shelf = (leaves + 1) // bundle
+                first = np.flatnonzero(np.append(True, (shelf[1:] != shelf[:-1]) | (row[1:] != row[:-1])))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(leaves)), pa.int32()), pa.array(leaves))
+                for part in range(slices):
+                    yield cells(shelf[first] * slices + part, own[row[first]] % parts, own[row[first]], values[row[first]], leaves=lists)
 
     def rank(held: pa.Table, asking: pa.Table) -> pa.Table:
-        out = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        """The best ``k + 1`` vectors of the shelf for each query, and those that tie with the last of them."""
+        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        least = np.full((len(asking), k + 1), -np.inf)
         if len(held) and len(asking):
-            scores = _matrix(asking["vector"]) @ _matrix(held["vector"]).T
-            least = np.partition(scores, -(k + 1), axis=1)[:, -(k + 1), None] if scores.shape[1] > k else -np.inf
-            a, b = np.nonzero(scores >= least)
-            out = [asking["own"].to_numpy()[a], held["own"].to_numpy()[b], scores[a, b]]
-        return pa.table(dict(zip(("asking", "own", "score"), out, strict=True)))
-
-    shelved = index.select("own", "vector").mapInArrow(shelve, cell).groupBy("leaf", "part")
-    found = shelved.cogroup(searched.select("own", "vector").mapInArrow(ask, cell).groupBy("leaf", "part")).applyInArrow(rank, "asking long, own long, score double")
+            held, lists = held.sort_by("leaf"), asking["leaves"].combine_chunks()
+            stored, vectors, queries = held["leaf"].to_numpy(), _matrix(held["vector"]), _matrix(asking["vector"])
+            leaves, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(asking)), pc.list_value_length(lists).to_numpy())
+            order = np.argsort(leaves, kind="stable")
+            for leaf in np.unique(stored):
+                own = row[order[np.searchsorted(leaves, leaf, "left", order) : np.searchsorted(leaves, leaf, "right", order)]]
+                first, last = np.searchsorted(stored, [leaf, leaf + 1])
+                for at in range(0, len(own), 1024):
+                    some = own[at : at + 1024]
+                    scores = queries[some] @ vectors[first:last].T
+                    least[some] = np.partition(np.column_stack([least[some], scores]), -(k + 1), axis=1)[:, -(k + 1) :]
+                    a, b = np.nonzero(scores >= least[some, 0, None])
+                    hits.append((some[a], first + b, scores[a, b]))
+        a, b, scores = (np.concatenate(x) for x in zip(*hits, strict=True))
+        good = scores >= least[a, 0] if len(a) else np.zeros(0, bool)
+        return pa.table({"asking": asking["own"].to_numpy()[a[good]], "own": held["own"].to_numpy()[b[good]], "score": scores[good]})
+
+    shelved = index.select("own", "vector").mapInArrow(shelve, f"{cell}, leaf long").groupBy("shelf", "part")
+    found = shelved.cogroup(searched.select("own", "vector").mapInArrow(ask, f"{cell}, leaves array<long>").groupBy("shelf", "part")).applyInArrow(rank, "asking long, own long, score double")
     best = Window.partitionBy("asking").orderBy(F.desc("score"), "own")
     near = found.groupBy("asking", "own").agg(F.max("score").alias("score")).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
     near = near.join(index.select("own", "ids"), "own").select("asking", "score", F.explode("ids").alias("id"))
