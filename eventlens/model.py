@@ -123,6 +123,17 @@ METRIC_COLUMNS = tuple(f.name for f in METRICS_SCHEMA.fields)
 
 REVISION_SCHEMA = StructType([StructField("doc_id", StringType())] + list(METRICS_SCHEMA.fields))
 
+TEXT_INDEX_SCHEMA = StructType(
+    [
+        StructField("term", StringType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("event_ts", TimestampType()),
+        StructField("occurrences", LongType()),
+    ]
+)
+
 SESSION_SCHEMA = StructType(
     [
         StructField("user_id", StringType()),

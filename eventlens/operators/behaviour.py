@@ -203,6 +203,17 @@ def search_events(
     return out.orderBy(*order).limit(n)
 
 
+def event_text_index(events: DataFrame) -> DataFrame:
+    """One row per event and distinct term of its message and page, with the number of times it stands there.
+
+    Terms are the tokens that ``search_events`` compares, so an event has a row for
+    every term of a query exactly when the search finds it.
+    """
+    tokens = F.filter(F.concat(_tokens("message"), _tokens("page")), lambda t: t != "")
+    key = ["topic", "partition", "offset", "event_ts"]
+    return events.select(*key, F.explode(tokens).alias("term")).groupBy("term", *key).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def user_summary(events: DataFrame) -> DataFrame:
     """Per user: first and last seen, page views, purchases, sessions and spend."""
     et = F.col("event_type")

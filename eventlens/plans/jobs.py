@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from eventlens.functions.timeutil import Instant, date_lit, to_utc, ts_lit
-from eventlens.model import DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA
+from eventlens.model import DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, TEXT_INDEX_SCHEMA
 from eventlens.operators import behaviour, ingest, monitoring, query, revisions, snapshot, windows
 from eventlens.session import new_work_dir
 from eventlens.sources import store
@@ -285,6 +285,14 @@ def search_events_job(
     return behaviour.search_events(events, query_text, n, event_type, start, end)
 
 
+def event_text_index_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
+    """Full-text index of the events, stored in one segment per event date."""
+    events = _events(spark, root, ["event_ts", "message", "page"] if events_path is None else ["topic", "partition", "offset", "event_ts", "message", "page"], events_path)
+    table = store.new_table(spark, "text_index", "event_date", TEXT_INDEX_SCHEMA)
+    store.write_partitioned(behaviour.event_text_index(events), table, "event_ts")
+    return store.read_table(spark, table, with_partition=True).select("event_date", *TEXT_INDEX_SCHEMA.names)
+
+
 def reconstruct_sessions_job(spark: SparkSession, root: str, gap_minutes: float = 30, events_path: str | None = None) -> DataFrame:
     """Visits of each user, told apart by ``gap_minutes`` without activity instead of by session id."""
     events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "amount_usd"], events_path)

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from eventlens.operators import behaviour, ingest
 from helpers import event, messages
 
@@ -79,3 +81,19 @@ def test_error_bursts_threshold(spark):
     values += [event("system_error", ts="2026-06-24T12:01:00Z", service="auth-svc")]
     rows = monitoring.error_bursts(_events(spark, values)).collect()
     assert [(r["service"], r["errors"], r["critical"]) for r in rows] == [("api-gateway", 5, 2)]
+
+
+def test_text_index_finds_what_the_search_finds(spark):
+    # Made-up messages: repeated terms, mixed case, odd white space and no text at all.
+    rows = [("Disk FULL disk\tfull", "/a"), ("disk ok", None), (None, "/A  /a"), (None, None), (" \n", ""), ("Été  full", "disk")]
+    events = spark.createDataFrame(
+        [("t", 0, i, dt.datetime(2026, 5, 1, i), "pageview", page, message) for i, (message, page) in enumerate(rows)],
+        "topic string, partition int, offset long, event_ts timestamp, event_type string, page string, message string",
+    )
+    index = {(r.offset, r.term): r.occurrences for r in behaviour.event_text_index(events).collect()}
+    assert index == {
+        (0, "disk"): 2, (0, "full"): 2, (0, "/a"): 1, (1, "disk"): 1, (1, "ok"): 1, (2, "/a"): 2, (5, "été"): 1, (5, "full"): 1, (5, "disk"): 1,
+    }
+    for query in ("DISK full", "/a", "été", "absent"):
+        terms = behaviour.search_terms(query)
+        assert {r.offset for r in behaviour.search_events(events, query).collect()} == {i for i in range(len(rows)) if all((i, t) in index for t in terms)}
