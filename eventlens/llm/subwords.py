@@ -1,9 +1,11 @@
 """Subword encoding with seeded merge dropout, and decoding, over an existing byte-fallback BPE vocabulary.
 
 Words are segmented by an agenda of candidate merges, best first. A keyed hash skips
-some of them, so one word gets several segmentations, all of which decode to the
-same text. The agendas of thousands of words are rows of one array and advance
-together, one merge a step. The vocabulary is read from a SentencePiece model file
+some of them, anew at every place where a word stands, so one word gets many
+segmentations, all of which decode to the same text. A place where the hash skips no
+merge of the plain segmentation has that one, which is kept for each word. The agendas
+of thousands of other words are rows of one array and advance together, one merge a
+step. The vocabulary is read from a SentencePiece model file
 and never trained.
 """
 
@@ -13,13 +15,12 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ _UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 _KEPT = 400_000
 #: Longest word, in characters, whose agenda is a row of the shared array, and rows of that array.
 _ROW_CHARS, _ROWS = 40, 4096
+#: Bytes of text in one step of encoding, which takes about 100 bytes of memory for each.
+_STEP = 1 << 20
+#: Factors of a merge's place and size, and of the hash that decides on it.
+_PLACE, _SIZE, _MIX = 0x9E3779B9, 0x85EBCA6B, 0xC2B2AE3D27D4EB4F
+
+
+def _skipped(drawn: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the hash skips each merge, given the sum of its word's key and its ``_PLACE`` and ``_SIZE`` terms."""
+    drawn = drawn * np.uint64(_MIX)
+    return (drawn ^ drawn >> np.uint64(32)) * np.uint64(_MIX) >> np.uint64(32) < np.uint64(dropout * 2**32)
 
 
 class Joins:
@@ -47,17 +58,23 @@ class Joins:
         found.append(((none + 1) ** 2, none, 0, np.inf))
         pairs, wholes, sizes, ranks = zip(*sorted(found), strict=True)
         self.pairs, self.wholes, self.sizes, self.ranks = np.array(pairs), np.array(wholes), np.array(sizes, np.uint64), np.array(ranks, float)
+        self.lengths = np.zeros(none + 1, np.uint64)
+        self.lengths[self.wholes] = self.sizes
 
     def join(self, a: np.ndarray, b: np.ndarray, place: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each merge, infinite where there is none or the hash skips it, and the piece it makes."""
         wanted = a * (self.none + 1) + b
         at = np.searchsorted(self.pairs, wanted)
-        drawn = (key + place.astype(np.uint64) * np.uint64(0x9E3779B9) + self.sizes[at] * np.uint64(0x85EBCA6B)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        good = (self.pairs[at] == wanted) & (drawn >> np.uint64(24) & np.uint64(0xFFFFFFFF) >= np.uint64(dropout * 2**32))
+        good = self.pairs[at] == wanted
+        if dropout:
+            good &= ~_skipped(key + place.astype(np.uint64) * np.uint64(_PLACE) + self.sizes[at] * np.uint64(_SIZE), dropout)
         return np.where(good, self.ranks[at], np.inf), self.wholes[at]
 
-    def merge(self, parts: np.ndarray, key: np.ndarray, dropout: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their final pieces, as they are done. Each step makes the best merge of every row, the leftmost of equal ones."""
+    def merge(self, parts: np.ndarray, key: np.ndarray, dropout: float, made: list[tuple[np.ndarray, np.ndarray]] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and their final pieces, as they are done. Each step makes the best merge of every row, the leftmost of equal ones.
+
+        ``made`` gets the rows of each step and the terms of their merges.
+        """
         own, place = np.arange(len(parts)), np.tile(np.arange(parts.shape[1]), (len(parts), 1))
         rank, whole = self.join(parts[:, :-1], parts[:, 1:], place[:, :-1], key[:, None], dropout)
         while parts.shape[1] > 1 and len(own):
@@ -67,6 +84,8 @@ class Joins:
                 own, key, parts, place, rank, whole = (x[on] for x in (own, key, parts, place, rank, whole))
             row, best = np.arange(len(own)), rank.argmin(axis=1)
             parts[row, best] = whole[row, best]
+            if made is not None:
+                made.append((own, place[row, best].astype(np.uint64) * np.uint64(_PLACE) + self.lengths[whole[row, best]] * np.uint64(_SIZE)))
             left, gone = np.ones(parts.shape, bool), np.ones(rank.shape, bool)
             left[row, best + 1] = gone[row, best] = False
             parts, place = (x[left].reshape(len(own), parts.shape[1] - 1) for x in (parts, place))
@@ -96,8 +115,8 @@ class Vocabulary:
                 self.text.append(piece.replace(SPACE, " ").encode())
         self._joins = Joins(self.pieces, len(self.text))
 
-    def segment(self, unit: str, key: int, dropout: float) -> list[int]:
-        """Ids of one word; ``key`` chooses which merges are skipped."""
+    def segment(self, unit: str, key: int, dropout: float, made: list[int] | None = None) -> list[int]:
+        """Ids of one word; ``key`` chooses which merges are skipped, and ``made`` gets the terms of the others."""
         find, parts, n = self.pieces.get, list(unit), len(unit)
         right, left = list(range(1, n + 1)), list(range(-1, n - 1))
         limit, key = int(dropout * 2**32), key & 0xFFFFFFFF
@@ -107,8 +126,12 @@ class Vocabulary:
             _, a, b, size = heapq.heappop(agenda)
             if right[a] != b or len(parts[a]) + len(parts[b]) != size or not parts[a]:
                 continue  # one side has changed since
-            if (key + a * 0x9E3779B9 + size * 0x85EBCA6B) * 0xC2B2AE3D27D4EB4F >> 24 & 0xFFFFFFFF < limit:
+            term = a * _PLACE + size * _SIZE
+            drawn = (key + term) * _MIX & (2**64 - 1)
+            if ((drawn ^ drawn >> 32) * _MIX & (2**64 - 1)) >> 32 < limit:
                 continue
+            if made is not None:
+                made.append(term)
             whole = parts[a] = parts[a] + parts[b]
             parts[b] = ""
             after = right[a] = right[b]
@@ -126,25 +149,57 @@ class Vocabulary:
                 out += [found[1]] if found else [self.bytes[b] for b in part.encode()]
         return out
 
-    def segment_all(self, units: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
-        """What ``segment`` gives for each word, as 32-bit integers. Very long words and those with characters outside the vocabulary go through it."""
+    def segment_all(self, units: list[str], keys: np.ndarray, dropout: float, made: list[bytes] | None = None) -> list[bytes]:
+        """What ``segment`` gives for each word, as 32-bit integers. Very long words and those with characters outside the vocabulary go through it.
+
+        ``made`` gets the terms of each word's merges, as 64-bit integers.
+        """
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         starts = np.cumsum(sizes) - sizes
         symbols = self._joins.symbols[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
         alone = (sizes > _ROW_CHARS) | (np.maximum.reduceat(symbols, starts) == self._joins.none if units else False)
-        out = [b""] * len(units)
+        out, terms = [b""] * len(units), [b""] * len(units)
         for i in np.flatnonzero(alone).tolist():
-            out[i] = np.array(self.segment(units[i], int(keys[i]), dropout), np.int32).tobytes()
+            own = []
+            out[i] = np.array(self.segment(units[i], int(keys[i]), dropout, own), np.int32).tobytes()
+            terms[i] = np.array(own, np.uint64).tobytes()
         order = np.argsort(sizes, kind="stable")
         order = order[~alone[order]]
         for at in range(0, len(order), _ROWS):
-            own = order[at : at + _ROWS]
+            own, merges = order[at : at + _ROWS], None if made is None else []
             place = np.arange(sizes[own[-1]])
             parts = np.where(place < sizes[own, None], symbols[np.minimum(starts[own, None] + place, len(symbols) - 1)], self._joins.none)
-            for rows, merged in self._joins.merge(parts, keys[own].astype(np.uint64), dropout):
+            for rows, merged in self._joins.merge(parts, keys[own].astype(np.uint64), dropout, merges):
                 ids, firsts = merged.astype(np.int32).tobytes(), range(0, 4 * merged.size, 4 * merged.shape[1])
                 for i, first, n in zip(own[rows].tolist(), firsts, (merged != self._joins.none).sum(axis=1).tolist(), strict=True):
                     out[i] = ids[first : first + 4 * n]
+            if merges:
+                rows, found = map(np.concatenate, zip(*merges, strict=True))
+                by_row, ends = found[np.argsort(rows, kind="stable")].tobytes(), 8 * np.cumsum(np.bincount(rows, minlength=len(own)))
+                for i, first, end in zip(own.tolist(), [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                    terms[i] = by_row[first:end]
+        if made is not None:
+            made += terms
+        return out
+
+    def segment_places(self, units: list[str], keys: np.ndarray, dropout: float, plain: dict[str, tuple[bytes, bytes]]) -> list[bytes]:
+        """What ``segment_all`` gives, for words of which many are equal; ``plain`` keeps their segmentations without dropout and the merges of those."""
+        number = {unit: i for i, unit in enumerate(dict.fromkeys(units))}
+        new, made = [u for u in number if u not in plain and len(u) <= _ROW_CHARS], []
+        ids = self.segment_all(new, np.zeros(len(new), np.uint64), 0, made)
+        plain.update(zip(new, zip(ids, made, strict=True), strict=True))
+        ids, terms = zip(*(plain.get(u, (b"", b"")) for u in number), strict=True) if number else ((), ())
+        word = np.fromiter(map(number.__getitem__, units), np.int64, len(units))
+        sizes = np.fromiter(map(len, terms), np.int64, len(terms)) // 8
+        many = sizes[word]
+        place = np.repeat(np.arange(len(units)), many)
+        at = np.arange(len(place)) + np.repeat((np.cumsum(sizes) - sizes)[word] - (np.cumsum(many) - many), many)
+        again = np.fromiter((not own for own in ids), bool, len(ids))[word]  # too long to be kept
+        again[place[_skipped(keys[place] + np.frombuffer(b"".join(terms), np.uint64)[at], dropout)]] = True
+        del place, at, many  # the largest arrays, not needed while words are segmented
+        out, again = [ids[i] for i in word.tolist()], np.flatnonzero(again)
+        for i, own in zip(again.tolist(), self.segment_all([units[i] for i in again.tolist()], keys[again], dropout), strict=True):
+            out[i] = own
         return out
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -166,9 +221,9 @@ def _vocabulary(model: bytes) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _known(model: bytes, dropout: float, seed: int, variants: int) -> list[dict[str, bytes]]:
-    """Segmentations that this Python process has made, by variant, as 32-bit integers."""
-    return [{} for _ in range(variants)]
+def _plain(model: bytes) -> dict[str, tuple[bytes, bytes]]:
+    """Segmentations without dropout that this Python process has made, and their merges."""
+    return {}
 
 
 def read_model(path: str) -> bytes:
@@ -176,33 +231,29 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2, id_column: str = "doc_id") -> DataFrame:
+def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
     """``id_column, ids`` (array of int) for every row; null and empty texts give the ids of a lone space.
 
     Every candidate merge is skipped with chance ``dropout``, decided by a hash of
-    ``seed``, the word's variant and the merge's place. A word's variant, one of
-    ``variants``, depends on its text's id and its place there, so results repeat
-    exactly with the same seed. ``decode_subwords`` gives the text back unchanged.
+    ``seed``, the text's id, the word's place there and the merge's place in the word.
+    Equal words so get segmentations of their own, and results repeat exactly with the
+    same seed. ``decode_subwords`` gives the text back unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = _vocabulary(shared.value), _known(shared.value, dropout, seed, variants)
-        for batch in steps(batches):
+        vocabulary, plain = _vocabulary(shared.value), _plain(shared.value)
+        for batch in steps(batches, size=_STEP):
+            if len(plain) >= _KEPT:
+                plain.clear()
             units = [_UNIT.findall(" " + (text or "")) for text in column(batch, "text").to_pylist()]
-            turns = [mixed(np.arange(len(own), dtype=np.uint64) ^ np.uint64(key & (2**64 - 1))) % np.uint64(variants) for own, key in zip(units, column(batch, "key").to_pylist(), strict=True)]
-            for turn, made in enumerate(known):
-                if len(made) >= _KEPT:
-                    made.clear()
-                new = list({u for own, at in zip(units, turns, strict=True) for u in compress(own, (at == turn).tolist())}.difference(made))
-                keys = np.array([xxhash.xxh32_intdigest(u.encode(), (seed * variants + turn) & 0xFFFFFFFF) for u in new], np.uint64)
-                made.update(zip(new, vocabulary.segment_all(new, keys, dropout), strict=True))
-            ids, ends = bytearray(), [0]
-            for own, at in zip(units, turns, strict=True):
-                for unit, turn in zip(own, at.tolist(), strict=True):
-                    ids += known[turn][unit]
-                ends.append(len(ids) // 4)
-            yield pa.RecordBatch.from_arrays([column(batch, "id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))], ["id", "ids"])
+            ends = np.cumsum([0, *map(len, units)])
+            own = np.repeat(column(batch, "key").to_numpy().view(np.uint64), np.diff(ends))
+            place = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
+            keys = mixed(own ^ place.astype(np.uint64)) >> np.uint64(32)
+            found = vocabulary.segment_places(list(chain.from_iterable(units)), keys, dropout, plain)
+            breaks = np.cumsum([0, *map(len, found)])[ends] // 4
+            yield pa.RecordBatch.from_arrays([column(batch, "id"), pa.ListArray.from_arrays(pa.array(breaks, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))], ["id", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.lit(seed), id_column).alias("key"), "text")
     return rows.mapInArrow(encode, result_type(docs, id_column, "ids array<int>")).withColumnRenamed("id", id_column)

@@ -149,6 +149,29 @@ def test_words_segmented_together_equal_words_segmented_alone(model):
     assert vocabulary.segment_all([], keys[:0], 0.1) == []
 
 
+def test_every_occurrence_of_a_word_draws_its_own_merges(spark, model):
+    texts = spark.createDataFrame([(i, "internationalisation " * 500) for i in range(4)], "doc_id long, text string")
+    vocabulary, found, whole = Vocabulary(model), Counter(), Vocabulary(model).segment(" internationalisation", 0, 0)
+    for row in encode_subwords(texts, model).collect():
+        word = []
+        for i in row.ids:
+            if vocabulary.text[i].startswith(b" ") and word:
+                found[tuple(word)] += 1
+                word = []
+            word.append(i)
+    assert len(found) > 20
+    assert 0.9 ** len("internationalisation") < found[tuple(whole)] / found.total() < 0.9
+
+
+def test_kept_segmentations_change_no_result(model):
+    vocabulary, plain = Vocabulary(model), {}
+    words = [" internationalisation", " a", "\n", " été", " 🦆x", " " + "aaab" * 40, " the", "ooooooo"] * 50
+    keys = np.random.default_rng(1).integers(0, 2**32, len(words), dtype=np.uint64)
+    for dropout in (0, 0.1, 0.6, 1):
+        assert vocabulary.segment_places(words, keys, dropout, plain) == vocabulary.segment_all(words, keys, dropout)
+    assert vocabulary.segment_places([], keys[:0], 0.1, plain) == []
+
+
 def test_lattice_sums_over_all_segmentations(model):
     pieces = lattice._vocabulary_pieces(model)
     weight = dict(zip(pieces.hashes.tolist(), pieces.logs.tolist(), strict=True))
