@@ -30,7 +30,7 @@ _BLANK = int.from_bytes(b" " * GRAM, "big")
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``rows[i]`` has bit ``l`` set if bit ``i`` of the filter of ``languages[l]`` is set."""
+    """``rows[i]`` has bit ``l`` set if bit ``i`` of the filter of ``languages[l]`` is set. Each 64 languages have a word of the row."""
 
     languages: tuple[str, ...]
     rows: np.ndarray
@@ -38,15 +38,25 @@ class LanguageFilters:
 
     def false_rates(self) -> np.ndarray:
         """Chance that an n-gram a language lacks is found in its filter."""
-        return np.array([np.mean((self.rows >> np.uint64(i)) & np.uint64(1)) ** self.hashes for i in range(len(self.languages))])
+        return np.array([np.mean((self.rows[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)) ** self.hashes for i in range(len(self.languages))])
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """Bitmask of the languages that contain each n-gram."""
-        found = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
+        """Bitmask of the languages that contain each n-gram, one word for each 64 of them."""
+        found = np.full((len(grams), self.rows.shape[1]), np.iinfo(np.uint64).max, np.uint64)
         for at in _positions(grams, self.hashes, len(self.rows)):
             found &= self.rows[at]
         return found
 
+    def hits(self, grams: np.ndarray, texts: np.ndarray, many: int) -> np.ndarray:
+        """For every language, how many n-grams of each of ``many`` texts it contains."""
+        out, found = np.zeros((len(self.languages), many), np.int64), self.containing(grams)
+        for word in range(found.shape[1]):
+            at = np.flatnonzero(found[:, word])
+            own, of = found[at, word], texts[at]
+            for i in range(64 * word, min(64 * word + 64, len(self.languages))):
+                out[i] = np.bincount(of[own >> np.uint64(i % 64) & np.uint64(1) == 1], minlength=many)
+        return out
+
 
 def _positions(grams: np.ndarray, hashes: int, size: int) -> Iterator[np.ndarray]:
     h = mixed(grams + np.uint64(1))
@@ -86,24 +96,22 @@ def fit_language_filters(labelled: DataFrame, sample_per_language: int = 4000, g
 
     Each filter holds the most frequent n-grams of about ``sample_per_language``
     texts, which texts' own hashes choose, so what reaches the driver is bounded by
-    ``grams_per_language`` times the number of languages (64 at most).
+    ``grams_per_language`` times the number of languages.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if len(sizes) > 64:
-        raise ValueError(f"{len(sizes)} languages do not fit a 64-bit mask")
     languages = tuple(sorted(sizes))
-    rows = np.zeros(1 << bits, np.uint64)
+    rows = np.zeros((1 << bits, -(-len(languages) // 64)), np.uint64)
     if languages:
         share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / sizes[lang]))))
         sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
         counts = sample.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
         top = counts.withColumn("rank", rank).where(F.col("rank") <= grams_per_language)
-        for row in top.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect():
-            bit = np.uint64(1 << languages.index(row["lang"]))
+        for row in top.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toLocalIterator():
+            word, bit = divmod(languages.index(row["lang"]), 64)
             for at in _positions(np.array(row["grams"], np.uint64), hashes, len(rows)):
-                rows[at] |= bit
+                rows[at, word] |= np.uint64(1 << bit)
     return LanguageFilters(languages, rows, hashes)
 
 
@@ -121,9 +129,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, id_column: str
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             grams, texts = _grams(batch)
-            found = shared.value.containing(grams)
             n = np.bincount(texts, minlength=batch.num_rows)
-            hits = np.stack([np.bincount(texts[(found >> np.uint64(i)) & np.uint64(1) == 1], minlength=batch.num_rows) for i in range(len(languages))])
+            hits = shared.value.hits(grams, texts, batch.num_rows)
             share = np.clip((hits / np.maximum(n, 1) - false[:, None]) / (1 - false[:, None]), 0, 1)
             best = share.argmax(axis=0)
             known = column(batch, "letters").to_numpy(zero_copy_only=False).astype(bool)

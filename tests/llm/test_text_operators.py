@@ -39,6 +39,15 @@ def test_language_is_learned_and_odd_texts_are_undetermined(spark, documents, da
     assert identify_language(documents.where("false"), filters).count() == 0
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """Invented languages, each with letters of its own."""
+    rng = np.random.default_rng(7)
+    rows = [(i, " ".join("".join(map(chr, 0x4E00 + 20 * i + rng.integers(0, 20, 4))) for _ in range(60)), f"l{i:03}") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_language(docs, fit_language_filters(docs)).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in got) == [(i, lang) for i, _, lang in rows]
+
+
 def measured(text):
     text = text or ""
     words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
