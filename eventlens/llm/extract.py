@@ -1,10 +1,12 @@
 """Main text of web pages by text-to-tag ratio.
 
 The standard library's streaming parser turns a page into lines, one per block
-element. Each line's ratio of text to tags is smoothed with its neighbours' by a
-Gaussian; lines above the threshold, the spread of the smoothed ratios, are
-content. A region, the lines of one container, is taken as a whole if most of its
-text is content, so that short paragraphs between long ones are not lost.
+element. Each line's ratio of text to tags, up to that of a long paragraph, is
+smoothed with its neighbours' by a Gaussian; lines above the threshold, the spread of
+the smoothed ratios, are content. A region, the lines of one container, is taken as a
+whole if most of its text is content, so that short paragraphs between long ones are
+not lost. Lists, quotes and tables are part of the container around them, unless most
+of their text is links.
 """
 
 from __future__ import annotations
@@ -31,6 +33,11 @@ FURNITURE = frozenset(
     " notice notices notification pagination pager paywall popup promo promotion recommended related replies reply responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE = frozenset(("article", "main"))
+#: Elements that hold one line, and those that group lines inside a container.
+_LINE = INLINE | frozenset("p li h1 h2 h3 h4 h5 h6".split())
+_GROUP = _LINE | frozenset("blockquote caption dd details dl dt figcaption figure ol pre summary table tbody td tfoot th thead tr ul".split())
+#: Characters a tag of a long paragraph. More do not count, or one huge block would lift the threshold above all others.
+_LONG = 200
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -48,11 +55,11 @@ def _furniture(tag: str, attrs: list[tuple[str, str | None]], inside_article: bo
 
 
 class _Lines(HTMLParser):
-    """``lines`` holds text, number of tags, characters in links and container of every line outside page furniture."""
+    """``lines`` holds text, number of tags, characters in links, group, container and whether that is an article, of every line outside page furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.lines: list[tuple[str, int, int, int, int, bool]] = []
         self.open: list[tuple[str, int]] = [("", 0)]
         self.made = self.tags = self.linked = self.links = 0
         self.articles = 0
@@ -62,8 +69,9 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            holder = next((x for x in self.open if x[0] in _ARTICLE), None) or next(x for x in reversed(self.open) if x[0] not in INLINE and x[0] not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"))
-            self.lines.append((text, self.tags, self.linked, holder[1]))
+            article = next((x for x in self.open if x[0] in _ARTICLE), None)
+            group, holder = (article or next(x for x in reversed(self.open) if x[0] not in inner) for inner in (_LINE, _GROUP))
+            self.lines.append((text, self.tags, self.linked, group[1], holder[1], article is not None))
         self.text, self.tags, self.linked = [], 0, 0
 
     def close_to(self, depth: int) -> None:
@@ -132,13 +140,17 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.flush()
     if not parser.lines:
         return ""
-    texts, tags, linked, holders = zip(*parser.lines, strict=True)
+    texts, tags, linked, groups, holders, article = zip(*parser.lines, strict=True)
     sizes = np.array([len(t) for t in texts], float)
     plain = np.maximum(0, sizes - np.minimum(linked, sizes))
-    smooth = _smooth(plain / np.maximum(1, tags), sigma)
+    smooth = _smooth(np.minimum(plain / np.maximum(1, tags), _LONG), sigma)
     content = smooth >= min(smooth.std(), smooth.max())
-    _, region = np.unique(holders, return_inverse=True)
+    _, group = np.unique(groups, return_inverse=True)
+    links = np.bincount(group, plain) <= 0.5 * np.bincount(group, sizes)
+    _, region = np.unique(np.where(links[group], groups, holders), return_inverse=True)
     kept = np.bincount(region, plain * content) > 0.5 * np.bincount(region, sizes)
+    if not kept.any():
+        kept = np.bincount(region, plain * article) > 0
     return "\n".join(t for t, k in zip(texts, kept[region], strict=True) if k)
 
 

@@ -71,6 +71,24 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text(x) for x in ("", "<p>", "just text", "<nav>menu</nav>", "<b>a</i></b> <!-- b", "&#0;&bogus;<")] [:4] == ["", "", "just text", ""]
 
 
+def test_long_blocks_do_not_displace_short_ones():
+    """Invented pages."""
+    short, long_ = "word " * 20, "word " * 2000
+    blocks = [short] * 500 + [long_] + [short] * 500
+    for tag in ("article", "div"):
+        assert len(main_text(f"<{tag}>" + "".join(f"<p>{b}</p>" for b in blocks) + f"</{tag}>").split("\n")) == 1001
+    paragraph, item = f"<p>{'word ' * 80}</p>", "an item of a few words ok"
+    menu = "<ul>" + '<li><a href="/">somewhere else</a></li>' * 10 + "</ul>"
+    for group in (f"<ul>{f'<li>{item}</li>' * 10}</ul>", f"<blockquote>{item}</blockquote>" * 10, f"<table><tr>{f'<td>{item}</td>' * 10}</tr></table>"):
+        text = main_text(f"<body>{menu}{paragraph * 5}{group}{paragraph * 5}</body>")
+        assert text.count(item) == 10 and "somewhere" not in text
+
+
+def test_an_article_with_text_of_its_own_is_never_empty():
+    """An invented page, most of whose text is links."""
+    assert "Closed today" in main_text("<article><p>Closed today.</p>" + '<p><a href="/">All our other opening hours</a></p>' * 5 + "</article>")
+
+
 def test_pages_without_text_give_empty_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (2, None, ""), (None, "v", PAGE)], "page_id long, url string, html string").withColumn("id", F.lit(1))
     got = extract_main_text(pages).collect()
