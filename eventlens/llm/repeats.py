@@ -3,8 +3,9 @@
 Every window of ``length`` bytes has an anchor, the span inside it with the smallest
 hash, so equal windows have equal anchors wherever they stand. Runs of windows with
 one anchor form slices. Slices whose anchor has unique surroundings cannot hold a
-repeat and stay where they are; the others are dealt out by anchor. Each such
-bundle gets its own transform, on which intervals of suffixes with a common prefix
+repeat and stay where they are; the others are dealt out by anchor. If an anchor has
+too many different slices, they are cut by the anchor's place in the window, and dealt
+out by the bytes that all windows of a part have in common. Each such bundle gets its own transform, on which intervals of suffixes with a common prefix
 are extended backwards, breadth first: the boundary between two suffixes is found at
 the step that equals their common prefix. The search stops at ``length``. Suffixes
 without a boundary between them share a window.
@@ -13,7 +14,7 @@ without a boundary between them share a window.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,57 @@ def _keyed(docs: DataFrame, id_column: str, carried: tuple[str, ...] = ()) -> Da
     return docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64("text").alias("hash")).alias("key"), "text", F.struct(F.lit(0).alias("_"), *carried).alias("row"))
 
 
+def _parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, step: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor, cut where its place in the window passes a multiple of ``step``: number of the run, first window, end of windows, hashes of common bytes and content.
+
+    Equal windows have their anchor at the same place, so they fall into parts with the same common bytes.
+    """
+    total, width = running(data), length - ANCHOR + 1
+    near = np.arange(width)
+    anchor = starts + np.concatenate([near[:0], *(span_hash(total, at := starts[i : i + 4096, None] + near, at + ANCHOR).argmin(axis=1) for i in range(0, len(starts), 4096))])
+    first, last = (anchor - starts) // step, (anchor - ends + 1) // step
+    own = np.concatenate([np.arange(len(starts)), np.flatnonzero(first != last)])
+    part = np.concatenate([first, last[first != last]])
+    anchor, low, high = anchor[own], part * step, np.minimum(part * step + step, width)
+    begin, end = np.maximum(starts[own], anchor - high + 1), np.minimum(ends[own], anchor - low + 1)
+    return own, begin, end, span_hash(total, anchor - low, anchor - high + 1 + length), span_hash(total, begin, end + length - 1)
+
+
+def _spread(rows: DataFrame, places: DataFrame, length: int, bundle_bytes: int) -> DataFrame:
+    """The places with slices cut until no anchor has more than ``bundle_bytes`` of different ones. Parts of one window are all equal, so this ends."""
+
+    names = places.columns
+
+    def split(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in steps(batches):
+                data, offsets = flat(as_text(column(batch, "text")))
+                held = column(batch, "held")
+                of, wanted = np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy())), held.flatten()
+                start, stop = (wanted.field(i).to_numpy() + offsets[of] for i in (0, 1))
+                own, begin, end, common, content = _parts(data, start, stop - length + 1, length, step)
+                of = of[own]
+                yield pa.RecordBatch.from_arrays([column(batch, "key").take(pa.array(of)), pa.array(begin - offsets[of]), pa.array(end - offsets[of] + length - 1), pa.array(common.view(np.int64)), pa.array(content.view(np.int64))], names)
+
+        return run
+
+    done, step = [], 1 << (length - ANCHOR).bit_length()
+    while step > 1:
+        step //= 2
+        kinds = places.groupBy("anchor", "content").agg(F.max(F.col("stop") - F.col("start")).alias("size"))
+        large = [r.anchor for r in kinds.groupBy("anchor").agg(F.sum("size").alias("size"), F.count("*").alias("n")).where((F.col("size") > bundle_bytes) & (F.col("n") > 1)).select("anchor").collect()]  # one for each bundle at most
+        if not large:
+            break
+        known = F.broadcast(places.sparkSession.createDataFrame([(a,) for a in large], "anchor long"))
+        done.append(places.join(known, "anchor", "left_anti").select(names))
+        held = places.join(known, "anchor", "left_semi").groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("held"))
+        cut = saved(rows.select("key", "text").join(held, "key").dropDuplicates(["key"]).mapInArrow(split(step), places.schema), "slices")
+        places = cut.join(cut.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi").select(names)
+    for other in done:
+        places = places.union(other)
+    return places
+
+
 def repeated_spans(rows: DataFrame, length: int = 200, bundle_bytes: int = 4 << 20) -> DataFrame:
     """``key, start, stop``: bytes of a text covered by strings of ``length`` bytes that also start elsewhere.
 
@@ -200,6 +252,7 @@ def repeated_spans(rows: DataFrame, length: int = 200, bundle_bytes: int = 4 <<
     key = rows.schema["key"]
     spans = StructType([key]).add("start", "long").add("stop", "long")
     places = saved(rows.select("key", "text").mapInArrow(cut, StructType(spans.fields).add("anchor", "long").add("content", "long")), "slices")
+    places = _spread(rows, places, length, bundle_bytes)
     bundles = max(1, math.ceil((places.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0) / bundle_bytes))
     # Equal slices are one with their number. Its text is taken from the first document that has it.
     first = places.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "stop")).alias("first"))

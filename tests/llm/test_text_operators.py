@@ -9,7 +9,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from eventlens.llm import lattice
+from eventlens.llm import lattice, repeats
 from eventlens.llm.language import fit_language_filters, identify_language
 from eventlens.llm.packing import pack_documents
 from eventlens.llm.quality import POLICIES, ablations, passes, quality_ledger
@@ -134,6 +134,31 @@ def test_repeated_passages_equal_a_count_of_all_strings(spark, documents):
     assert remove_repeats(docs.where("false")).count() == 0
 
 
+def test_slices_of_a_common_passage_are_spread_over_bundles(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passage = letters(400)
+    texts = [letters(300) + passage + letters(300) for _ in range(300)]
+    texts += [texts[0][150:500], texts[1][350:900], texts[2]]
+    rows = repeats._keyed(spark.createDataFrame([(min(i, 301), t) for i, t in enumerate([*texts, texts[2]])], "doc_id long, text string"), "doc_id")
+    spread, bundle_bytes = repeats._spread, 20_000
+    largest = []
+
+    def watched(*args):
+        places = spread(*args)
+        sizes = places.select("anchor", "content", (F.col("stop") - F.col("start")).alias("size")).distinct().groupBy("anchor").agg(F.sum("size").alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0])
+        return places
+
+    monkeypatch.setattr(repeats, "_spread", watched)
+    found = {}
+    for size in (bundle_bytes, 1 << 30):
+        spans = repeats.repeated_spans(rows, 200, size).collect()
+        found[size] = {(r.key.id, r.key.hash, i) for r in spans for i in range(r.start, r.stop)}
+    assert found[bundle_bytes] == found[1 << 30] and len(found[bundle_bytes]) > 300 * 400
+    assert largest[0] <= bundle_bytes < largest[1]
+
+
 def test_subwords_decode_to_the_exact_text(documents, model):
     plain = encode_subwords(documents, model, dropout=0)
     varied = encode_subwords(documents, model, dropout=0.3, seed=1)
