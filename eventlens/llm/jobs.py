@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.alignment import align_tokenizers
+from eventlens.llm.centroids import cluster_vectors
 from eventlens.llm.extract import extract_main_text
 from eventlens.llm.language import fit_language_filters, identify_language
 from eventlens.llm.lattice import score_texts
@@ -14,20 +16,21 @@ from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.packing import copy_cluster, pack_documents
 from eventlens.llm.quality import MEASURES, mask, passes, quality_ledger, BASE
 from eventlens.llm.repeats import remove_repeats
+from eventlens.llm.sequences import pack_examples
 from eventlens.llm.simhash import simhash_components
 from eventlens.llm.subwords import decode_subwords, encode_subwords, read_model
 from eventlens.llm.warc import archive_and_read
 
-#: File of the vocabulary in the folder of tokenizers.
-VOCABULARY = "piece_bpe_32k.model"
+#: Files of the vocabularies in the folder of tokenizers: a SentencePiece model, and a byte-level vocabulary as ranks.
+VOCABULARY, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _model(folder: str | None) -> bytes:
-    return read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+def _model(folder: str | None, name: str = VOCABULARY) -> bytes:
+    return read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -97,3 +100,19 @@ def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of 32,768 bytes."""
     docs = _table(spark, folder, "documents")
     return pack_documents(docs, F.octet_length("text"), copy_cluster(F.col("text")))
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, their spread, and each vector's squared distance to its centroid."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def packed_tokens_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every document's tokens in training sequences of 1,024."""
+    pieces = pack_examples(_table(spark, folder, "documents"), _model(tokenizers, BYTE_RANKS))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokenizers_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the byte-level vocabulary and the SentencePiece model cut every document, and how usual their links are."""
+    return align_tokenizers(_table(spark, folder, "documents"), _model(tokenizers, BYTE_RANKS), _model(tokenizers))
