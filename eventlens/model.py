@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -148,6 +149,49 @@ SESSION_SCHEMA = StructType(
     ]
 )
 
+DAILY_KPI_SCHEMA = StructType(
+    [
+        StructField("pageviews", LongType()),
+        StructField("purchases", LongType()),
+        StructField("errors", LongType()),
+        StructField("revenue_usd", DoubleType()),
+        StructField("error_rate", DoubleType()),
+        StructField("active_users", LongType()),
+        StructField("sessions", LongType()),
+    ]
+)
+
+SERVICE_ERROR_SCHEMA = StructType(
+    [
+        StructField("service", StringType()),
+        StructField("error_code", IntegerType()),
+        StructField("errors", LongType()),
+        StructField("info", LongType()),
+        StructField("warning", LongType()),
+        StructField("error", LongType()),
+        StructField("critical", LongType()),
+    ]
+)
+
+SNAPSHOT_SCHEMA = StructType(
+    [
+        StructField("ts", TimestampType()),
+        StructField("event_type_counts", MapType(StringType(), LongType())),
+        StructField("purchase_total_usd", DoubleType()),
+        StructField("error_rate", DoubleType()),
+    ]
+)
+
+# Rows that a micro-batch wrote to each sink.
+AUDIT_SCHEMA = StructType(
+    [
+        StructField("query", StringType()),
+        StructField("sink", StringType()),
+        StructField("batch_id", LongType()),
+        StructField("rows", LongType()),
+        StructField("written_at", TimestampType()),
+    ]
+)
 
 PROBE_SCHEMA = StructType(
     [

@@ -43,12 +43,10 @@ def _ranked_top(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def user_sessions(events: DataFrame) -> DataFrame:
-    """One row per (user_id, session_id) of page views and purchases.
+def session_parts(events: DataFrame) -> DataFrame:
+    """What the events add to each (user_id, session_id): sums that ``merge_session_parts`` can add up with others.
 
-    Start and end are the first and last event time; totals default to 0;
-    ``last_page`` is the page of the latest page view with a page, ties to the
-    greatest page, NULL when there is none.
+    ``last_view`` is the latest page view with a page, ties to the greatest page.
     """
     et = F.col("event_type")
     is_view = et == "pageview"
@@ -61,11 +59,34 @@ def user_sessions(events: DataFrame) -> DataFrame:
         F.count_if(is_view).cast("int").alias("page_count"),
         F.count_if(is_purchase).cast("int").alias("purchase_count"),
         F.coalesce(F.sum(F.when(is_view, F.col("duration_ms"))), F.lit(0)).cast("long").alias("total_duration_ms"),
-        F.coalesce(F.sum(F.when(is_purchase, F.col("amount_usd"))), F.lit(0.0)).cast("double").alias("total_spent_usd"),
-        F.max(last_view).getField("page").alias("last_page"),
+        F.coalesce(exact_sum(F.when(is_purchase, F.col("amount_usd"))), F.lit(0.0)).alias("total_spent_usd"),
+        F.max(last_view).alias("last_view"),
     )
 
 
+def merge_session_parts(parts: DataFrame) -> DataFrame:
+    """One row per session from parts that share no event."""
+    return parts.groupBy("user_id", "session_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("page_count").cast("int").alias("page_count"),
+        F.sum("purchase_count").cast("int").alias("purchase_count"),
+        F.sum("total_duration_ms").alias("total_duration_ms"),
+        exact_sum(F.col("total_spent_usd")).alias("total_spent_usd"),
+        F.max("last_view").alias("last_view"),
+    )
+
+
+def user_sessions(events: DataFrame) -> DataFrame:
+    """One row per (user_id, session_id) of page views and purchases.
+
+    Start and end are the first and last event time; totals default to 0;
+    ``last_page`` is the page of the latest page view with a page, ties to the
+    greatest page, NULL when there is none.
+    """
+    return session_parts(events).withColumn("last_page", F.col("last_view.page")).drop("last_view")
+
+
 def user_visits(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """Visits per user: activity without a pause longer than ``gap``, whatever the session ids say.
 
@@ -224,7 +245,7 @@ def user_summary(events: DataFrame) -> DataFrame:
         F.count_if(et == "pageview").alias("pageviews"),
         F.count_if(et == "purchase").alias("purchases"),
         F.count_distinct("session_id").alias("sessions"),
-        F.coalesce(F.sum(F.when(et == "purchase", F.col("amount_usd"))), F.lit(0.0)).cast("double").alias("spent_usd"),
+        F.coalesce(exact_sum(F.when(et == "purchase", F.col("amount_usd"))), F.lit(0.0)).alias("spent_usd"),
     )
 
 
@@ -236,7 +257,7 @@ def daily_kpis(events: DataFrame) -> DataFrame:
         F.count_if(et == "purchase").alias("purchases"),
         F.count_if(et == "system_error").alias("errors"),
         F.count(F.lit(1)).alias("_all"),
-        F.coalesce(F.sum(F.when(et == "purchase", F.col("amount_usd"))), F.lit(0.0)).cast("double").alias("revenue_usd"),
+        F.coalesce(exact_sum(F.when(et == "purchase", F.col("amount_usd"))), F.lit(0.0)).alias("revenue_usd"),
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct("session_id").alias("sessions"),
     )

@@ -19,11 +19,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, IntegerType, StringType, StructField, StructType
 
 from eventlens.functions.timeutil import Instant, date_lit, to_utc, ts_lit
-from eventlens.model import DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, TEXT_INDEX_SCHEMA
+from eventlens.model import AUDIT_SCHEMA, DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, SNAPSHOT_SCHEMA, TEXT_INDEX_SCHEMA
 from eventlens.operators import behaviour, ingest, monitoring, query, revisions, snapshot, windows
+from eventlens.plans import upkeep
 from eventlens.session import new_work_dir
 from eventlens.sources import store
 from eventlens.sources.stream import archive_stream, stage_replay
@@ -324,6 +325,22 @@ def top_error_messages_job(spark: SparkSession, root: str, n: int = 5, events_pa
     return behaviour.top_error_messages(_events(spark, root, ["event_type", "event_ts", "region", "message"], events_path), n=n)
 
 
+# ---------------------------------------------------------------- upkeep of stored tables
+
+
+def refresh_reports_job(spark: SparkSession, root: str, cut: Instant | None = "2026-05-20T00:00:00Z", tables: str | None = None) -> DataFrame:
+    """The stored daily report after a nightly run that adds newly arrived messages to stored events and reports.
+
+    ``tables`` is the folder of an earlier run, which only gets what it lacks. In a new one,
+    the messages that arrived before ``cut`` are stored first, as by the run of the day before.
+    """
+    messages = read_messages(spark, root)
+    stored = upkeep.ReportTables(tables or new_work_dir(spark, "reports"))
+    if tables is None and cut is not None:
+        upkeep.refresh_reports(spark, stored, messages.filter(F.col("timestamp") < ts_lit(cut)))
+    return upkeep.refresh_reports(spark, stored, messages)
+
+
 # ---------------------------------------------------------------- monitoring
 
 
@@ -412,16 +429,14 @@ def merge_into(spark: SparkSession, table: store.Table, batch: DataFrame) -> int
     """Upsert a batch of metric rows into a date-partitioned current table.
 
     Reads only the dates the batch touches, merges, stages the result, then
-    replaces exactly those dates. Retrying with the same batch is idempotent
+    replaces exactly those dates; returns the rows these hold then. Retrying with the same batch is idempotent
     because the merge keeps the latest write per key.
     """
-    existing = store.read_table(spark, table, [r[0] for r in revisions.touched_dates(batch).collect()])
-    merged = revisions.upsert_metrics(existing, batch)
-    staging = store.new_table(spark, "merge_staging", "window_date", METRICS_SCHEMA)
-    store.write_partitioned(merged, staging, "window_start")
-    written = store.write_partitioned(store.read_table(spark, staging), table, "window_start")
-    store.remove_staging(spark, staging.path)
-    return written
+    store.finish_swaps(spark, table)
+    dates = [r[0] for r in revisions.touched_dates(batch).collect()]
+    merged = revisions.upsert_metrics(store.read_table(spark, table, dates), batch)
+    store.replace_dates(merged.withColumn(table.partition_col, F.to_date("window_start")), table, dates)
+    return store.read_table(spark, table, dates).count()
 
 
 def conform_metrics_job(spark: SparkSession, root: str, table_name: str | None = None) -> DataFrame:
@@ -684,7 +699,7 @@ def stream_snapshots_job(spark: SparkSession, root: str, batches: int = 4) -> Da
     stream, work = _replay(spark, root, "stream_snapshots", batches)
     tables = IngestTables(f"{work}/out", widths=(5,))
     await_all(start_ingest(stream, tables, available_now=True, kpi_snapshots=True, snapshot_clock="event"))
-    return spark.read.parquet(tables.snapshots)
+    return store.read_folder(spark, tables.snapshots, StructType([*SNAPSHOT_SCHEMA.fields, StructField("batch_id", IntegerType())]))
 
 
 def batch_audit_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
@@ -692,7 +707,7 @@ def batch_audit_job(spark: SparkSession, root: str, batches: int = 4) -> DataFra
     stream, work = _replay(spark, root, "batch_audit", batches)
     tables = IngestTables(f"{work}/out")
     await_all(start_ingest(stream, tables, available_now=True))
-    return spark.read.parquet(tables.audit).select("query", "sink", "batch_id", "rows", "written_at")
+    return store.read_folder(spark, tables.audit, AUDIT_SCHEMA).select(*AUDIT_SCHEMA.names)
 
 
 def stream_user_sessions_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:

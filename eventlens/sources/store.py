@@ -3,13 +3,16 @@
 Tables are plain Parquet folders partitioned by a date column, so readers prune
 partitions from a date predicate and a rewrite touches only the dates it
 names (dynamic partition overwrite). Nothing is written over a path that the
-same query reads: merges stage their result first.
+same query reads: merges stage their result first. What is staged stays until it
+is in place, so a run that ends between the removal of a date's old files and the
+arrival of its new ones loses nothing: the next one finishes the swap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -120,6 +123,47 @@ def drop_partitions(spark: SparkSession, table: Table, dates: list[str]) -> list
     return removed
 
 
+def replace_dates(rows: DataFrame, table: Table, dates: list[dt.date]) -> None:
+    """Put the rows, which carry the partition column, in place of all that the table holds for ``dates``.
+
+    Rows and dates are staged beside the table first. Once the dates are written, the
+    swap takes place: now, or through ``finish_swaps`` if this run ends before.
+    """
+    spark, staging = rows.sparkSession, f"{table.path}_staging/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{staging}/rows")
+    spark.createDataFrame([(d,) for d in dates], StructType([StructField("date", DateType())])).coalesce(1).write.parquet(f"{staging}/dates")
+    _swap(spark, table, staging)
+    remove_staging(spark, staging)
+
+
+def _swap(spark: SparkSession, table: Table, staging: str) -> None:
+    """Move staged rows into the table. Doing it again changes nothing."""
+    part = table.partition_col
+    rows = spark.read.schema(StructType([*table.schema.fields, StructField(part, DateType())])).parquet(f"{staging}/rows")
+    write_dates(rows, table.path, part)
+    filled = {r[0] for r in rows.select(part).distinct().collect()}
+    for (day,) in spark.read.parquet(f"{staging}/dates").collect():
+        if day not in filled and _exists(spark, path := f"{table.path}/{part}={day}"):
+            spark.createDataFrame([], table.schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def finish_swaps(spark: SparkSession, table: Table) -> int:
+    """Finish the swaps that earlier runs left half done, and mark them so; returns their number."""
+    fs, folder = _fs(spark, f"{table.path}_staging")
+    if not fs.exists(folder):
+        return 0
+    finished = 0
+    for entry in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
+        staging = entry.getPath().toString()
+        done = _fs(spark, f"{staging}/_DONE")[1]
+        if fs.exists(done) or not _exists(spark, f"{staging}/dates/_SUCCESS"):
+            continue
+        _swap(spark, table, staging)
+        fs.create(done).close()
+        finished += 1
+    return finished
+
+
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the caller made in this run."""
     fs, jpath = _fs(spark, path)
