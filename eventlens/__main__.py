@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         spark = SparkSession.builder.appName("eventlens-ingest").getOrCreate()
         messages = archive_stream(spark, args.folder) if args.folder else broker_stream(spark, args.broker, args.topic)
-        run_ingest(messages, IngestTables(args.tables), args.trigger_seconds, args.once)
+        run_ingest(messages, IngestTables(args.tables), args.trigger_seconds, args.once, copies=bool(args.folder))
         return
 
     registry = available()

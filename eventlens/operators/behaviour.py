@@ -235,6 +235,14 @@ def event_text_index(events: DataFrame) -> DataFrame:
     return events.select(*key, F.explode(tokens).alias("term")).groupBy("term", *key).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def indexed_matches(index: DataFrame, query: str, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+    """Keys of the events that have a row for every term of the query: the intersection of the terms' posting lists."""
+    terms = sorted(set(search_terms(query)))
+    rows = _time_range(index.filter(F.col("term").isin(terms)), start, end)
+    hits = rows.groupBy("event_date", "topic", "partition", "offset", "event_ts").agg(F.count("*").alias("terms"))
+    return hits.filter(F.col("terms") == len(terms)).drop("terms") if terms else hits.drop("terms").limit(0)
+
+
 def user_summary(events: DataFrame) -> DataFrame:
     """Per user: first and last seen, page views, purchases, sessions and spend."""
     et = F.col("event_type")

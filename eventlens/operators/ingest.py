@@ -8,6 +8,7 @@ needs moves only the columns a query keeps and spreads evenly on the offset.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -160,6 +161,31 @@ def dead_letters(messages: DataFrame, columns: Sequence[str] = ("kafka_ts", "rej
     return rejected.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]).distinct()
 
 
+def repair_dead_letters(letters: DataFrame) -> DataFrame:
+    """Dead letters decoded again, with event types and times repaired where they can still be read.
+
+    Of a JSON object, the event type loses white space at its ends, gets small letters and
+    underscores for hyphens, and a missing event time becomes the arrival time. ``recovered``
+    tells whether the type is then a known one. All event columns come with it.
+    """
+    as_messages = letters.select(*MESSAGE_KEY, F.col("kafka_ts").alias("timestamp"), F.lit(None).cast("binary").alias("key"), F.col("raw_value").alias("value"))
+    rows = classify_messages(as_messages)
+    trimmed = F.regexp_replace("event_type", r"\A[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
+    rows = rows.withColumn("event_type", F.translate(trimmed, string.ascii_uppercase + "-", string.ascii_lowercase + "_"))
+    rows = rows.withColumn("recovered", F.col("_is_object") & F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)))
+    rows = rows.withColumn("event_ts", F.coalesce("event_ts", "kafka_ts"))
+    rows = rows.withColumn("region", derived_region(F.col("event_type"), F.col("region"), F.col("service")))
+    return rows.select(*_EVENT_COLUMNS, "reject_reason", "raw_value", "recovered")
+
+
+def concerns_users(messages: DataFrame, user_ids: Sequence[str]) -> DataFrame:
+    """The decoded messages whose key or payload names one of the users; ASCII case doesn't matter."""
+    small = lambda c: F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
+    wanted = ["".join(c.lower() if c.isascii() else c for c in u) for u in user_ids]
+    named = small(payload_text(F.col("key"))).isin(wanted) | F.col("_is_object") & small(F.col("user_id")).isin(wanted)
+    return classify_messages(messages, ("user_id", "session_id")).filter(F.coalesce(named, F.lit(False)))
+
+
 def _parsed_objects(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Message rows whose value is one UTF-8 JSON object, with the parsed payload.
 

@@ -290,10 +290,55 @@ def event_text_index_job(spark: SparkSession, root: str, events_path: str | None
     """Full-text index of the events, stored in one segment per event date."""
     events = _events(spark, root, ["event_ts", "message", "page"] if events_path is None else ["topic", "partition", "offset", "event_ts", "message", "page"], events_path)
     table = store.new_table(spark, "text_index", "event_date", TEXT_INDEX_SCHEMA)
-    store.write_partitioned(behaviour.event_text_index(events), table, "event_ts")
+    store.write_partitioned(behaviour.event_text_index(events), table, "event_ts", order="term")
     return store.read_table(spark, table, with_partition=True).select("event_date", *TEXT_INDEX_SCHEMA.names)
 
 
+def search_by_index_job(
+    spark: SparkSession,
+    root: str,
+    query_text: str = "upstream",
+    n: int = 50,
+    event_type: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    events_path: str | None = None,
+    index_path: str | None = None,
+) -> DataFrame:
+    """The same search through stored events and their text index, which are made first unless given.
+
+    Dates are looked up from the newest back, twice as many each time, until ``n`` events
+    are found. Only dates with matches are then opened in the events table.
+    """
+    if events_path is None:
+        folder = new_work_dir(spark, "searched")
+        decode_events_job(spark, root, tables=folder)
+        events_path = f"{folder}/events"
+    index = store.Table(index_path or new_work_dir(spark, "text_index"), "event_date", TEXT_INDEX_SCHEMA)
+    if index_path is None:
+        events = _events(spark, root, ["topic", "partition", "offset", "event_ts", "message", "page"], events_path)
+        store.write_partitioned(behaviour.event_text_index(events), index, "event_ts", order="term")
+    dates = [dt.date.fromisoformat(d) for d in reversed(store.partition_dates(spark, index))]
+    dates = [d for d in dates if (start is None or d >= to_utc(start).date()) and (end is None or d <= to_utc(end).date())]
+    key, columns = ["topic", "partition", "offset", "event_ts"], ["topic", "partition", "offset", "event_ts", "event_type", "page", "message"]
+    order = [F.desc("event_ts"), "topic", "partition", "offset"]
+    found, step = [], 1
+    while dates and len(found) < n:
+        looked_up, dates, step = dates[:step], dates[step:], 2 * step
+        hits = behaviour.indexed_matches(store.read_table(spark, index, looked_up, with_partition=True), query_text, start, end)
+        if event_type is None:  # else the type, which the index lacks, may still rule some out
+            hits = hits.orderBy(*order).limit(n - len(found))
+        hits = hits.persist()
+        try:
+            if days := [r[0] for r in hits.select("event_date").distinct().collect()]:
+                stored = store.read_folder(spark, events_path, _STORED_EVENTS).filter(F.col("event_date").isin(days))
+                rows = stored.filter(F.col("event_type") == event_type) if event_type else stored
+                found += rows.join(hits.select(*key), key, "left_semi").select(*columns).orderBy(*order).limit(n - len(found)).collect()
+        finally:
+            hits.unpersist()
+    return spark.createDataFrame(found, StructType([EVENT_SCHEMA[c] for c in columns]))
+
+
 def reconstruct_sessions_job(spark: SparkSession, root: str, gap_minutes: float = 30, events_path: str | None = None) -> DataFrame:
     """Visits of each user, told apart by ``gap_minutes`` without activity instead of by session id."""
     events = _events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "amount_usd"], events_path)
@@ -341,6 +386,35 @@ def refresh_reports_job(spark: SparkSession, root: str, cut: Instant | None = "2
     return upkeep.refresh_reports(spark, stored, messages)
 
 
+def _stored_tables(spark: SparkSession, root: str, tables: str | None) -> upkeep.ReportTables:
+    """The tables of an earlier run, or new ones filled from the archive."""
+    stored = upkeep.ReportTables(tables or new_work_dir(spark, "reports"))
+    if tables is None:
+        upkeep.refresh_reports(spark, stored, read_messages(spark, root))
+    return stored
+
+
+def reprocess_dead_letters_job(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Replay the dead letters: event types and times that can still be read are repaired and the events stored."""
+    stored = _stored_tables(spark, root, tables)
+    if tables is None:
+        events = upkeep.read_events(spark, stored)
+        for width in (5, 15):
+            store.write_partitioned(windows.metrics_rows(events, width), stored.metrics(width), "window_start")
+    return upkeep.reprocess_dead_letters(spark, stored)
+
+
+def erase_users_job(spark: SparkSession, root: str, user_ids: Sequence[str] | None = None, tables: str | None = None) -> DataFrame:
+    """Erase users from the message archive and the tables made of it; by default the user with the most messages."""
+    stored = _stored_tables(spark, root, tables)
+    if tables is None:
+        store.write_partitioned(read_messages(spark, root), stored.archive, "timestamp")
+    if user_ids is None:
+        busiest = upkeep.read_events(spark, stored).filter("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+        user_ids = [busiest.user_id] if busiest else []
+    return upkeep.erase_users(spark, stored, list(user_ids))
+
+
 # ---------------------------------------------------------------- monitoring
 
 
@@ -432,7 +506,7 @@ def merge_into(spark: SparkSession, table: store.Table, batch: DataFrame) -> int
     replaces exactly those dates; returns the rows these hold then. Retrying with the same batch is idempotent
     because the merge keeps the latest write per key.
     """
-    store.finish_swaps(spark, table)
+    store.finish_swaps(spark, table.path)
     dates = [r[0] for r in revisions.touched_dates(batch).collect()]
     merged = revisions.upsert_metrics(store.read_table(spark, table, dates), batch)
     store.replace_dates(merged.withColumn(table.partition_col, F.to_date("window_start")), table, dates)
@@ -621,15 +695,15 @@ def live_push_gaps_job(spark: SparkSession, root: str, limit_s: float = 1.5) ->
 # ---------------------------------------------------------------- streaming replays
 
 
-def _replay(spark: SparkSession, root: str, name: str, batches: int) -> tuple[DataFrame, str]:
-    """Stage the archived messages in arrival order, without copies, and open them as a stream of about ``batches`` triggers.
+def _replay(spark: SparkSession, root: str, name: str, batches: int, copies: bool = False) -> tuple[DataFrame, str]:
+    """Stage the archived messages in arrival order, by default without copies, and open them as a stream of about ``batches`` triggers.
 
     Files hold about a quarter of a million messages, so each trigger has tasks in proportion to the archive.
     """
     work = new_work_dir(spark, name)
     messages = read_messages(spark, root)
     each = max(1, math.ceil(messages.count() / batches / 250_000))
-    stage_replay(messages, f"{work}/replay", batches * each)
+    stage_replay(messages, f"{work}/replay", batches * each, copies)
     return archive_stream(spark, f"{work}/replay", files_per_trigger=each), work
 
 
@@ -651,9 +725,9 @@ def stream_event_metrics_15min_job(spark: SparkSession, root: str, batches: int
 
 def live_ingest_job(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Run the live ingest over the archive; report rows per output and the messages they account for."""
-    stream, work = _replay(spark, root, "live_ingest", batches)
+    stream, work = _replay(spark, root, "live_ingest", batches, copies=True)
     tables = IngestTables(f"{work}/out")
-    run_ingest(stream, tables, available_now=True)
+    run_ingest(stream, tables, available_now=True, copies=True)
     return ingest_report(spark, tables)
 
 

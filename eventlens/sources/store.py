@@ -46,12 +46,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def new_table(spark: SparkSession, name: str, partition_col: str, schema: StructType = METRICS_SCHEMA) -> Table:
     """A fresh, owned table folder under the shared checkpoint root."""
     return Table(new_work_dir(spark, name), partition_col, schema, owned=True)
 
 
-def write_partitioned(df: DataFrame, table: Table, date_of: str, mode: str = "overwrite") -> int:
+def write_partitioned(df: DataFrame, table: Table, date_of: str, mode: str = "overwrite", order: str | None = None) -> int:
     """Write rows partitioned by the UTC date of ``date_of``; returns the rows written.
 
     With ``mode="overwrite"`` only the dates present in ``df`` are replaced
@@ -63,21 +69,25 @@ def write_partitioned(df: DataFrame, table: Table, date_of: str, mode: str = "ov
     use_utc(spark)
     obs = Observation(f"rows_{os.path.basename(table.path)}".replace("-", "_"))
     out = df.withColumn(table.partition_col, F.to_date(F.col(date_of))).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_dates(out, table.path, table.partition_col, mode)
+    write_dates(out, table.path, table.partition_col, mode, order)
     try:
         return int(obs.get["rows"])
     except Py4JJavaError:  # a result known to be empty is planned away, and its count with it
         return 0
 
 
-def write_dates(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Write rows that carry their partition column; an overwrite replaces only the dates they have.
+def write_dates(df: DataFrame, path: str, partition_col: str | list[str], mode: str = "overwrite", order: str | None = None) -> None:
+    """Write rows that carry their partition columns; an overwrite replaces only the dates they have.
 
     Rows are gathered by date first, so the number of files follows the size of
-    the data and not the number of tasks; large dates are split.
+    the data and not the number of tasks; large dates are split. ``order`` sorts
+    each file by a column, so that a filter on it skips most of the file.
     """
-    rows = df.hint("rebalance", F.col(partition_col))
-    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    parts = [partition_col] if isinstance(partition_col, str) else partition_col
+    rows = df.hint("rebalance", *[F.col(p) for p in parts])
+    if order:
+        rows = rows.sortWithinPartitions(*parts, order)
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -124,41 +134,49 @@ def drop_partitions(spark: SparkSession, table: Table, dates: list[str]) -> list
 
 
 def replace_dates(rows: DataFrame, table: Table, dates: list[dt.date]) -> None:
-    """Put the rows, which carry the partition column, in place of all that the table holds for ``dates``.
+    """Put the rows, which carry the partition column, in place of all that the table holds for ``dates``."""
+    spark = rows.sparkSession
+    touched = spark.createDataFrame([(d,) for d in dates], StructType([StructField(table.partition_col, DateType())]))
+    replace_parts(rows, table.path, touched)
+
 
-    Rows and dates are staged beside the table first. Once the dates are written, the
-    swap takes place: now, or through ``finish_swaps`` if this run ends before.
+def replace_parts(rows: DataFrame, path: str, touched: DataFrame) -> None:
+    """Put the rows in place of all that the ``touched`` partitions hold, one row of partition values for each.
+
+    Both are staged beside the table first. Once the partitions are listed, the swap
+    takes place: now, or through ``finish_swaps`` if this run ends before.
     """
-    spark, staging = rows.sparkSession, f"{table.path}_staging/{uuid.uuid4().hex}"
+    spark, staging = rows.sparkSession, f"{path}_staging/{uuid.uuid4().hex}"
     rows.write.parquet(f"{staging}/rows")
-    spark.createDataFrame([(d,) for d in dates], StructType([StructField("date", DateType())])).coalesce(1).write.parquet(f"{staging}/dates")
-    _swap(spark, table, staging)
+    touched.coalesce(1).write.parquet(f"{staging}/touched")
+    _swap(spark, path, staging)
     remove_staging(spark, staging)
 
 
-def _swap(spark: SparkSession, table: Table, staging: str) -> None:
+def _swap(spark: SparkSession, path: str, staging: str) -> None:
     """Move staged rows into the table. Doing it again changes nothing."""
-    part = table.partition_col
-    rows = spark.read.schema(StructType([*table.schema.fields, StructField(part, DateType())])).parquet(f"{staging}/rows")
-    write_dates(rows, table.path, part)
-    filled = {r[0] for r in rows.select(part).distinct().collect()}
-    for (day,) in spark.read.parquet(f"{staging}/dates").collect():
-        if day not in filled and _exists(spark, path := f"{table.path}/{part}={day}"):
-            spark.createDataFrame([], table.schema).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def finish_swaps(spark: SparkSession, table: Table) -> int:
-    """Finish the swaps that earlier runs left half done, and mark them so; returns their number."""
-    fs, folder = _fs(spark, f"{table.path}_staging")
+    rows, touched = spark.read.parquet(f"{staging}/rows"), spark.read.parquet(f"{staging}/touched")
+    parts = touched.columns
+    write_dates(rows, path, parts)
+    emptied = touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect()
+    for values in emptied:
+        folder = "/".join([path, *(f"{p}={v}" for p, v in zip(parts, values, strict=True))])
+        if _exists(spark, folder):
+            spark.createDataFrame([], rows.drop(*parts).schema).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def finish_swaps(spark: SparkSession, path: str) -> int:
+    """Finish the swaps that earlier runs left half done in a table, and mark them so; returns their number."""
+    fs, folder = _fs(spark, f"{path}_staging")
     if not fs.exists(folder):
         return 0
     finished = 0
     for entry in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
         staging = entry.getPath().toString()
         done = _fs(spark, f"{staging}/_DONE")[1]
-        if fs.exists(done) or not _exists(spark, f"{staging}/dates/_SUCCESS"):
+        if fs.exists(done) or not _exists(spark, f"{staging}/touched/_SUCCESS"):
             continue
-        _swap(spark, table, staging)
+        _swap(spark, path, staging)
         fs.create(done).close()
         finished += 1
     return finished

@@ -45,17 +45,18 @@ def archive_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.parquet(folder)
 
 
-def stage_replay(messages: DataFrame, folder: str, files: int) -> list[str]:
+def stage_replay(messages: DataFrame, folder: str, files: int, copies: bool = False) -> list[str]:
     """Lay archived messages out as ``files`` files in arrival order, for a paced replay.
 
     Each file holds one contiguous range of arrival time, so streaming them one
     file per trigger replays the topic in the order the broker received it.
-    Copies of a message (same topic, partition and offset) are left out: a
-    broker never sends an offset twice. Returns the file folders in replay order.
+    Copies of a message (same topic, partition and offset) are left out, since a
+    broker never sends an offset twice, unless ``copies`` are asked for. Returns the file folders in replay order.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    ordered = messages.dropDuplicates(["topic", "partition", "offset"]).repartitionByRange(files, "timestamp", "partition", "offset")
+    once = messages if copies else messages.dropDuplicates(["topic", "partition", "offset"])
+    ordered = once.repartitionByRange(files, "timestamp", "partition", "offset")
     tagged = ordered.withColumn("_part", F.spark_partition_id())
     tagged.write.partitionBy("_part").parquet(folder)
     spark = messages.sparkSession

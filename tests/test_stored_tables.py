@@ -79,12 +79,27 @@ def test_anomalies_include_silent_hours(spark):
     assert judge(4, 10) == [] and judge(4, 11) == [(11, 4.0, "high")] and judge(16, 0) == [(0, 16.0, "low")]
 
 
+def test_search_by_index_finds_the_same_events(spark, data_dir, events_path, tmp_path):
+    from eventlens.model import TEXT_INDEX_SCHEMA
+    from eventlens.sources import store
+
+    root, index = f"{data_dir}/sf0.001", store.Table(f"{tmp_path}/index", "event_date", TEXT_INDEX_SCHEMA)
+    store.write_partitioned(behaviour.event_text_index(spark.read.parquet(events_path)), index, "event_ts", order="term")
+    span = {"start": "2026-05-10T06:00:00Z", "end": "2026-05-11T18:00:00Z"}
+    for query, more in (("upstream", {"n": 7}), ("PAYMENT-SVC: card", {}), ("/basket", {"event_type": "pageview", "n": 500}), ("/basket", span), ("upstream", {"event_type": "pageview"}), ("  ", {})):
+        found = jobs.search_by_index_job(spark, "/nowhere", query, events_path=events_path, index_path=index.path, **more).collect()
+        assert found == jobs.search_events_job(spark, root, query, **more).collect(), query
+
+
 def test_one_command_accounts_for_every_message(spark, data_dir, tmp_path):
     from eventlens.streaming.ingest import IngestTables, ingest_report
 
-    archive = read_messages(spark, f"{data_dir}/sf0.001").dropDuplicates(["topic", "partition", "offset"])
-    archive.repartition(3).write.parquet(f"{tmp_path}/landing")
-    for _ in range(2):  # a second start finds nothing new
+    archive = read_messages(spark, f"{data_dir}/sf0.001")
+    archive.union(archive).repartition(3).write.parquet(f"{tmp_path}/landing/first")
+    archive = archive.dropDuplicates(["topic", "partition", "offset"])
+    for turn in range(2):
+        if turn:  # the same messages land once more after a stop
+            archive.coalesce(1).write.parquet(f"{tmp_path}/landing/again")
         main(["ingest", "--folder", f"{tmp_path}/landing", "--tables", f"{tmp_path}/live", "--once"])
         report = {r["output"]: r["messages"] for r in ingest_report(spark, IngestTables(f"{tmp_path}/live")).collect()}
         assert report["metrics_5min"] == report["metrics_15min"] == archive.count() - report["dead_letters"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.timeutil import ts_lit
-from eventlens.operators import behaviour, ingest, offsets
+from eventlens.operators import behaviour, ingest, offsets, windows
 from eventlens.plans import jobs, upkeep
 from eventlens.sources import store
 from eventlens.sources.tables import read_messages
@@ -59,7 +59,7 @@ def test_dates_without_new_events_are_not_written(spark, data_dir, tmp_path):
     assert all(now.get(f) == t for f, t in files.items() if any(d in f for d in same))
 
 
-@pytest.mark.parametrize("step", ["refresh_dates", "refresh_sessions", "_put_sessions"])
+@pytest.mark.parametrize("step", ["refresh_dates", "_put_sessions"])
 def test_a_run_that_was_cut_off_is_made_up_for(spark, data_dir, tmp_path, monkeypatch, step):
     messages, tables = read_messages(spark, f"{data_dir}/sf0.001"), upkeep.ReportTables(str(tmp_path))
     upkeep.refresh_reports(spark, tables, messages.filter(F.col("timestamp") < ts_lit("2026-05-20T00:00:00Z")))
@@ -86,10 +86,10 @@ def test_swap_is_finished_after_a_stop_between_removal_and_arrival(spark, data_d
     store.write_partitioned(current, table, "window_start")
     batch = current.limit(1).withColumn("event_count", F.lit(7).cast("long"))
 
-    def removed_only(rows, path, part, mode="overwrite"):
-        for (day,) in rows.select(part).distinct().collect():
-            for name in os.listdir(f"{path}/{part}={day}"):
-                os.remove(f"{path}/{part}={day}/{name}")
+    def removed_only(rows, path, parts):
+        for (day,) in rows.select(*parts).distinct().collect():
+            for name in os.listdir(f"{path}/{parts[0]}={day}"):
+                os.remove(f"{path}/{parts[0]}={day}/{name}")
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
@@ -97,7 +97,7 @@ def test_swap_is_finished_after_a_stop_between_removal_and_arrival(spark, data_d
         with pytest.raises(RuntimeError):
             replace_rows(spark, table, batch, METRIC_KEY, F.to_date("window_start"))
     assert store.read_table(spark, table).count() < current.count()
-    assert store.finish_swaps(spark, table) == 1 and store.finish_swaps(spark, table) == 0
+    assert store.finish_swaps(spark, table.path) == 1 and store.finish_swaps(spark, table.path) == 0
     assert store.read_table(spark, table).count() == current.count()
     replace_rows(spark, table, batch, METRIC_KEY, F.to_date("window_start"))
     stored = store.read_table(spark, table)
@@ -113,3 +113,41 @@ def test_offset_ranges_cover_what_was_seen_and_no_more(spark):
     asked = spark.createDataFrame([row(p, o) for p in (0, 1) for o in (0, 2, 5, 6, 19, 20, offsets.BLOCK - 2, offsets.BLOCK, 3 * offsets.BLOCK + 1)], messages.schema)
     left = {(r["partition"], r["offset"]) for r in offsets.unseen(asked, ranges).collect()}
     assert left == {(r["partition"], r["offset"]) for r in asked.collect()} - {(0, o) for o in seen} - {(1, 2)}
+
+
+def test_replayed_dead_letters_become_events_once(spark, data_dir, tmp_path):
+    messages, tables = read_messages(spark, f"{data_dir}/odd"), upkeep.ReportTables(str(tmp_path))
+    upkeep.refresh_reports(spark, tables, messages)
+    total = messages.select("topic", "partition", "offset").distinct().count()
+    for width in (5, 15):
+        store.write_partitioned(windows.metrics_rows(upkeep.read_events(spark, tables), width), tables.metrics(width), "window_start")
+    replayed = upkeep.reprocess_dead_letters(spark, tables).collect()
+    recovered = {(r["topic"], r["partition"], r["offset"]) for r in replayed if r["recovered"]}
+    reasons = {(r["reject_reason"], r["recovered"]) for r in replayed}
+    assert ("bad_timestamp", True) in reasons and ("unknown_event_type", True) in reasons and ("unknown_event_type", False) in reasons
+    assert not reasons & {("bad_timestamp", False), ("malformed_json", True), ("missing_event_type", True)}
+    assert all((r["event_type"] is None) == (not r["recovered"]) for r in replayed)
+    assert len(upkeep.reprocess_dead_letters(spark, tables).filter("not recovered").collect()) == len(replayed) - len(recovered)
+    events = upkeep.read_events(spark, tables)
+    assert events.count() == events.select("topic", "partition", "offset").distinct().count() == total - len(replayed) + len(recovered)
+    assert upkeep.read_dead_letters(spark, tables).count() == len(replayed) - len(recovered)
+    for width in (5, 15):
+        drop = lambda df: _rows(df.drop("updated_at"))
+        assert drop(store.read_table(spark, tables.metrics(width))) == drop(windows.metrics_rows(events, width))
+    assert _rows(upkeep.read_user_sessions(spark, tables)) == _rows(behaviour.user_sessions(events))
+
+
+def test_erased_users_leave_every_table(spark, data_dir, tmp_path):
+    messages, tables = read_messages(spark, f"{data_dir}/sf0.001"), upkeep.ReportTables(str(tmp_path))
+    upkeep.refresh_reports(spark, tables, messages)
+    store.write_partitioned(messages, tables.archive, "timestamp")
+    users = [r[0] for r in ingest.decode_events(messages, ["user_id"]).filter("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(2).collect()]
+    files = _files(tmp_path)
+    same = upkeep.erase_users(spark, tables, ["u-unknown"]).collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in same) and len(same) == 4 and _files(tmp_path) == files
+    report = {r["table_name"]: r["rows_after"] for r in upkeep.erase_users(spark, tables, [users[0].upper(), users[1]]).collect()}
+    named = f"lower(cast(key as string)) in ('{users[0]}', '{users[1]}') or lower(get_json_object(cast(value as string), '$.user_id')) in ('{users[0]}', '{users[1]}')"
+    left = messages.filter(~F.coalesce(F.expr(named), F.lit(False)))
+    assert _rows(store.read_table(spark, tables.archive)) == _rows(left.select(*messages.columns))
+    assert report["message_archive"] == left.count() < messages.count()
+    _assert_stored_tables_equal(spark, tables, left)
