@@ -95,16 +95,17 @@ def fit_language_filters(labelled: DataFrame, sample_per_language: int = 4000, g
     """Learn the filters from rows ``text, lang``; rows without a language are ignored.
 
     Each filter holds the most frequent n-grams of about ``sample_per_language``
-    texts, which texts' own hashes choose, so what reaches the driver is bounded by
+    distinct texts, which texts' own hashes choose. A language with fewer gives all of
+    them, however often they repeat. What reaches the driver is bounded by
     ``grams_per_language`` times the number of languages.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     languages = tuple(sorted(sizes))
     rows = np.zeros((1 << bits, -(-len(languages) // 64)), np.uint64)
     if languages:
-        share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / sizes[lang]))))
-        sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+        share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / max(1, sizes[lang])))))
+        sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
         counts = sample.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
         top = counts.withColumn("rank", rank).where(F.col("rank") <= grams_per_language)
