@@ -6,14 +6,20 @@ smoothed with its neighbours' by a Gaussian; lines above the threshold, the spre
 the smoothed ratios, are content. A region, the lines of one container, is taken as a
 whole if most of its text is content, so that short paragraphs between long ones are
 not lost. Lists, quotes and tables are part of the container around them, unless most
-of their text is links.
+of their text is links. So is every other part of an article.
+
+Tags, roles and class names that usually mean menus, comments or adverts lower the ratio
+of the lines inside, which then are a region of their own. A container that holds most of
+the page's text while no article lies outside it is no such thing, whatever its name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +30,10 @@ from eventlens.llm.arrays import column, result_type, steps
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose text is never part of an article.
-ASIDE = frozenset("aside audio button canvas datalist dialog footer form head iframe map math menu nav noembed noframes noscript object option script select style svg template textarea title video".split())
+#: Elements whose text is never read.
+UNREAD = frozenset("audio button canvas datalist head iframe map math noembed noframes noscript object option script select style svg template textarea title video".split())
+#: Elements that usually stand beside an article.
+ASIDE = frozenset("aside dialog footer form menu nav".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words in a class or id that name page furniture.
 FURNITURE = frozenset(
@@ -39,45 +47,58 @@ _GROUP = _LINE | frozenset("blockquote caption dd details dl dt figcaption figur
 #: Characters a tag of a long paragraph. More do not count, or one huge block would lift the threshold above all others.
 _LONG = 200
 _WORDS = re.compile(r"[a-z]+")
+#: Factor of the ratio of lines in page furniture, and the least threshold as a share of the highest ratio.
+_LOWERED, _LEAST = 0.05, 0.1
+
+
+def _hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return tag in UNREAD or any(
+        name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in (value or "").replace(" ", "").lower() for name, value in attrs
+    )
 
 
 def _furniture(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
     if tag in ASIDE or tag == "header" and not inside_article:
         return True
     for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and (value or "").lower() in ROLES:
-            return True
-        if name == "style" and "display:none" in (value or "").replace(" ", "").lower():
+        if name == "role" and (value or "").lower() in ROLES:
             return True
         if name in ("class", "id") and value and tag not in ("html", "body", "article", "main") and not FURNITURE.isdisjoint(_WORDS.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())):
             return True
     return False
 
 
+class _Element(NamedTuple):
+    """An open element with the numbers of what it stands in; 0 is nothing."""
+
+    tag: str
+    article: int = 0
+    group: int = 0
+    holder: int = 0
+    furniture: int = 0
+
+
 class _Lines(HTMLParser):
-    """``lines`` holds text, number of tags, characters in links, group, container and whether that is an article, of every line outside page furniture."""
+    """``lines`` holds text, number of tags, characters in links and the innermost element of every line; ``within`` the furniture that each piece of furniture stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, int, bool]] = []
-        self.open: list[tuple[str, int]] = [("", 0)]
-        self.made = self.tags = self.linked = self.links = 0
-        self.articles = 0
-        self.skip = 0  # depth of the stack at which furniture began
+        self.lines: list[tuple[str, int, int, _Element]] = []
+        self.open = [_Element("")]
+        self.within = [0]
+        self.counts: Counter[str] = Counter()
+        self.made = self.tags = self.linked = 0
+        self.skip = 0  # depth of the stack at which text is not read
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            article = next((x for x in self.open if x[0] in _ARTICLE), None)
-            group, holder = (article or next(x for x in reversed(self.open) if x[0] not in inner) for inner in (_LINE, _GROUP))
-            self.lines.append((text, self.tags, self.linked, group[1], holder[1], article is not None))
+            self.lines.append((text, self.tags, self.linked, self.open[-1]))
         self.text, self.tags, self.linked = [], 0, 0
 
     def close_to(self, depth: int) -> None:
-        for tag, _ in self.open[depth:]:
-            self.articles -= tag in _ARTICLE
-            self.links -= tag == "a"
+        self.counts.subtract(e.tag for e in self.open[depth:])
         del self.open[depth:]
         if self.skip >= depth:
             self.skip = 0
@@ -90,7 +111,7 @@ class _Lines(HTMLParser):
             if not self.skip:
                 self.flush()
             for i in range(len(self.open) - 1, 0, -1):  # a block ends an open paragraph, an item the item before it
-                name = self.open[i][0]
+                name = self.open[i].tag
                 if name == "p" or name == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                     self.close_to(i)
                     break
@@ -99,11 +120,15 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         self.made += 1
-        if not self.skip and _furniture(tag, attrs, self.articles > 0):
+        if not self.skip and _hidden(tag, attrs):
             self.skip = len(self.open)
-        self.open.append((tag, self.made))
-        self.articles += tag in _ARTICLE
-        self.links += tag == "a"
+        around = self.open[-1]
+        article, furniture = around.article or self.made * (tag in _ARTICLE), around.furniture
+        if not self.skip and _furniture(tag, attrs, around.article > 0):
+            self.within.append(furniture)
+            furniture = len(self.within) - 1
+        self.open.append(_Element(tag, article, around.group if tag in _LINE else self.made, article or (around.holder if tag in _GROUP else self.made), furniture))
+        self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -112,17 +137,17 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE and not self.skip:
             self.flush()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+        for i in range(len(self.open) - 1, 0, -1) if self.counts[tag] > 0 else ():
+            if self.open[i].tag == tag:
                 self.close_to(i)
                 break
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
         if not self.skip:
             self.text.append(data)
-            if self.links:
+            if self.counts["a"] > 0:
                 self.linked += len(data)
 
 
@@ -140,20 +165,35 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.flush()
     if not parser.lines:
         return ""
-    texts, tags, linked, groups, holders, article = zip(*parser.lines, strict=True)
+    texts, tags, linked, inside = zip(*parser.lines, strict=True)
+    _, articles, groups, holders, furniture = (np.array(x) for x in zip(*inside, strict=True))
     sizes = np.array([len(t) for t in texts], float)
     plain = np.maximum(0, sizes - np.minimum(linked, sizes))
-    smooth = _smooth(np.minimum(plain / np.maximum(1, tags), _LONG), sigma)
-    content = smooth >= min(smooth.std(), smooth.max())
+    beside = _beside(parser.within, furniture, plain, articles > 0)[furniture]
+    smooth = _smooth(np.minimum(plain / np.maximum(1, tags), _LONG), sigma) * np.where(beside, _LOWERED, 1.0)
+    content = smooth >= min(max(smooth.std(), _LEAST * smooth.max()), smooth.max())
     _, group = np.unique(groups, return_inverse=True)
     links = np.bincount(group, plain) <= 0.5 * np.bincount(group, sizes)
-    _, region = np.unique(np.where(links[group], groups, holders), return_inverse=True)
+    _, region = np.unique(np.where(beside, -furniture, np.where(links[group], groups, holders)), return_inverse=True)
     kept = np.bincount(region, plain * content) > 0.5 * np.bincount(region, sizes)
     if not kept.any():
-        kept = np.bincount(region, plain * article) > 0
+        kept = np.bincount(region, plain * (articles > 0) * ~beside) > 0
     return "\n".join(t for t, k in zip(texts, kept[region], strict=True) if k)
 
 
+def _beside(within: list[int], furniture: np.ndarray, plain: np.ndarray, article: np.ndarray) -> np.ndarray:
+    """For each piece of furniture whether its text stands beside the article, and doesn't hold it."""
+    held = np.bincount(furniture, plain, minlength=len(within))
+    for i in range(len(within) - 1, 0, -1):
+        held[within[i]] += held[i]
+    free = (furniture == 0) & (plain > 0)
+    outside = np.inf if (free & article).any() else plain[free & (plain >= _LONG / 2)].sum()
+    beside = np.zeros(len(within), bool)
+    for i in range(1, len(within)):
+        beside[i] = beside[within[i]] or held[i] <= max(held[0], _LONG) / 2 or outside > held[i] / 10
+    return beside
+
+
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
     """``id_column, url, text, n_chars`` for every page.
 
