@@ -170,8 +170,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     sizes = np.array([len(t) for t in texts], float)
     plain = np.maximum(0, sizes - np.minimum(linked, sizes))
     beside = _beside(parser.within, furniture, plain, articles > 0)[furniture]
-    smooth = _smooth(np.minimum(plain / np.maximum(1, tags), _LONG), sigma) * np.where(beside, _LOWERED, 1.0)
-    content = smooth >= min(max(smooth.std(), _LEAST * smooth.max()), smooth.max())
+    smooth = _smooth(np.minimum(plain / np.maximum(1, tags), _LONG), sigma)
+    ratio = smooth * np.where(beside, _LOWERED, 1.0)
+    content = ratio >= min(max(ratio.std(), _LEAST * smooth.max()), smooth.max())
     _, group = np.unique(groups, return_inverse=True)
     links = np.bincount(group, plain) <= 0.5 * np.bincount(group, sizes)
     _, region = np.unique(np.where(beside, -furniture, np.where(links[group], groups, holders)), return_inverse=True)
