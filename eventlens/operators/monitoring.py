@@ -137,56 +137,42 @@ def reject_summary(dead: DataFrame, messages: DataFrame) -> DataFrame:
     ).filter(F.col("reject_reason").isin(*REJECT_REASONS))
 
 
-def _rank_of(n: Column, p: int) -> Column:
-    """0-based rank of percentile p among n sorted values: ``min(floor(n * p / 100), n - 1)``."""
-    return F.least(F.floor(n * F.lit(p) / F.lit(100)), n - 1).cast("long")
+def _holding(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The range of values that holds each wanted rank, with its ends, and the rank inside it.
+
+    ``counts`` has the values of every run with their number and ``range``; ranges follow the order of the values.
+    """
+    key = [c for c in ("run_id", "p") if c in counts.columns]
+    sums = counts.groupBy(*key, "range").agg(F.sum("number").alias("number"), F.min("v").alias("low"), F.max("v").alias("high"))
+    upto = F.sum("number").over(Window.partitionBy(*key).orderBy("range"))
+    found = sums.withColumn("upto", upto).join(wanted.select("run_id", "p", "rank"), key)
+    first = F.col("upto") - F.col("number")
+    found = found.filter((first <= F.col("rank")) & (F.col("rank") < F.col("upto")))
+    return found.select("run_id", "p", "range", "low", "high", (F.col("rank") - first).alias("rank"))
 
 
-def latency_percentiles(
-    probes: DataFrame,
-    limit_ms: float = 50.0,
-    percentiles: tuple[int, ...] = (50, 95, 99),
-    accuracy: int = 10_000,
-) -> DataFrame:
+def latency_percentiles(probes: DataFrame, limit_ms: float = 50.0, percentiles: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Exact p50, p95 and p99 of group mean latency per run, and pass/fail on p99.
 
-    The value at 0-based rank ``r = min(floor(n * p / 100), n - 1)`` of each
-    run's sorted values. No run is sorted whole: a bounded sketch per run
-    (``percentile_approx``, rank error at most ``n / accuracy``) brackets each
-    target rank, values below the bracket are only counted (partial
-    aggregation), and just the values inside the bracket, about
-    ``4 n / accuracy`` per run and percentile, are ranked exactly. A run whose
-    bracket misses its rank (the sketch broke its bound) is ranked in full.
+    The value at 0-based rank ``r = min(floor(n * p / 100), n - 1)`` of each run's
+    sorted values. No run is sorted: equal values become one row with their number
+    before the shuffle, and running totals over ranges of values tell which range holds
+    the rank. Ranges are logarithmic first, then even parts of the one found, and at
+    last the single values of the part found there.
     """
-    vals = probes.filter(F.col("mean_latency_ms").isNotNull()).select("run_id", F.col("mean_latency_ms").alias("v"))
-    margin = 2.0 / accuracy
-    probs = []
-    for p in percentiles:
-        probs += [max(0.0, p / 100 - margin), min(1.0, p / 100 + margin)]
-    stats = vals.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("_q"))
-    targets = stats.select(
-        "run_id",
-        "n",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(p).alias("p"), F.col("_q")[2 * i].alias("lo"), F.col("_q")[2 * i + 1].alias("hi"))
-                for i, p in enumerate(percentiles)
-            ])
-        ).alias("t"),
-    ).select("run_id", "n", "t.p", "t.lo", "t.hi")
-    targets = targets.withColumn("r", F.least(F.floor(F.col("n") * F.col("p") / 100), F.col("n") - 1).cast("long"))
-    tagged = vals.join(targets, "run_id")
-    below = tagged.groupBy("run_id", "p").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = tagged.filter(F.col("v").between(F.col("lo"), F.col("hi")))
-    ranked = inside.withColumn("_pos", F.row_number().over(Window.partitionBy("run_id", "p").orderBy("v")) - 1)
-    picked = ranked.join(below, ["run_id", "p"]).filter(F.col("below") + F.col("_pos") == F.col("r"))
-    found = picked.select("run_id", "p", F.col("v").alias("value"))
-    missing = targets.join(found, ["run_id", "p"], "left_anti").select("run_id").distinct()
-    fallback = _ranked_percentiles(vals.join(missing, "run_id", "left_semi"), percentiles)
-    values = found.unionByName(fallback)
-    out = values.groupBy("run_id").pivot("p", list(percentiles)).agg(F.first("value"))
-    out = out.join(stats.select("run_id", "n"), "run_id")
-    return out.select(
+    v, number = F.col("v"), F.count(F.lit(1))
+    counts = probes.filter(F.col("mean_latency_ms").isNotNull()).groupBy("run_id", F.col("mean_latency_ms").alias("v")).agg(number.alias("number"))
+    last = F.lit((1 << 63) - 1)
+    by_size = F.when(F.isnan(v), last).otherwise(F.floor(F.signum(v) * F.log2(1 + F.abs(v)) * 64))
+    runs = counts.groupBy("run_id").agg(F.sum("number").alias("n"))
+    ranks = F.array(*[F.struct(F.lit(p).alias("p"), F.least(F.floor(F.col("n") * p / 100), F.col("n") - 1).cast("long").alias("rank")) for p in percentiles])
+    found = _holding(counts.withColumn("range", by_size), runs.select("run_id", F.inline(ranks)))
+    even = F.coalesce(F.floor((v - F.col("low")) / F.nullif(F.col("high") - F.col("low"), F.lit(0.0)) * 4096), F.lit(0))
+    inside = counts.withColumn("range", by_size).join(found, ["run_id", "range"]).withColumn("range", even)
+    part = _holding(inside, found)
+    values = inside.drop("low", "high", "rank").join(part.select("run_id", "p", "range"), ["run_id", "p", "range"]).withColumn("range", v)
+    value = _holding(values, part).groupBy("run_id").pivot("p", list(percentiles)).agg(F.first("low"))
+    return value.join(runs, "run_id").select(
         "run_id",
         F.col("n").cast("long").alias("samples"),
         *[F.col(str(p)).cast("double").alias(f"p{p}_ms") for p in percentiles],
@@ -194,19 +180,6 @@ def latency_percentiles(
     )
 
 
-def _ranked_percentiles(vals: DataFrame, percentiles: tuple[int, ...]) -> DataFrame:
-    """Exact percentiles by ranking every value of each run (the fallback path)."""
-    w = Window.partitionBy("run_id").orderBy("v")
-    ranked = vals.withColumn("_pos", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("run_id")))
-    rows = ranked.select(
-        "run_id",
-        "v",
-        F.explode(F.array(*[F.struct(F.lit(p).alias("p"), _rank_of(F.col("_n"), p).alias("r")) for p in percentiles])).alias("t"),
-        "_pos",
-    )
-    return rows.filter(F.col("_pos") == F.col("t.r")).select("run_id", F.col("t.p").alias("p"), F.col("v").alias("value"))
-
-
 def latency_percentiles_approx(probes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 of latency per target table, for very large probe sets.
 

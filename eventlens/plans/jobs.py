@@ -19,11 +19,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.functions.timeutil import Instant, date_lit, to_utc, ts_lit
-from eventlens.model import AUDIT_SCHEMA, DEAD_LETTER_SCHEMA, EVENT_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, SNAPSHOT_SCHEMA, TEXT_INDEX_SCHEMA
-from eventlens.operators import behaviour, ingest, monitoring, query, revisions, snapshot, windows
+from eventlens.model import AUDIT_SCHEMA, DEAD_LETTER_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, SNAPSHOT_SCHEMA, TEXT_INDEX_SCHEMA
+from eventlens.operators import behaviour, ingest, monitoring, query, revisions, segments, snapshot, windows
 from eventlens.plans import upkeep
 from eventlens.session import new_work_dir
 from eventlens.sources import store
@@ -550,6 +550,28 @@ def rollover_retention_job(spark: SparkSession, root: str, as_of: Instant = "202
     return report
 
 
+def archive_segments_job(
+    spark: SparkSession, root: str, as_of: Instant = "2026-08-10T00:00:00Z", max_bytes: int = 50_000, retention_days: int = 90, archive: str | None = None
+) -> DataFrame:
+    """Store the raw messages in segments that close daily or at a size, report them, and delete whole segments that are too old.
+
+    In the folder ``archive`` of an earlier run, only segments that hold another number of
+    messages than before are written.
+    """
+    segmented = segments.with_segments(read_messages(spark, root), max_bytes)
+    path = new_work_dir(spark, "segments")
+    report = segments.archive_report(segmented, as_of, dt.timedelta(days=retention_days))
+    report.write.parquet(f"{path}/report")
+    report = spark.read.schema(report.schema).parquet(f"{path}/report")
+    parts = ["segment_date", "segment_no"]
+    archive = archive or f"{path}/archive"
+    held = store.read_folder(spark, archive, StructType([*MESSAGE_SCHEMA.fields, StructField(parts[0], DateType()), StructField(parts[1], LongType())]))
+    same = held.groupBy(*parts).agg(F.count("*").alias("messages"))
+    changed = report.filter("action = 'keep'").join(same, [*parts, "messages"], "left_anti").select(*parts)
+    store.write_dates(segmented.join(changed, parts, "left_semi").select(*MESSAGE_SCHEMA.names, *parts), archive, parts)
+    return report
+
+
 def repair_index_job(
     spark: SparkSession, root: str, down_from: Instant = "2026-04-27T18:36:00Z", down_to: Instant = "2026-04-27T19:00:00Z"
 ) -> DataFrame:

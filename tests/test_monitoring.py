@@ -72,7 +72,10 @@ def test_exact_percentiles_on_many_distinct_values_and_small_runs(spark):
         assert out[run]["samples"] == n
 
 
-def test_fallback_path_matches(spark):
-    vals = spark.createDataFrame([(1, float(v)) for v in (5, 1, 4, 2, 3)], "run_id long, v double")
-    got = {r["p"]: r["value"] for r in monitoring._ranked_percentiles(vals, (50, 95, 99)).collect()}
-    assert got == {50: 3.0, 95: 5.0, 99: 5.0}
+def test_percentiles_of_ties_and_extremes(spark):
+    inf = float("inf")
+    runs = {1: [7.25] * 300 + [1e-300] * 3, 2: [-5.0, -5.5, 0.0, -0.25, 3.0], 3: [1e300, inf, 2.0], 4: [100 + i * 1e-12 for i in range(500)]}
+    rows = [(0, run, 0, "metrics_5min", T, 50, 0, v) for run, values in runs.items() for v in values]
+    for r in monitoring.latency_percentiles(spark.createDataFrame(rows, PROBE_SCHEMA)).collect():
+        ordered = sorted(runs[r["run_id"]])
+        assert [r["p50_ms"], r["p95_ms"], r["p99_ms"]] == [ordered[min(len(ordered) * p // 100, len(ordered) - 1)] for p in (50, 95, 99)]
