@@ -12,10 +12,8 @@ and never trained.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +22,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrays import column, mixed, result_type, steps
+from eventlens.llm.arrays import as_text, column, flat, mixed, result_type, steps
 
 SPACE = "▁"
-_UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 _KEPT = 400_000
 #: Longest word, in characters, whose agenda is a row of the shared array, and rows of that array.
 _ROW_CHARS, _ROWS = 40, 4096
@@ -182,23 +179,21 @@ class Vocabulary:
             made += terms
         return out
 
-    def segment_places(self, units: list[str], keys: np.ndarray, dropout: float, plain: dict[str, tuple[bytes, bytes]]) -> list[bytes]:
-        """What ``segment_all`` gives, for words of which many are equal; ``plain`` keeps their segmentations without dropout and the merges of those."""
-        number = {unit: i for i, unit in enumerate(dict.fromkeys(units))}
-        new, made = [u for u in number if u not in plain and len(u) <= _ROW_CHARS], []
+    def segment_places(self, words: list[str], word: np.ndarray, keys: np.ndarray, dropout: float, plain: dict[str, tuple[bytes, bytes]]) -> list[bytes]:
+        """What ``segment_all`` gives for ``words[i]`` for every ``i`` of ``word``; ``plain`` keeps the segmentations without dropout and the merges of those."""
+        new, made = [u for u in words if u not in plain and len(u) <= _ROW_CHARS], []
         ids = self.segment_all(new, np.zeros(len(new), np.uint64), 0, made)
         plain.update(zip(new, zip(ids, made, strict=True), strict=True))
-        ids, terms = zip(*(plain.get(u, (b"", b"")) for u in number), strict=True) if number else ((), ())
-        word = np.fromiter(map(number.__getitem__, units), np.int64, len(units))
+        ids, terms = zip(*(plain.get(u, (b"", b"")) for u in words), strict=True) if words else ((), ())
         sizes = np.fromiter(map(len, terms), np.int64, len(terms)) // 8
         many = sizes[word]
-        place = np.repeat(np.arange(len(units)), many)
+        place = np.repeat(np.arange(len(word)), many)
         at = np.arange(len(place)) + np.repeat((np.cumsum(sizes) - sizes)[word] - (np.cumsum(many) - many), many)
         again = np.fromiter((not own for own in ids), bool, len(ids))[word]  # too long to be kept
         again[place[_skipped(keys[place] + np.frombuffer(b"".join(terms), np.uint64)[at], dropout)]] = True
         del place, at, many  # the largest arrays, not needed while words are segmented
         out, again = [ids[i] for i in word.tolist()], np.flatnonzero(again)
-        for i, own in zip(again.tolist(), self.segment_all([units[i] for i in again.tolist()], keys[again], dropout), strict=True):
+        for i, own in zip(again.tolist(), self.segment_all([words[i] for i in word[again].tolist()], keys[again], dropout), strict=True):
             out[i] = own
         return out
 
@@ -226,6 +221,22 @@ def _plain(model: bytes) -> dict[str, tuple[bytes, bytes]]:
     return {}
 
 
+def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the number of the word at every place, and where each text's places begin.
+
+    Each text gets a space before it. A word is a run of spaces and what follows it up to the next space or newline; a newline is one too.
+    """
+    data, offsets = flat(pc.binary_join_element_wise(pa.scalar("", pa.large_string()), as_text(texts), pa.scalar(" ", pa.large_string())))
+    space, line = data == 32, data == 10
+    starts = space | line
+    starts[1:] &= ~space[:-1] | line[1:]
+    starts[1:] |= line[:-1]
+    starts[offsets[:-1]] = True
+    ends = np.append(np.flatnonzero(starts), len(data))
+    coded = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), np.searchsorted(ends, offsets)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -246,12 +257,11 @@ def encode_subwords(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: i
         for batch in steps(batches, size=_STEP):
             if len(plain) >= _KEPT:
                 plain.clear()
-            units = [_UNIT.findall(" " + (text or "")) for text in column(batch, "text").to_pylist()]
-            ends = np.cumsum([0, *map(len, units)])
+            words, word, ends = _words(column(batch, "text"))
             own = np.repeat(column(batch, "key").to_numpy().view(np.uint64), np.diff(ends))
             place = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
             keys = mixed(own ^ place.astype(np.uint64)) >> np.uint64(32)
-            found = vocabulary.segment_places(list(chain.from_iterable(units)), keys, dropout, plain)
+            found = vocabulary.segment_places(words, word, keys, dropout, plain)
             breaks = np.cumsum([0, *map(len, found)])[ends] // 4
             yield pa.RecordBatch.from_arrays([column(batch, "id"), pa.ListArray.from_arrays(pa.array(breaks, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))], ["id", "ids"])
 

@@ -9,7 +9,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from eventlens.llm import lattice, repeats
+from eventlens.llm import lattice, repeats, subwords
 from eventlens.llm.language import fit_language_filters, identify_language
 from eventlens.llm.packing import pack_documents
 from eventlens.llm.quality import POLICIES, ablations, passes, quality_ledger
@@ -199,11 +199,19 @@ def test_every_occurrence_of_a_word_draws_its_own_merges(spark, model):
 
 def test_kept_segmentations_change_no_result(model):
     vocabulary, plain = Vocabulary(model), {}
-    words = [" internationalisation", " a", "\n", " été", " 🦆x", " " + "aaab" * 40, " the", "ooooooo"] * 50
-    keys = np.random.default_rng(1).integers(0, 2**32, len(words), dtype=np.uint64)
+    words = [" internationalisation", " a", "\n", " été", " 🦆x", " " + "aaab" * 40, " the", "ooooooo"]
+    word = np.tile(np.arange(len(words)), 50)
+    keys = np.random.default_rng(1).integers(0, 2**32, len(word), dtype=np.uint64)
     for dropout in (0, 0.1, 0.6, 1):
-        assert vocabulary.segment_places(words, keys, dropout, plain) == vocabulary.segment_all(words, keys, dropout)
-    assert vocabulary.segment_places([], keys[:0], 0.1, plain) == []
+        assert vocabulary.segment_places(words, word, keys, dropout, plain) == vocabulary.segment_all([words[i] for i in word], keys, dropout)
+    assert vocabulary.segment_places([], word[:0], keys[:0], 0.1, plain) == []
+
+
+def test_words_of_a_batch_are_those_of_each_text():
+    texts = ["a  b", " \n \n\n x", "", "é\n", None, "\n", "  ", "a b\nc  ", "x\n\ny"]
+    words, word, ends = subwords._words(pa.array(texts))
+    found = [[words[i] for i in word[s:e]] for s, e in zip(ends, ends[1:])]
+    assert found == [re.findall(r" +[^ \n]*|[^ \n]+|\n", f" {text or ''}") for text in texts]
 
 
 def test_lattice_sums_over_all_segmentations(model):
