@@ -22,18 +22,20 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     The state of a block of offsets is the runs of offsets seen in it, usually a single
     one, so state grows with the gaps and not with the messages.
     """
+    columns = MESSAGE_SCHEMA.names
+
+    # Defined here so that it reaches executors that don't have this package.
+    def new_ones(key: tuple[str, int, int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """The rows of one block whose offsets are in none of its runs, which then take them in."""
+        seen = np.zeros(BLOCK + 2, np.int8)  # one place before the block and one after it stay free
+        for first, end in np.frombuffer(state.get[0], np.int32).reshape(-1, 2) if state.exists else ():
+            seen[first:end] = 1
+        for rows in parts:
+            place = (rows["offset"] - key[2] * BLOCK + 1).to_numpy()
+            new = (seen[place] == 0) & ~rows["offset"].duplicated().to_numpy()
+            seen[place] = 1
+            yield rows.loc[new, columns]
+        state.update(((np.flatnonzero(np.diff(seen)) + 1).astype(np.int32).tobytes(),))
+
     blocks = messages.withColumn("block", F.floor(F.col("offset") / BLOCK).cast("long")).groupBy("topic", "partition", "block")
-    return blocks.applyInPandasWithState(_new_ones, MESSAGE_SCHEMA, "runs binary", "append", GroupStateTimeout.NoTimeout)
-
-
-def _new_ones(key: tuple[str, int, int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The rows of one block whose offsets are in none of its runs, which then take them in."""
-    seen = np.zeros(BLOCK + 2, np.int8)  # one place before the block and one after it stay free
-    for first, end in np.frombuffer(state.get[0], np.int32).reshape(-1, 2) if state.exists else ():
-        seen[first:end] = 1
-    for rows in parts:
-        place = (rows["offset"] - key[2] * BLOCK + 1).to_numpy()
-        new = (seen[place] == 0) & ~rows["offset"].duplicated().to_numpy()
-        seen[place] = 1
-        yield rows.loc[new, MESSAGE_SCHEMA.names]
-    state.update(((np.flatnonzero(np.diff(seen)) + 1).astype(np.int32).tobytes(),))
+    return blocks.applyInPandasWithState(new_ones, MESSAGE_SCHEMA, "runs binary", "append", GroupStateTimeout.NoTimeout)
