@@ -214,7 +214,7 @@ def duplicate_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_sessions_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
-    """The per-user session table, written keyed (bucketed) by user and session."""
+    """The per-user session table; each session lies in the file that the hash of its key names, in order of user and session."""
     sessions = behaviour.user_sessions(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "page", "duration_ms", "amount_usd"], events_path))
     path = new_work_dir(spark, "user_sessions")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
