@@ -14,8 +14,10 @@ its distinct words, however often they occur in it.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from eventlens.llm.subwords import Vocabulary
 _LN10 = math.log(10)
 #: Uses taken off each known word's count; they are left to words as the lattice spells them.
 DISCOUNT = 0.75
+#: Bytes of the longest words that are spelled together, one position of all of them at a time.
+LONG = 256
 
 
 @dataclass(frozen=True)
@@ -66,9 +70,57 @@ def _vocabulary_pieces(model: bytes) -> Pieces:
     return Pieces(hashes[order], np.log(weights / weights.sum())[order], max(map(len, words)), likely)
 
 
+def _edges(total: np.ndarray, pieces: Pieces, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Where the pieces that end after ``start`` up to ``stop`` begin, which they are, and the first of each end."""
+    found = []
+    for size in range(1, min(stop, pieces.longest) + 1):
+        ends = np.arange(max(start + 1, size), stop + 1)
+        hit, at = pieces.find(span_hash(total, ends - size, ends))
+        found.append((ends[hit], ends[hit] - size, at))
+    ends, begins, at = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(ends, kind="stable")
+    return begins[order], at[order], np.searchsorted(ends[order], np.arange(start + 1, stop + 2)).tolist()
+
+
+def _forward_long(word: np.ndarray, pieces: Pieces, used: np.ndarray | None, stretch: int = 1 << 16) -> float:
+    """The same for one long word: the pieces of a whole stretch are found at once, then summed end by end.
+
+    Expected uses are added to ``used``, if given: each node hands the share of
+    segmentations that pass it down to the nodes before it.
+    """
+    total, n = running(np.concatenate([np.array([32], np.uint8), word])), len(word) + 1
+    forward = array("d", bytes(8 * (n + 1)))
+    for start in range(0, n, stretch):
+        begins, at, first = _edges(total, pieces, start, min(n, start + stretch))
+        begins, logs = begins.tolist(), pieces.logs[at].tolist()
+        for end, (a, b) in enumerate(pairwise(first), start + 1):
+            ways = [forward[begin] + log for begin, log in zip(begins[a:b], logs[a:b], strict=True)]
+            top = max(ways)
+            forward[end] = top + math.log(sum(math.exp(way - top) for way in ways))
+    if used is not None:
+        passing = array("d", bytes(8 * (n + 1)))
+        passing[n], sums = 1.0, np.frombuffer(forward)
+        for start in reversed(range(0, n, stretch)):
+            begins, at, first = _edges(total, pieces, start, min(n, start + stretch))
+            ends = np.repeat(np.arange(start + 1, start + len(first)), np.diff(first))
+            shares, sources = np.exp(sums[begins] + pieces.logs[at] - sums[ends]).tolist(), begins.tolist()
+            for end in range(start + len(first) - 1, start, -1):
+                for edge in range(first[end - start - 1], first[end - start]):
+                    shares[edge] *= passing[end]
+                    passing[sources[edge]] += shares[edge]
+            used += np.bincount(at, shares, minlength=len(used))
+    return forward[n]
+
+
 def _forward(words: pa.Array, pieces: Pieces, fit: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probability of each word; with ``fit``, also each piece's expected number of uses."""
     lengths = np.diff(flat(words)[1])
+    if lengths.max(initial=0) > LONG:
+        short, logs, (data, offsets) = np.flatnonzero(lengths <= LONG), np.empty(len(lengths)), flat(words)
+        logs[short], used = _forward(words.take(pa.array(short)), pieces, fit)
+        for i in np.flatnonzero(lengths > LONG):
+            logs[i] = _forward_long(data[offsets[i] : offsets[i + 1]], pieces, used if fit else None)
+        return logs, used
     order = np.argsort(-lengths, kind="stable")
     sizes = lengths[order] + 1  # each word follows a space
     taken = words.take(pa.array(order))
@@ -179,7 +231,7 @@ def score_texts(docs: DataFrame, training: Column, model: bytes, id_column: str
             yield pa.RecordBatch.from_arrays([pa.array(span_hash(running(data), offsets[:-1], offsets[1:]).view(np.int64)), pa.array(n), pa.array(log)], ["hash", "n", "log"])
 
     blocks = max(1, math.ceil(size / block_bytes))
-    dealt = rows.select("id", "text", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).alias("block"))
+    dealt = rows.select("id", "text", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).alias("block")).repartition(blocks, "block")
 
     def ask(block: pa.Table) -> pa.Table:
         found = np.zeros(0, np.uint64)

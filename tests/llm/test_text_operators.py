@@ -233,6 +233,17 @@ def test_lattice_sums_over_all_segmentations(model):
         assert math.isclose(math.exp(log), total, rel_tol=1e-9)
 
 
+def test_long_words_score_like_short_ones(model, monkeypatch):
+    pieces = lattice._vocabulary_pieces(model)
+    words = pa.array(["other", "", "ab中é+/0" * 90, "x" * 300, "interna" * 200], pa.large_string())
+    logs, used = lattice._forward(words, pieces, fit=True)
+    monkeypatch.setattr(lattice._forward_long, "__defaults__", (97,))
+    cut_logs, cut_used = lattice._forward(words, pieces, fit=True)
+    monkeypatch.setattr(lattice, "LONG", 1 << 30)
+    for got, want in zip((logs, used, cut_logs, cut_used), lattice._forward(words, pieces, fit=True) * 2, strict=True):
+        assert np.allclose(got, want, rtol=1e-9, atol=1e-6)
+
+
 def test_text_scores_equal_plain_counts(documents, model):
     rows = [(r.doc_id, WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))) for r in documents.collect()]
     used = Counter(w for i, words in rows if i is not None and i % 3 for w in [*words, None])
