@@ -60,7 +60,7 @@ def _has_more(text: Column) -> Column:
     a brace also as a field, since each wrapping hides what its own closing sign starts.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    plain = F.instr(text, "}") == F.length(F.regexp_replace(text, r"[ \t\r\n]+\z", ""))
+    plain = F.instr(text, "}") == F.length(F.rtrim(text, F.lit(" \t\r\n")))
     element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", strict)
     field = F.from_json(F.concat(F.lit('{"_":'), text, F.lit("}")), StructType.fromDDL(f"_ struct<_: string>, {_CORRUPT} string"), _PARSE_OPTIONS)
     alone = (F.coalesce(F.size(element), F.lit(-1)) == 1) & (~text.rlike(r"\}\s*\]") | field.getField(_CORRUPT).isNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -58,7 +58,12 @@ def with_parsed_payload(df: DataFrame, fields: Sequence[str] | None = None) -> D
     """
     df = df.withColumn("_text", payload_text(F.col("value")))
     parsed = parse_payload(F.col("_text"), None if fields is None else tuple(fields))
-    return df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    return df.select("*", _once(parsed, "_parsed"))
+
+
+def _once(value: Column, name: str) -> Column:
+    """The value behind a one-row ``explode``, which later filters and columns read without computing it again."""
+    return F.explode(F.array(value)).alias(name)
 
 
 # Payload fields every decode reads: validity depends on them.
@@ -93,8 +98,8 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] | None = None)
     """Decode every message row and attach its reject reason (NULL when valid).
 
     ``fields`` limits the payload fields parsed; the others come out NULL. The
-    parse sits behind a one-row ``explode`` so the validity filter that callers
-    apply cannot be pushed below it and re-run the JSON parser once per
+    parse and the event time sit behind one-row ``explode``s so the validity filter
+    that callers apply cannot be pushed below them and compute them once per
     reference. Copies are not removed here, so callers filter first and remove
     copies from the smaller, narrower result.
     """
@@ -109,9 +114,8 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] | None = None)
         "key",
         "raw_value",
         is_json_object(F.col("_text"), F.col("_parsed")).alias("_is_object"),
-        *[_payload_column(name, parsed_fields) for name in PAYLOAD_FIELDS],
-    )
-    out = out.withColumn("event_ts", event_time(F.col("timestamp")))
+        *[_once(_payload_column(name, parsed_fields), name) if name == "timestamp" else _payload_column(name, parsed_fields) for name in PAYLOAD_FIELDS],
+    ).select("*", _once(event_time(F.col("timestamp")), "event_ts"))
     return out.withColumn(
         "reject_reason", reject_reason(F.col("_is_object"), F.col("event_type"), F.col("event_ts"))
     )

@@ -68,3 +68,8 @@ def test_dashboard_jobs_read_a_stored_current_table(spark, data_dir):
         if "latest" in direct.columns:
             direct, from_table = direct.drop("latest"), from_table.drop("latest")
         assert direct.exceptAll(from_table).count() == 0 and from_table.exceptAll(direct).count() == 0
+
+
+def test_event_time_is_computed_once(spark, data_dir):
+    plan = ingest.decode_events(read_messages(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp)") == 1
