@@ -217,3 +217,17 @@ METRICS = {
 GRANULARITIES = {"5m": 5, "15m": 15, "1h": 60, "1d": 1440}
 DIMENSIONS = ("event_type", "region")
 DURATIONS = {"5m": 5, "15m": 15, "1h": 60, "6h": 360, "24h": 1440}
+
+# Daily metric rows as stored: sums and weights, to which later runs can add.
+_DAILY_SUMS = ("duration_sum", "purchase_total_usd", "amount_sum")
+DAILY_SCHEMA = StructType(
+    [StructField("event_type", StringType()), StructField("region", StringType())]
+    + [
+        StructField(name, DoubleType() if name in _DAILY_SUMS else LongType())
+        for name in (
+            "windows", "event_count", "duration_sum", "duration_weight", "purchase_total_usd", "amount_sum", "amount_weight",
+            "severity_info", "severity_warning", "severity_error", "severity_critical",
+        )
+    ]
+    + [StructField("folded_until", TimestampType())]
+)

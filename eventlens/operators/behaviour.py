@@ -243,6 +243,14 @@ def indexed_matches(index: DataFrame, query: str, start: Instant | None = None,
     return hits.filter(F.col("terms") == len(terms)).drop("terms") if terms else hits.drop("terms").limit(0)
 
 
+def search_facets(matches: DataFrame) -> DataFrame:
+    """Matching events by date, event type, region and severity, with the latest of each value; NULL values give no row."""
+    values = {"event_date": F.to_date("event_ts").cast("string"), **{c: F.col(c) for c in ("event_type", "region", "severity")}}
+    facets = F.array(*[F.struct(F.lit(name).alias("facet"), value.alias("value")) for name, value in values.items()])
+    rows = matches.select("event_ts", F.inline(facets)).filter(F.col("value").isNotNull())
+    return rows.groupBy("facet", "value").agg(F.count("*").alias("events"), F.max("event_ts").alias("last_seen"))
+
+
 def user_summary(events: DataFrame) -> DataFrame:
     """Per user: first and last seen, page views, purchases, sessions and spend."""
     et = F.col("event_type")
@@ -281,6 +289,58 @@ def daily_kpis(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_user_activity(events: DataFrame, limit_ms: int = 1000) -> DataFrame:
+    """One row per UTC date and user (NULL too) with views, purchases and spend, and how durations lie about ``limit_ms``."""
+    view, purchase, ms = F.col("event_type") == "pageview", F.col("event_type") == "purchase", F.when(F.col("event_type") == "pageview", F.col("duration_ms")).cast("long")
+    return events.filter(view | purchase).groupBy(F.to_date("event_ts").alias("event_date"), "user_id").agg(
+        F.count_if(view).alias("views"), F.count_if(purchase).alias("bought"), exact_sum(F.when(purchase, F.col("amount_usd"))).alias("spent"),
+        F.count(ms).alias("timed"), F.count_if(ms < limit_ms).alias("below"), F.max(F.when(ms < limit_ms, ms)).alias("lower"), F.min(F.when(ms >= limit_ms, ms)).alias("upper"),
+    )
+
+
+def automated_users(activity: DataFrame, min_views: int = 20, limit_ms: int = 1000) -> DataFrame:
+    """Users with at least ``min_views`` timed page views whose median duration is below ``limit_ms``, from their daily activity.
+
+    The median of an even number is the mean of the middle two. Whether it is below the
+    limit follows from how many views are below it and, if these are exactly half, from
+    the two nearest to the limit, so no user's views are ever sorted.
+    """
+    users = activity.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.sum("timed").alias("timed"), F.sum("below").alias("below"), F.max("lower").alias("lower"), F.min("upper").alias("upper")
+    )
+    half = (2 * F.col("below") == F.col("timed")) & (F.col("lower") + F.col("upper") < 2 * limit_ms)
+    return users.filter((F.col("timed") >= min_views) & ((2 * F.col("below") > F.col("timed")) | half)).select("user_id")
+
+
+def daily_people_kpis(activity: DataFrame, automated: DataFrame) -> DataFrame:
+    """Per UTC date: views, purchases, revenue and users without the ``automated`` ones (``user_id``), whose events are only counted."""
+    rows = activity.join(automated.select("user_id", F.lit(True).alias("_automated")), "user_id", "left")
+    human = F.col("_automated").isNull()
+    total = lambda value, rows: F.coalesce(F.sum(F.when(rows, value)), F.lit(0))
+    return rows.groupBy("event_date").agg(
+        total(F.col("views") + F.col("bought"), ~human).alias("automated_events"), total(F.col("views"), human).alias("pageviews"), total(F.col("bought"), human).alias("purchases"),
+        F.coalesce(exact_sum(F.when(human, F.col("spent"))), F.lit(0.0)).alias("revenue_usd"), F.count(F.when(human, F.col("user_id"))).alias("people"),
+    )
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Per week in which users were first seen and later week: how many of them came back, and what they spent.
+
+    Weeks start on Monday. Each user's events become one row a week first.
+    """
+    purchase = F.col("event_type") == "purchase"
+    rows = events.filter(F.col("event_type").isin("pageview", "purchase") & F.col("user_id").isNotNull())
+    weekly = rows.groupBy("user_id", F.to_date(F.date_trunc("week", "event_ts")).alias("week")).agg(exact_sum(F.when(purchase, F.col("amount_usd"))).alias("spent"))
+    since = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = since.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")).agg(
+        F.count("*").alias("active_users"), F.coalesce(exact_sum(F.col("spent")), F.lit(0.0)).alias("spent_usd")
+    )
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", size).select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("rate"), "spent_usd"
+    )
+
+
 def service_error_summary(events: DataFrame) -> DataFrame:
     """Errors per UTC date, service and error code, split by exact severity."""
     rows = events.filter(F.col("event_type") == "system_error")

@@ -18,9 +18,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from eventlens.functions.numeric import exact_sum
 from eventlens.functions.timeutil import Instant, interval_lit, to_utc, ts_lit
-from eventlens.model import METRIC_COLUMNS, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA
+from eventlens.model import DAILY_SCHEMA, METRIC_COLUMNS, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA
 
 
 def window_date(col: str = "window_start") -> Column:
@@ -137,6 +139,36 @@ def expire_rows(current: DataFrame, as_of: Instant, ttl: dt.timedelta = dt.timed
     return current.filter(F.col("updated_at") > ts_lit(cutoff))
 
 
+_SEVERITY_COUNTS = ("severity_info", "severity_warning", "severity_error", "severity_critical")
+
+
+def fold_days(current: DataFrame, daily: DataFrame, cutoff: Column) -> DataFrame:
+    """The stored daily rows with the 5-minute rows written up to ``cutoff`` added to them.
+
+    Both carry ``window_date``. Rows written up to a date's ``folded_until`` are in its daily rows already.
+    """
+    done = daily.groupBy("window_date").agg(F.max("folded_until").alias("_done"))
+    expired = current.filter(F.col("updated_at") <= cutoff).join(done, "window_date", "left").filter(F.col("_done").isNull() | (F.col("updated_at") > F.col("_done")))
+    weigh = lambda mean: (F.col(mean) * F.col("event_count"), F.when(F.col(mean).isNotNull(), F.col("event_count")).otherwise(0))
+    (duration, duration_weight), (amount, amount_weight) = weigh("avg_duration_ms"), weigh("avg_amount_usd")
+    rows = expired.select(
+        "window_date", "event_type", "region", F.lit(1).cast("long").alias("windows"), "event_count", duration.alias("duration_sum"), duration_weight.alias("duration_weight"),
+        "purchase_total_usd", amount.alias("amount_sum"), amount_weight.alias("amount_weight"), *_SEVERITY_COUNTS, cutoff.alias("folded_until"),
+    )
+    sums = [exact_sum(F.col(f.name)) if f.dataType == DoubleType() else F.sum(f.name) for f in DAILY_SCHEMA.fields[2:-1]]
+    return rows.unionByName(daily).groupBy("window_date", "event_type", "region").agg(
+        *[total.alias(f.name) for total, f in zip(sums, DAILY_SCHEMA.fields[2:-1], strict=True)], F.max("folded_until").alias("folded_until")
+    )
+
+
+def daily_means(daily: DataFrame) -> DataFrame:
+    """Daily metrics with means weighted by event counts; NULL where nothing weighs."""
+    mean = lambda name: F.when(F.col(f"{name}_weight") != 0, F.col(f"{name}_sum") / F.col(f"{name}_weight"))
+    return daily.select(
+        "event_type", "region", "window_date", "windows", "event_count", mean("duration").alias("avg_duration_ms"), "purchase_total_usd", mean("amount").alias("avg_amount_usd"), *_SEVERITY_COUNTS
+    )
+
+
 def segment_report(revisions: DataFrame, as_of: Instant, retention: dt.timedelta = dt.timedelta(days=90)) -> DataFrame:
     """One row per daily segment of the revision log (UTC date of ``updated_at``).
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.functions.timeutil import Instant, date_lit, to_utc, ts_lit
-from eventlens.model import AUDIT_SCHEMA, DEAD_LETTER_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, SNAPSHOT_SCHEMA, TEXT_INDEX_SCHEMA
+from eventlens.model import AUDIT_SCHEMA, DAILY_SCHEMA, DEAD_LETTER_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRICS_SCHEMA, REVISION_SCHEMA, SESSION_SCHEMA, SNAPSHOT_SCHEMA, TEXT_INDEX_SCHEMA
 from eventlens.operators import behaviour, ingest, monitoring, query, revisions, segments, snapshot, windows
 from eventlens.plans import upkeep
 from eventlens.session import new_work_dir
@@ -294,6 +294,38 @@ def event_text_index_job(spark: SparkSession, root: str, events_path: str | None
     return store.read_table(spark, table, with_partition=True).select("event_date", *TEXT_INDEX_SCHEMA.names)
 
 
+def _searchable(spark: SparkSession, root: str, events_path: str | None, index_path: str | None) -> tuple[str, store.Table]:
+    """Stored events and their text index, made first unless given."""
+    if events_path is None:
+        folder = new_work_dir(spark, "searched")
+        decode_events_job(spark, root, tables=folder)
+        events_path = f"{folder}/events"
+    index = store.Table(index_path or new_work_dir(spark, "text_index"), "event_date", TEXT_INDEX_SCHEMA)
+    if index_path is None:
+        events = _events(spark, root, ["topic", "partition", "offset", "event_ts", "message", "page"], events_path)
+        store.write_partitioned(behaviour.event_text_index(events), index, "event_ts", order="term")
+    return events_path, index
+
+
+def search_facets_job(
+    spark: SparkSession,
+    root: str,
+    query_text: str = "upstream",
+    event_type: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    events_path: str | None = None,
+    index_path: str | None = None,
+) -> DataFrame:
+    """All matches of a text search, looked up in the stored text index, broken down as filters beside the results."""
+    events_path, index = _searchable(spark, root, events_path, index_path)
+    hits = behaviour.indexed_matches(store.read_table(spark, index, with_partition=True), query_text, start, end)
+    events = store.read_folder(spark, events_path, _STORED_EVENTS)
+    if event_type:
+        events = events.filter(F.col("event_type") == event_type)
+    return behaviour.search_facets(events.join(hits, hits.columns, "left_semi"))
+
+
 def search_by_index_job(
     spark: SparkSession,
     root: str,
@@ -310,14 +342,7 @@ def search_by_index_job(
     Dates are looked up from the newest back, twice as many each time, until ``n`` events
     are found. Only dates with matches are then opened in the events table.
     """
-    if events_path is None:
-        folder = new_work_dir(spark, "searched")
-        decode_events_job(spark, root, tables=folder)
-        events_path = f"{folder}/events"
-    index = store.Table(index_path or new_work_dir(spark, "text_index"), "event_date", TEXT_INDEX_SCHEMA)
-    if index_path is None:
-        events = _events(spark, root, ["topic", "partition", "offset", "event_ts", "message", "page"], events_path)
-        store.write_partitioned(behaviour.event_text_index(events), index, "event_ts", order="term")
+    events_path, index = _searchable(spark, root, events_path, index_path)
     dates = [dt.date.fromisoformat(d) for d in reversed(store.partition_dates(spark, index))]
     dates = [d for d in dates if (start is None or d >= to_utc(start).date()) and (end is None or d <= to_utc(end).date())]
     key, columns = ["topic", "partition", "offset", "event_ts"], ["topic", "partition", "offset", "event_ts", "event_type", "page", "message"]
@@ -355,6 +380,21 @@ def daily_kpis_job(spark: SparkSession, root: str, events_path: str | None = Non
     return behaviour.daily_kpis(_events(spark, root, ["event_type", "event_ts", "user_id", "session_id", "amount_usd"], events_path))
 
 
+def automated_traffic_job(spark: SparkSession, root: str, min_views: int = 20, limit_ms: int = 1000, events_path: str | None = None) -> DataFrame:
+    """Daily figures without automated accounts, which are listed in a table of their own first."""
+    events = _events(spark, root, ["event_type", "event_ts", "user_id", "duration_ms", "amount_usd"], events_path)
+    path = new_work_dir(spark, "automated_traffic")
+    behaviour.daily_user_activity(events, limit_ms).write.parquet(f"{path}/activity")
+    activity = spark.read.parquet(f"{path}/activity")
+    behaviour.automated_users(activity, min_views, limit_ms).write.parquet(f"{path}/automated_users")
+    return behaviour.daily_people_kpis(activity, spark.read.parquet(f"{path}/automated_users"))
+
+
+def cohort_retention_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
+    """Of the users first seen in a week, how many come back in each later week, and what they spend."""
+    return behaviour.cohort_retention(_events(spark, root, ["event_type", "event_ts", "user_id", "amount_usd"], events_path))
+
+
 def service_error_summary_job(spark: SparkSession, root: str, events_path: str | None = None) -> DataFrame:
     """Errors per service, day and error code, split by severity."""
     return behaviour.service_error_summary(_events(spark, root, ["event_type", "event_ts", "region", "error_code", "severity"], events_path))
@@ -535,6 +575,29 @@ def expire_rows_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-15
     return store.read_table(spark, table)
 
 
+def downsample_metrics_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-15T00:00:00Z", ttl_days: int = 90, tables: str | None = None) -> DataFrame:
+    """Fold 5-minute rows past their time to live into daily rows that stay, and take them out of the 5-minute table.
+
+    The tables lie in ``metrics_current`` and ``metrics_daily`` of the folder ``tables``; the
+    first is filled from the revision log if it is not there yet. A run that ends between
+    the two steps is finished by the next one, which counts no row twice.
+    """
+    folder, cutoff = tables or new_work_dir(spark, "downsampled"), ts_lit(to_utc(as_of) - dt.timedelta(days=ttl_days))
+    current = store.Table(f"{folder}/metrics_current", "window_date", METRICS_SCHEMA)
+    daily = store.Table(f"{folder}/metrics_daily", "window_date", DAILY_SCHEMA)
+    if not store.partition_dates(spark, current):
+        store.write_partitioned(_current(spark, root), current, "window_start")
+    for table in (daily, current):
+        store.finish_swaps(spark, table.path)
+    rows = store.read_table(spark, current, with_partition=True)
+    dates = [r[0] for r in rows.filter(F.col("updated_at") <= cutoff).select("window_date").distinct().collect()]
+    if dates:
+        rows = store.read_table(spark, current, dates, with_partition=True)
+        store.replace_dates(revisions.fold_days(rows, store.read_table(spark, daily, dates, with_partition=True), cutoff), daily, dates)
+        store.replace_dates(rows.filter(F.col("updated_at") > cutoff), current, dates)
+    return revisions.daily_means(store.read_table(spark, daily, with_partition=True))
+
+
 def rollover_retention_job(spark: SparkSession, root: str, as_of: Instant = "2026-04-15T00:00:00Z", retention_days: int = 90) -> DataFrame:
     """Store the revision revision_log in daily segments, report them, delete expired segments.
 
