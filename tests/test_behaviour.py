@@ -97,3 +97,10 @@ def test_text_index_finds_what_the_search_finds(spark):
     for query in ("DISK full", "/a", "été", "absent"):
         terms = behaviour.search_terms(query)
         assert {r.offset for r in behaviour.search_events(events, query).collect()} == {i for i in range(len(rows)) if all((i, t) in index for t in terms)}
+
+
+def test_joins_of_decoded_events_send_no_side_to_every_task(spark):
+    events = ingest.decode_events(messages(spark, [event()]))
+    for report in (behaviour.user_visits(events), behaviour.conversion_funnel(events)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
