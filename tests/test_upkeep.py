@@ -167,3 +167,24 @@ def test_archive_segments_stay_when_messages_are_added(spark, data_dir, tmp_path
     assert 0 < kept.count() < report.count() and report.filter("bytes > 9000 + 20000").count() == 0
     stored = spark.read.parquet(archive).groupBy("segment_date", "segment_no").agg(F.count("*").alias("messages")).withColumn("segment_no", F.col("segment_no").cast("long"))
     assert _rows(stored) == _rows(kept.select("segment_date", "segment_no", "messages"))
+
+
+def test_loading_messages_shuffles_them_once_and_writes_new_tables_without_staging(spark, data_dir, tmp_path):
+    messages, tables = read_messages(spark, f"{data_dir}/sf0.001"), upkeep.ReportTables(str(tmp_path))
+    filed = ingest.filed_messages(messages.union(messages))
+    assert filed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert _rows(filed.drop("outcome", "event_date")) == _rows(ingest.classified_messages(messages))
+    upkeep.refresh_reports(spark, tables, messages)
+    assert not [n for n in os.listdir(tmp_path) if n.endswith("_staging")]
+
+
+def test_removed_rows_leave_a_table_without_a_shuffle_of_the_others(spark, tmp_path, monkeypatch):
+    table = store.Table(str(tmp_path / "events"), "event_date", schema := spark.createDataFrame([], "topic string, partition int, offset long, user_id string").schema)
+    rows = spark.createDataFrame([("t", 0, i, f"u-{i % 3}") for i in range(30)], schema).withColumn("event_ts", F.lit("2026-05-20").cast("timestamp"))
+    store.write_partitioned(rows, table, "event_ts")
+    plans, replace = [], store.replace_parts
+    monkeypatch.setattr(store, "replace_parts", lambda left, *a, **k: (plans.append(left._jdf.queryExecution().executedPlan().toString()), replace(left, *a, **k)))
+    stored = store.read_table(spark, table, with_partition=True)
+    upkeep._remove(stored, table.path, ["event_date"], rows.filter("offset = 1").select("topic", "partition", "offset"), F.col("user_id") == "u-0")
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert {r["offset"] for r in store.read_table(spark, table).collect()} == {i for i in range(30) if i % 3 and i != 1}
