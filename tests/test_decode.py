@@ -147,3 +147,12 @@ def test_published_messages_keep_each_key_in_one_file(spark, data_dir):
     files = published.select("key", F.input_file_name().alias("file")).distinct()
     per_key = files.groupBy("key").count()
     assert published.count() > 0 and per_key.filter("count > 1").count() == 0
+
+
+def test_usual_event_times_are_read_as_the_same_moments_in_other_forms(spark):
+    from eventlens.functions.decode import event_time
+
+    pairs = [("2026-06-24T12:00:00Z", "2026-06-24 12:00:00Z"), ("2026-06-24T12:00:00.25+05:30", "2026-06-24T12:00:00,250+0530"), ("2026-02-30T12:00:00Z", "2026-02-30 12:00:00Z"), ("2026-06-24T25:00:00Z", "2026-06-24 25:00:00Z")]
+    rows = spark.createDataFrame(pairs, "usual string, other string").select(event_time(F.col("usual")).alias("a"), event_time(F.col("other")).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
+    assert [r["a"] is None for r in rows] == [False, False, True, True]

@@ -188,3 +188,11 @@ def test_removed_rows_leave_a_table_without_a_shuffle_of_the_others(spark, tmp_p
     upkeep._remove(stored, table.path, ["event_date"], rows.filter("offset = 1").select("topic", "partition", "offset"), F.col("user_id") == "u-0")
     assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
     assert {r["offset"] for r in store.read_table(spark, table).collect()} == {i for i in range(30) if i % 3 and i != 1}
+
+
+def test_first_load_is_not_compared_with_earlier_ones(spark, data_dir, tmp_path, monkeypatch):
+    messages, tables = read_messages(spark, f"{data_dir}/sf0.001"), upkeep.ReportTables(str(tmp_path))
+    compared, unseen = [], offsets.unseen
+    monkeypatch.setattr(offsets, "unseen", lambda *a: (compared.append(1), unseen(*a))[1])
+    assert upkeep.load_messages(spark, tables, messages) == 1 and not compared
+    assert upkeep.load_messages(spark, tables, messages) is None and compared
